@@ -159,15 +159,14 @@ def power_play_seconds(ordered: DataFrame) -> DataFrame:
         F.sum(F.when(hn > an, length).otherwise(0)).alias("home_more"),
         F.sum(F.when(hn < an, length).otherwise(0)).alias("home_fewer"))
     total = F.col("clock_end") - 1
-    home = per.select("game_id", F.col("home_team_id").alias("team_id"),
-                      F.col("home_more").alias("seconds_pp"),
-                      F.col("home_fewer").alias("seconds_short"), total.alias("_t"))
-    away = per.select("game_id", F.col("away_team_id").alias("team_id"),
-                      F.col("home_fewer").alias("seconds_pp"),
-                      F.col("home_more").alias("seconds_short"), total.alias("_t"))
-    both = home.unionByName(away)
+    sides = F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("home_more").alias("pp"),
+                 F.col("home_fewer").alias("sh")),
+        F.struct(F.col("away_team_id").alias("team_id"), F.col("home_fewer").alias("pp"),
+                 F.col("home_more").alias("sh")))
+    both = per.select("game_id", total.alias("_t"), F.explode(sides).alias("r"))
     return both.select(
-        "game_id", "team_id", F.col("seconds_pp").cast("int").alias("seconds_pp"),
-        F.col("seconds_short").cast("int").alias("seconds_short"),
-        (F.col("_t") - F.col("seconds_pp") - F.col("seconds_short"))
-        .cast("int").alias("seconds_even"))
+        "game_id", F.col("r.team_id").alias("team_id"),
+        F.col("r.pp").cast("int").alias("seconds_pp"),
+        F.col("r.sh").cast("int").alias("seconds_short"),
+        (F.col("_t") - F.col("r.pp") - F.col("r.sh")).cast("int").alias("seconds_even"))
