@@ -202,7 +202,7 @@ def play_by_play(spark: SparkSession, root: str) -> DataFrame:
 
 def player_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per game, player and team: counts by the acting player."""
-    return players.player_event_counts(_plan(spark, root).kept).drop("PEN")
+    return players.player_event_counts(_plan(spark, root).kept)
 
 
 def player_primary_assists(spark: SparkSession, root: str) -> DataFrame:

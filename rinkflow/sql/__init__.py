@@ -12,6 +12,21 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
+def _fragments() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted((HERE / "fragments").glob("*.sql"))}
+
+
 def reference_queries() -> dict[str, str]:
-    """Job name -> SQL text for every ``.sql`` file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    """Job name -> SQL text for every ``.sql`` file in this folder.
+
+    ``{name}`` placeholders are replaced by the shared CTEs in
+    ``fragments/<name>.sql``.
+    """
+    frags = _fragments()
+    out = {}
+    for p in sorted(HERE.glob("*.sql")):
+        text = p.read_text()
+        for name, frag in frags.items():
+            text = text.replace("{" + name + "}", frag)
+        out[p.stem] = text
+    return out
