@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pandas as pd
@@ -15,7 +16,11 @@ def _norm(v):
             return None
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.tz_localize(None) if v.tzinfo else v
+        return v.date() if v == v.normalize() else v
+    if isinstance(v, datetime.datetime):
+        v = v.replace(tzinfo=None)
+        return v.date() if v.time() == datetime.time(0) else pd.Timestamp(v)
     try:
         if pd.isna(v):
             return None
