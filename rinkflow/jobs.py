@@ -239,7 +239,8 @@ def player_game_score(spark: SparkSession, root: str) -> DataFrame:
     """Per game, player and team: points, goal share and game score."""
     plan = _plan(spark, root)
     merged = players.merged_roles(plan.kept)
-    scored = players.derived_metrics(players.with_position(merged, plan.rosters))
+    placed = players.with_positions(merged, players.roster_lookup(plan.current))
+    scored = players.derived_metrics(placed)
     return scored.select("game_id", "player", "team", "position", "PTS",
                          "PrPTS", "GF_pct", "GS")
 
@@ -292,8 +293,7 @@ def team_game_special_teams_own_view(spark: SparkSession, root: str) -> DataFram
 
 def team_game_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Per game and side: rounded shooting, save and shot-share ratios."""
-    k = _plan(spark, root).kept
-    return teams.team_game_ratios(teams.team_game_counts(k), teams.team_game_5v5(k))
+    return teams.team_game_ratios(_plan(spark, root).kept)
 
 
 def team_game_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -304,8 +304,7 @@ def team_game_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def team_mirror_check(spark: SparkSession, root: str) -> DataFrame:
     """Games whose home figures for differ from the away figures against."""
-    k = _plan(spark, root).kept
-    return teams.team_mirror_check(teams.team_game_counts(k), teams.team_game_5v5(k))
+    return teams.team_mirror_check(_plan(spark, root).kept)
 
 
 def _counts_with_season(plan: GamePlan) -> DataFrame:

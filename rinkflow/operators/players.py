@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.functions.columns import count_if, opponent, strict_count
+from rinkflow.functions.columns import count_if, full_name, opponent, strict_count
 from rinkflow.sources.schemas import ON_ICE
 
 PLAYER_COUNTS = ["G", "A1", "A2", "SOG", "eGF", "eGA", "PPG", "PPA1", "PPA2",
@@ -143,34 +143,129 @@ def role_frames(kept: DataFrame, keys=("game_id",)) -> list[DataFrame]:
     ]
 
 
+# Counts that are unknown when a goal's skater test is unknown.
+THREE_VALUED = ["PPG", "SHG", "PPA1", "SHA1", "PPA2", "SHA2"]
+CREDIT_COUNTS = [c for c in PLAYER_COUNTS if c not in THREE_VALUED and c != "PIM"] + ["PEN"]
+
+
+def _credit(player: Column, team: Column, on_ice: bool, when: Column,
+            **metrics: Column) -> Column:
+    """One credit struct with every count field; fields not given are 0."""
+    fields = [player.alias("player"), team.alias("team"), F.lit(on_ice).alias("on_ice")]
+    for c in CREDIT_COUNTS:
+        fields.append(metrics.get(c, F.lit(0)).cast("int").alias(c))
+    fields.append(metrics.get("PIM", F.lit(0.0)).cast("double").alias("PIM"))
+    for c in THREE_VALUED:
+        test = metrics.get(c)
+        value = F.lit(0) if test is None else F.when(test, 1).otherwise(0)
+        unknown = F.lit(0) if test is None else test.isNull().cast("int")
+        fields += [value.cast("int").alias(c), unknown.cast("int").alias(f"{c}_unknown")]
+    return F.when(when, F.struct(*fields))
+
+
+def role_credits(kept: DataFrame, carry=("game_id",)) -> DataFrame:
+    """Every credit a play gives a player, one row each, in one pass.
+
+    The per-role tables above each read the plays once; this explodes each
+    play into the credits of all roles instead, so a summary over all roles
+    scans and orders the plays a single time. A credit is emitted only where
+    the role's table would hold a row: first assists only on goals (the
+    table drops all-zero rows), faceoff losses and saves only on faceoffs
+    and shots, goalie rows on every play by the other team.
+    """
+    ptype = F.col("play_type")
+    goal, is_ = ptype == "Goal", (lambda t: ptype == t)
+    team, home, away = F.col("event_team"), F.col("home_team"), F.col("away_team")
+    p1, p2, p3 = F.col("event_player_1"), F.col("event_player_2"), F.col("event_player_3")
+    pim = F.substring(F.col("event_detail"), 1, 1).try_cast("double")
+    credits = [
+        _credit(p1, team, False, p1.isNotNull(),
+                G=goal.cast("int"), SOG=(is_("Shot") | goal).cast("int"),
+                FOW=is_("Faceoff").cast("int"), Blk=is_("BlockedShot").cast("int"),
+                TO=is_("Turnover").cast("int"), PEN=is_("Penalty").cast("int"),
+                PIM=F.coalesce(pim, F.lit(0.0)),
+                PPG=goal & man_up(), SHG=goal & man_down()),
+        _credit(p2, team, False, p2.isNotNull() & goal,
+                A1=F.lit(1), PPA1=man_up(), SHA1=man_down()),
+        _credit(p2, opponent(team, home, away), False,
+                p2.isNotNull() & F.coalesce(is_("Faceoff") | is_("Shot"), F.lit(False)),
+                FOL=is_("Faceoff").cast("int"), SV=is_("Shot").cast("int")),
+        _credit(p3, team, False, p3.isNotNull(),
+                A2=goal.cast("int"), PPA2=goal & man_up(), SHA2=goal & man_down()),
+        _credit(F.col("home_goalie"), home, False,
+                F.coalesce(team == away, F.lit(False)) & F.col("home_goalie").isNotNull(),
+                GA=goal.cast("int")),
+        _credit(F.col("away_goalie"), away, False,
+                F.coalesce(team == home, F.lit(False)) & F.col("away_goalie").isNotNull(),
+                GA=goal.cast("int")),
+    ]
+    for c in ON_ICE:
+        plus = c.startswith("plus")
+        credits.append(_credit(F.col(c), team if plus else opponent(team, home, away), True,
+                               F.col(c).isNotNull(),
+                               **({"eGF": F.lit(1)} if plus else {"eGA": F.lit(1)})))
+    rows = kept.select(*carry, F.explode(F.array(*credits)).alias("c"))
+    return rows.where(F.col("c").isNotNull()).select(*carry, "c.*")
+
+
+def sum_credits(credits: DataFrame, keys) -> DataFrame:
+    """Sum credits per ``keys``; an unknown three-valued count sums to 0.
+
+    Matches summing the per-role tables with nulls skipped: a role table's
+    unknown count is null there and contributes nothing.
+    """
+    sums = [F.sum(c).cast("bigint").alias(c) for c in CREDIT_COUNTS]
+    sums.append(F.sum("PIM").cast("double").alias("PIM"))
+    sums += [F.when(F.max(f"{c}_unknown") == 1, F.lit(0)).otherwise(F.sum(c))
+             .cast("bigint").alias(c) for c in THREE_VALUED]
+    return credits.groupBy(*keys).agg(*sums)
+
+
 def merged_roles(kept: DataFrame, keys=("game_id",)) -> DataFrame:
-    """All role tables merged into one row per (keys, player, team).
+    """All roles merged into one row per (keys, player, team).
+
+    One explode of per-play credits and one group-by stand in for seven
+    role tables and six full outer joins; a missing or unknown count becomes
+    0. Null teams form their own group.
+    """
+    return sum_credits(role_credits(kept, keys), [*keys, "player", "team"])
+
+
+def roster_lookup(current: DataFrame) -> DataFrame:
+    """Per current document: the dressed players as (name, team, position).
 
-    A union and one group-by stand in for six full outer joins; a missing or
-    null count becomes 0. Null teams form their own group.
+    Built inside the document row with higher-order functions; the team is
+    the abbreviation of the team_instance elements sharing the player's
+    roster_id, null when none matches or they disagree (as in game_rosters).
     """
-    frames = role_frames(kept, keys)
-    allcols = frames[0]
-    for f in frames[1:]:
-        allcols = allcols.unionByName(f, allowMissingColumns=True)
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c)
-            for c in PLAYER_COUNTS + ["PEN"]]
-    merged = allcols.groupBy(*keys, "player", "team").agg(*sums)
-    ints = {c: F.col(c).cast("bigint") for c in PLAYER_COUNTS + ["PEN"] if c != "PIM"}
-    return merged.withColumns(ints).withColumn("PIM", F.col("PIM").cast("double"))
-
-
-def with_position(merged: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Position from the game's roster by (game_id, name, team).
-
-    Team is compared null-safe; several roster rows with the same name and
-    team give several rows, as a join would.
+    dressed = F.filter("roster_player", lambda r: r["roster_type"] == "player")
+
+    def entry(r):
+        abbrevs = F.transform(F.filter("team_instance",
+                                       lambda t: t["roster_id"] == r["roster_id"]),
+                              lambda t: t["abbrev"])
+        team = F.when(F.size(F.array_distinct(abbrevs)) <= 1,
+                      F.try_element_at(abbrevs, F.lit(1)))
+        return F.struct(full_name(r["first_name"], r["last_name"]).alias("name"),
+                        team.alias("team"), r["position"].alias("position"))
+
+    return current.select("game_id", F.transform(dressed, entry).alias("roster"))
+
+
+def with_positions(per_player: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Position of each (game_id, player, team) row from its game's roster.
+
+    ``rosters`` comes from ``roster_lookup``. The join is on ``game_id``
+    alone, so both sides keep the partitioning of the play plan and no
+    exchange is added; names are then matched inside the game's roster
+    (team compared null-safe). Every matching entry gives a row, as a join
+    on name and team would; no match gives one row with a null position.
     """
-    r = rosters.select(F.col("game_id").alias("_g"), F.col("player_name").alias("_p"),
-                       F.col("team").alias("_t"), "position")
-    cond = ((merged["game_id"] == r["_g"]) & (merged["player"] == r["_p"])
-            & merged["team"].eqNullSafe(r["_t"]))
-    return merged.join(r, cond, "left").drop("_g", "_p", "_t")
+    j = per_player.join(rosters, "game_id", "left")
+    match = F.filter(F.coalesce("roster", F.array()),
+                     lambda e: (e["name"] == F.col("player")) & e["team"].eqNullSafe(F.col("team")))
+    return j.select(*[c for c in per_player.columns],
+                    F.explode_outer(F.transform(match, lambda e: e["position"])).alias("position"))
 
 
 def derived_metrics(df: DataFrame) -> DataFrame:

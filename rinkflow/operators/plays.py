@@ -118,7 +118,7 @@ def ordered_plays(plays: DataFrame) -> DataFrame:
     home_skip = F.sum(home_goal).over(upto).cast("int")
     away_skip = F.sum(away_goal).over(upto).cast("int")
     poisoned = F.max(unknown).over(upto) == 1
-    return plays.select(
+    out = plays.select(
         "*",
         seq.cast("int").alias("event_seq"),
         F.when(seq == 1, 0).otherwise(F.col("game_seconds") - prev)
@@ -128,6 +128,7 @@ def ordered_plays(plays: DataFrame) -> DataFrame:
         F.when(poisoned, None).otherwise(away_skip).alias("away_score"),
         (F.max("period").over(game) * 1200).alias("clock_end"),
     )
+    return with_game_date(out)
 
 
 def kept(plays: DataFrame) -> DataFrame:
@@ -139,16 +140,17 @@ def with_season(plays: DataFrame, seasons: DataFrame) -> DataFrame:
     """Attach season and phase by sub-season id, and the game's season.
 
     ``game_season`` is the season label of the game's lowest-position play
-    whose sub-season is known.
+    whose sub-season is known. The window has no order, so it reuses the
+    sort of the event-order windows instead of sorting the plays again.
     """
     dim = bounded_broadcast(seasons.select(
         F.col("subseason_id").alias("_sub"), "season", "phase"))
     joined = plays.join(dim, plays["subseason_id"] == dim["_sub"], "left").drop("_sub")
-    label = F.substring("season", 1, 4)
-    w = (Window.partitionBy("game_id").orderBy("source_pos")
-         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return joined.withColumn("season_label", F.when(F.col("season").isNotNull(), label)) \
-        .withColumn("game_season", F.first("season_label", ignorenulls=True).over(w))
+    label = F.when(F.col("season").isNotNull(), F.substring("season", 1, 4))
+    first_known = F.min_by("season_label", F.when(F.col("season_label").isNotNull(),
+                                                   F.col("source_pos")))
+    return joined.withColumn("season_label", label).withColumn(
+        "game_season", first_known.over(Window.partitionBy("game_id")))
 
 
 def penalty_detail(plays: DataFrame) -> DataFrame:
@@ -173,23 +175,30 @@ def event_detail() -> Column:
     return F.when(F.col("play_type") == "Penalty", detail_text())
 
 
-def local_game_date(ordered: DataFrame, central_teams=("VAL",)) -> DataFrame:
-    """Per game with plays: local date of the record creation time.
+CENTRAL_TEAMS = ("VAL",)
+
+
+def with_game_date(ordered: DataFrame, central_teams=CENTRAL_TEAMS) -> DataFrame:
+    """Add ``game_date``: the game's local calendar date on every play.
 
     The zone is America/Chicago when the home team is one of
     ``central_teams``, else America/Indianapolis. The date is read from the
     play at array position k-1, where k is the event rank of the first play
-    with a real type.
+    with a real type. Two unordered windows over the game reuse the sort of
+    the event-order window, so no join back to a per-game table is needed.
     """
     zone = F.when(F.coalesce(F.col("home_team").isin(*central_teams), F.lit(False)),
                   "America/Chicago").otherwise("America/Indianapolis")
     game = Window.partitionBy("game_id")
     k = F.min(F.when(kept_type("play_type"), F.col("event_seq"))).over(game)
-    marked = ordered.select("game_id", "source_pos", "created_epoch",
-                            zone.alias("zone"), k.alias("k"))
-    return marked.groupBy("game_id").agg(
-        F.max(F.when(F.col("source_pos") == F.col("k") - 1,
-                     F.col("created_epoch"))).alias("epoch"),
-        F.first("zone").alias("zone")).select(
-        "game_id", F.to_date(F.from_utc_timestamp(
-            F.timestamp_seconds("epoch"), F.col("zone"))).alias("game_date"))
+    marked = ordered.withColumn("_k", k)
+    epoch = F.max(F.when(F.col("source_pos") == F.col("_k") - 1,
+                         F.col("created_epoch"))).over(game)
+    dated = marked.withColumn("_epoch", epoch)
+    return dated.withColumn("game_date", F.to_date(F.from_utc_timestamp(
+        F.timestamp_seconds("_epoch"), zone))).drop("_k", "_epoch")
+
+
+def local_game_date(ordered: DataFrame) -> DataFrame:
+    """Per game with plays: its local date (see ``with_game_date``)."""
+    return ordered.groupBy("game_id").agg(F.first("game_date").alias("game_date"))

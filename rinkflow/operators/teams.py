@@ -32,12 +32,10 @@ def _two_rows(per_game: DataFrame, keys: list[str], fields: list[str]) -> DataFr
         *keys, "r.*")
 
 
-def team_game_counts(kept: DataFrame, keys=("game_id",)) -> DataFrame:
-    """Goals, shots, blocks and faceoffs for and against, and periods."""
+def _count_aggs() -> tuple[list[Column], list[str]]:
     aggs = []
     for x, y in SIDES:
         aggs += [
-            F.first(f"{x}_team").alias(f"{x}_team"),
             strict_count(_is("Goal") & _by(x)).alias(f"{x}_GF"),
             strict_count(_is("Goal") & _by(y)).alias(f"{x}_GA"),
             strict_count(_is("Shot") & _by(x)).alias(f"{x}_SF"),
@@ -49,14 +47,11 @@ def team_game_counts(kept: DataFrame, keys=("game_id",)) -> DataFrame:
         ]
     periods = (F.when(F.max(F.col("period").isNull().cast("int")) == 1, None)
                .otherwise(F.max("period")).cast("int"))
-    g = kept.groupBy(*keys).agg(*aggs, periods.alias("periods"))
-    g = g.withColumns({f"{s}_periods": F.col("periods") for s, _ in SIDES})
-    fields = ["team", "GF", "GA", "SF", "SA", "BlkF", "BlkA", "FOW", "FOL", "periods"]
-    return _two_rows(g, list(keys), fields)
+    aggs += [periods.alias(f"{x}_periods") for x, _ in SIDES]
+    return aggs, ["team", "GF", "GA", "SF", "SA", "BlkF", "BlkA", "FOW", "FOL", "periods"]
 
 
-def team_game_5v5(kept: DataFrame, keys=("game_id",)) -> DataFrame:
-    """Shots and goals for and against with five skaters a side."""
+def _five_aggs() -> tuple[list[Column], list[str]]:
     even = (F.col("home_skaters") == 5) & (F.col("away_skaters") == 5)
     aggs = []
     for x, y in SIDES:
@@ -66,18 +61,10 @@ def team_game_5v5(kept: DataFrame, keys=("game_id",)) -> DataFrame:
             strict_count(_is("Goal") & _by(x) & even).alias(f"{x}_GF_5v5"),
             strict_count(_is("Goal") & _by(y) & even).alias(f"{x}_GA_5v5"),
         ]
-    g = kept.groupBy(*keys).agg(*aggs)
-    return _two_rows(g, list(keys), ["SF_5v5", "SA_5v5", "GF_5v5", "GA_5v5"])
-
+    return aggs, ["SF_5v5", "SA_5v5", "GF_5v5", "GA_5v5"]
 
-def team_game_special_teams(kept: DataFrame, keys=("game_id",),
-                            own_view: bool = False) -> DataFrame:
-    """Power-play and short-handed goals for and against.
 
-    By default both rows test the home side (pp: home skaters > away
-    skaters), so an away power-play goal counts as the away team's GF_sh.
-    With ``own_view`` each row tests from its own team.
-    """
+def _special_aggs(own_view: bool) -> tuple[list[Column], list[str]]:
     hs, as_ = F.col("home_skaters"), F.col("away_skaters")
     aggs = []
     for x, y in SIDES:
@@ -92,54 +79,81 @@ def team_game_special_teams(kept: DataFrame, keys=("game_id",),
             strict_count(goal & _by(x) & sh).alias(f"{x}_GF_sh"),
             strict_count(goal & _by(y) & sh).alias(f"{x}_GA_sh"),
         ]
-    g = kept.groupBy(*keys).agg(*aggs)
-    return _two_rows(g, list(keys), ["GF_pp", "GA_pp", "GF_sh", "GA_sh"])
+    return aggs, ["GF_pp", "GA_pp", "GF_sh", "GA_sh"]
 
 
-def team_game_ratios(counts: DataFrame, five: DataFrame, keys=("game_id",)) -> DataFrame:
-    """Shooting and save percentages, PDO and shot shares, two places."""
-    j = counts.join(five, [*keys, "side"])
-    sh = round2(div(F.col("GF"), F.col("SF")))
-    sv = round2(1 - div(F.col("GA"), F.col("SA")))
-    return j.select(
-        *keys, "side", sh.alias("Sh_pct"), sv.alias("Sv_pct"),
-        (sh + sv).alias("PDO"),
-        round2(div(F.col("SF"), F.col("SF") + F.col("SA"))).alias("SF_pct"),
-        round2(div(F.col("SF_5v5"), F.col("SF_5v5") + F.col("SA_5v5")))
-        .alias("SF_5v5_pct"))
+def _per_game(kept: DataFrame, keys, parts) -> DataFrame:
+    """One group-by per game with the aggregates of ``parts``, as side rows.
 
+    The side's team abbreviation is taken from the per-game ``home_team`` /
+    ``away_team`` columns (grouped on when they are among ``keys``).
+    """
+    aggs = [a for p in parts for a in p[0]]
+    fields = [f for p in parts for f in p[1]]
+    if "team" in fields:
+        aggs = [F.first(f"{x}_team").alias(f"{x}_team") for x, _ in SIDES
+                if f"{x}_team" not in keys] + aggs
+    return _two_rows(kept.groupBy(*keys).agg(*aggs), list(keys), fields)
 
-def team_game_table(kept: DataFrame, keys=("game_id",)) -> DataFrame:
-    """All team-game columns in one aggregation pass per game."""
-    counts = team_game_counts(kept, keys)
-    five = team_game_5v5(kept, keys)
-    special = team_game_special_teams(kept, keys)
-    k = [*keys, "side"]
-    j = counts.join(five, k).join(special, k)
+
+def team_game_counts(kept: DataFrame, keys=("game_id",)) -> DataFrame:
+    """Goals, shots, blocks and faceoffs for and against, and periods."""
+    return _per_game(kept, keys, [_count_aggs()])
+
+
+def team_game_5v5(kept: DataFrame, keys=("game_id",)) -> DataFrame:
+    """Shots and goals for and against with five skaters a side."""
+    return _per_game(kept, keys, [_five_aggs()])
+
+
+def team_game_special_teams(kept: DataFrame, keys=("game_id",),
+                            own_view: bool = False) -> DataFrame:
+    """Power-play and short-handed goals for and against.
+
+    By default both rows test the home side (pp: home skaters > away
+    skaters), so an away power-play goal counts as the away team's GF_sh.
+    With ``own_view`` each row tests from its own team.
+    """
+    return _per_game(kept, keys, [_special_aggs(own_view)])
+
+
+def _ratios(df: DataFrame) -> DataFrame:
     sh = round2(div(F.col("GF"), F.col("SF")))
     sv = round2(1 - div(F.col("GA"), F.col("SA")))
-    return j.withColumns({
+    return df.withColumns({
         "Sh_pct": sh, "Sv_pct": sv, "PDO": sh + sv,
         "SF_pct": round2(div(F.col("SF"), F.col("SF") + F.col("SA"))),
         "SF_5v5_pct": round2(div(F.col("SF_5v5"), F.col("SF_5v5") + F.col("SA_5v5"))),
     })
 
 
+def team_game_ratios(kept: DataFrame, keys=("game_id",)) -> DataFrame:
+    """Shooting and save percentages, PDO and shot shares, two places."""
+    rows = _ratios(_per_game(kept, keys, [_count_aggs(), _five_aggs()]))
+    return rows.select(*keys, "side", "Sh_pct", "Sv_pct", "PDO", "SF_pct", "SF_5v5_pct")
+
+
+def team_game_table(kept: DataFrame, keys=("game_id",)) -> DataFrame:
+    """All team-game columns in one aggregation pass per game."""
+    return _ratios(_per_game(kept, keys, [_count_aggs(), _five_aggs(),
+                                          _special_aggs(False)]))
+
+
 MIRROR_PAIRS = [("GF", "GA"), ("GA", "GF"), ("SF", "SA"), ("SA", "SF"),
                 ("BlkF", "BlkA"), ("FOW", "FOL"), ("SF_5v5", "SA_5v5"),
                 ("GF_5v5", "GA_5v5")]
 
 
-def team_mirror_check(counts: DataFrame, five: DataFrame) -> DataFrame:
-    """Games whose home figures for differ from the away figures against."""
-    rows = counts.join(five, ["game_id", "side"], "full")
-    h = rows.where(F.col("side") == "home").alias("h")
-    a = rows.where(F.col("side") == "away").alias("a")
-    j = h.join(a, "game_id", "full")
-    both = F.col("h.side").isNotNull() & F.col("a.side").isNotNull()
-    broken = sum((F.when(both & F.col(f"h.{x}").eqNullSafe(F.col(f"a.{y}")), 0)
-                  .otherwise(1) for x, y in MIRROR_PAIRS), F.lit(0))
-    return j.select("game_id", broken.cast("int").alias("broken")).where("broken > 0")
+def team_mirror_check(kept: DataFrame) -> DataFrame:
+    """Games whose home figures for differ from the away figures against.
+
+    Both sides come from one aggregation per game, so every game has both
+    rows; pairs are equal when both are null or both equal.
+    """
+    g = kept.groupBy("game_id").agg(*_count_aggs()[0], *_five_aggs()[0])
+    broken = sum((F.when(F.col(f"home_{x}").eqNullSafe(F.col(f"away_{y}")), 0).otherwise(1)
+                  for x, y in MIRROR_PAIRS), F.lit(0))
+    return g.select("game_id", broken.cast("int").alias("broken")).where("broken > 0")
 
 
 def team_season_standings(counts: DataFrame) -> DataFrame:

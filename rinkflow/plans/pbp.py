@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.operators import geometry, plays
+from rinkflow.operators import geometry
 from rinkflow.sources.schemas import ON_ICE
 
 PBP_COLUMNS = [
@@ -25,9 +25,7 @@ PBP_COLUMNS = [
 
 def enriched(plan) -> DataFrame:
     """All plays with geometry and game date, before the type filter."""
-    located = geometry.with_shot_geometry(plan.seasoned)
-    dates = plays.local_game_date(plan.ordered)
-    return located.join(dates, "game_id", "left")
+    return geometry.with_shot_geometry(plan.seasoned)
 
 
 def play_by_play(plan) -> DataFrame:

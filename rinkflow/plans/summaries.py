@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.operators import players, plays, teams
+from rinkflow.operators import players, teams
 from rinkflow.functions.columns import count_if
 
 PLAYER_GAME_COLUMNS = [
@@ -27,55 +27,49 @@ PUBLISHED_NAMES = {"SF_pct": "SF.", "SF_5v5_pct": "SF_5v5.", "Sh_pct": "Sh.",
                    "Sv_pct": "Sv.", "GF_pct": "GF."}
 
 
-def _game_keys(plan) -> DataFrame:
-    """Per game with plays: season (int), date, home and away abbreviations."""
-    g = plan.seasoned.groupBy("game_id").agg(
-        F.first("game_season", ignorenulls=True).alias("_season"),
-        F.first("home_team").alias("home_team"),
-        F.first("away_team").alias("away_team"))
-    dates = plays.local_game_date(plan.ordered)
-    return g.join(dates, "game_id", "left").select(
-        "game_id", F.col("_season").try_cast("int").alias("Season"),
-        "game_date", "home_team", "away_team")
+GAME_KEYS = ("game_id", "game_season", "game_date", "home_team", "away_team")
+
+
+def _season(c: str = "game_season"):
+    return F.col(c).try_cast("int").alias("Season")
 
 
 def player_game_summary(plan, merge_on_ice: bool = False) -> DataFrame:
     """Per player and game: scoring, faceoff, penalty, on-ice and goalie counts.
 
-    Roles are unioned and summed per (game, player, team, position), with the
-    roster position joined by name and team. On-ice plus and minus rows carry
-    no season in the play-level roll-up, so by default a player with both
-    event and on-ice rows in a game gets two rows (event counts in one,
+    One pass over the plays: each play is exploded into the credits of all
+    its roles, summed per (game, player, team), given the roster position by
+    a lookup inside the game's roster, and summed again per position. Every
+    step is keyed by ``game_id``, so the plan keeps the one exchange of the
+    play build.
+
+    As in the original summary, the position is attached before the final
+    sum: a name listed twice with the same position counts twice. On-ice
+    plus and minus rows carry no season there, so by default a player with
+    both event and on-ice rows in a game gets two rows (event counts in one,
     on-ice counts in the other); ``merge_on_ice`` gives one row.
     """
-    kept = plan.kept
-    frames = players.role_frames(kept)
-    on_ice = {5, 6}
-    parts = []
-    for i, f in enumerate(frames):
-        part = f.withColumn("_onice", F.lit(i in on_ice and not merge_on_ice))
-        parts.append(part)
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p, allowMissingColumns=True)
-    with_pos = players.with_position(allrows, plan.rosters)
-    counts = players.PLAYER_COUNTS
-    merged = with_pos.groupBy("game_id", "player", "team", "position", "_onice").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
-    merged = merged.withColumns({c: F.col(c).cast("bigint") for c in counts if c != "PIM"})
-    merged = merged.withColumn("PIM", F.col("PIM").cast("double"))
-    scored = players.derived_metrics(merged)
-    keyed = scored.join(_game_keys(plan), "game_id")
-    out = keyed.withColumnsRenamed({"player": "Player", "team": "Team"})
+    credits = players.role_credits(plan.kept, GAME_KEYS)
+    keys = [*GAME_KEYS, "player", "team"] + ([] if merge_on_ice else ["on_ice"])
+    per = players.sum_credits(credits, keys)
+    placed = players.with_positions(per, players.roster_lookup(plan.current))
+    counts = players.CREDIT_COUNTS + players.THREE_VALUED
+    merged = placed.groupBy(*keys, "position").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts],
+        F.sum("PIM").cast("double").alias("PIM"))
+    scored = players.derived_metrics(merged).withColumn("Season", _season())
+    out = scored.withColumnsRenamed({"player": "Player", "team": "Team"})
     return out.select(*PLAYER_GAME_COLUMNS)
 
 
 def team_game_summary(plan) -> DataFrame:
-    """Per game, home row then away row: the full team-game table."""
-    table = teams.team_game_table(plan.kept)
-    keyed = table.join(_game_keys(plan), "game_id")
-    return keyed.select(*[F.col("team").alias("Team") if c == "Team" else c
-                          for c in TEAM_GAME_COLUMNS])
+    """Per game, home row then away row: the full team-game table.
+
+    All counts come from one aggregation per game over the plays.
+    """
+    table = teams.team_game_table(plan.kept, keys=GAME_KEYS)
+    keyed = table.withColumns({"Season": _season(), "Team": F.col("team")})
+    return keyed.select(*TEAM_GAME_COLUMNS)
 
 
 def player_season_totals(plan) -> DataFrame:
