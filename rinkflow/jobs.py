@@ -319,13 +319,13 @@ def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     """Per season and pair of teams: games and wins of each."""
-    return teams.head_to_head(_counts_with_season(_plan(spark, root)))
+    return teams.head_to_head(teams.game_results(_plan(spark, root).kept))
 
 
 def team_rating_iterative(spark: SparkSession, root: str) -> DataFrame:
     """Per season and team: rating from goal differential and opponents."""
     from rinkflow.operators.ratings import team_ratings
-    return team_ratings(_counts_with_season(_plan(spark, root)))
+    return team_ratings(teams.game_results(_plan(spark, root).kept))
 
 
 # ---------------------------------------------------------------- seasons

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.functions.columns import count_if, full_name, opponent, strict_count
+from rinkflow.functions.columns import count_if, full_name, kept_type, opponent, strict_count
 from rinkflow.sources.schemas import ON_ICE
 
 PLAYER_COUNTS = ["G", "A1", "A2", "SOG", "eGF", "eGA", "PPG", "PPA1", "PPA2",
@@ -98,15 +98,21 @@ def player_faceoff_losses_saves(kept: DataFrame, keys=("game_id",)) -> DataFrame
 
 
 def goalie_goals_against(kept: DataFrame, keys=("game_id",)) -> DataFrame:
-    """Goals allowed per goalie in net, credited to the goalie's team."""
+    """Goals allowed per goalie in net, credited to the goalie's team.
+
+    Every play by one side is a row for the other side's goalie; both
+    sides come from one explode, so the plays are read once.
+    """
     sides = []
     for side, other in (("home", "away"), ("away", "home")):
-        rows = kept.where((F.col("event_team") == F.col(f"{other}_team"))
-                          & F.col(f"{side}_goalie").isNotNull())
-        sides.append(rows.groupBy(*keys, F.col(f"{side}_goalie").alias("goalie"),
-                                  F.col(f"{side}_team").alias("team"))
-                     .agg(count_if(_is("Goal")).alias("GA")))
-    return sides[0].unionByName(sides[1])
+        faced = (F.coalesce(F.col("event_team") == F.col(f"{other}_team"), F.lit(False))
+                 & F.col(f"{side}_goalie").isNotNull())
+        sides.append(F.when(faced, F.struct(F.col(f"{side}_goalie").alias("goalie"),
+                                            F.col(f"{side}_team").alias("team"))))
+    rows = kept.select(*keys, _is("Goal").alias("_goal"), F.explode(F.array(*sides)).alias("s"))
+    return (rows.where(F.col("s").isNotNull())
+            .groupBy(*keys, F.col("s.goalie").alias("goalie"), F.col("s.team").alias("team"))
+            .agg(count_if(F.col("_goal")).alias("GA")))
 
 
 def _on_ice(kept: DataFrame, prefix: str, team: Column, keys) -> DataFrame:
@@ -151,7 +157,8 @@ CREDIT_COUNTS = [c for c in PLAYER_COUNTS if c not in THREE_VALUED and c != "PIM
 def _credit(player: Column, team: Column, on_ice: bool, when: Column,
             **metrics: Column) -> Column:
     """One credit struct with every count field; fields not given are 0."""
-    fields = [player.alias("player"), team.alias("team"), F.lit(on_ice).alias("on_ice")]
+    fields = [player.alias("player"), team.alias("team"), F.lit(on_ice).alias("on_ice"),
+              F.lit("GA" in metrics).alias("GA_credit")]
     for c in CREDIT_COUNTS:
         fields.append(metrics.get(c, F.lit(0)).cast("int").alias(c))
     fields.append(metrics.get("PIM", F.lit(0.0)).cast("double").alias("PIM"))
@@ -163,7 +170,7 @@ def _credit(player: Column, team: Column, on_ice: bool, when: Column,
     return F.when(when, F.struct(*fields))
 
 
-def role_credits(kept: DataFrame, carry=("game_id",)) -> DataFrame:
+def role_credits(kept: DataFrame, carry=("game_id",), game_marker: bool = False) -> DataFrame:
     """Every credit a play gives a player, one row each, in one pass.
 
     The per-role tables above each read the plays once; this explodes each
@@ -172,6 +179,11 @@ def role_credits(kept: DataFrame, carry=("game_id",)) -> DataFrame:
     the role's table would hold a row: first assists only on goals (the
     table drops all-zero rows), faceoff losses and saves only on faceoffs
     and shots, goalie rows on every play by the other team.
+
+    With ``game_marker``, ``kept`` may hold all plays of a game: credits come
+    only from plays with a real type, and the game's first play in event
+    order adds one credit with a null player and no counts, so every game
+    with plays is present in the output.
     """
     ptype = F.col("play_type")
     goal, is_ = ptype == "Goal", (lambda t: ptype == t)
@@ -204,6 +216,11 @@ def role_credits(kept: DataFrame, carry=("game_id",)) -> DataFrame:
         credits.append(_credit(F.col(c), team if plus else opponent(team, home, away), True,
                                F.col(c).isNotNull(),
                                **({"eGF": F.lit(1)} if plus else {"eGA": F.lit(1)})))
+    if game_marker:
+        real = kept_type("play_type")
+        credits = [F.when(real, c) for c in credits]
+        credits.append(_credit(F.lit(None).cast("string"), F.lit(None).cast("string"), False,
+                               F.col("event_seq") == 1))
     rows = kept.select(*carry, F.explode(F.array(*credits)).alias("c"))
     return rows.where(F.col("c").isNotNull()).select(*carry, "c.*")
 

@@ -19,25 +19,25 @@ ITERATIONS = 30
 CHECKPOINT_EVERY = 10
 
 
-def team_ratings(counts: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def team_ratings(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Per season and team: games, average goal differential and rating.
 
-    ``counts`` holds team-game rows (season, game_id, side, team, GF, GA).
-    Rows with unknown goals or team do not enter the ratings.
+    ``results`` holds one row per game (game_season, home, away, GF, GA of
+    the home side). Games with unknown goals or team do not enter the
+    ratings.
     """
-    spark = counts.sparkSession
+    spark = results.sparkSession
     scratch_root(spark)
-    home = counts.where(F.col("side") == "home").select(
-        "season", "game_id", F.col("team").alias("team"), "GF", "GA")
-    away = counts.where(F.col("side") == "away").select(
-        "game_id", F.col("team").alias("opp"))
-    games = home.join(away, "game_id").where(
+    games = results.select(F.col("game_season").alias("season"), F.col("home").alias("team"),
+                           F.col("away").alias("opp"), "GF", "GA").where(
         F.col("team").isNotNull() & F.col("opp").isNotNull()
         & F.col("GF").isNotNull() & F.col("GA").isNotNull())
-    both = games.select("season", "team", "opp", (F.col("GF") - F.col("GA")).alias("diff")) \
-        .unionByName(games.select("season", F.col("opp").alias("team"),
-                                  F.col("team").alias("opp"),
-                                  (F.col("GA") - F.col("GF")).alias("diff")))
+    sides = F.array(
+        F.struct(F.col("team").alias("team"), F.col("opp").alias("opp"),
+                 (F.col("GF") - F.col("GA")).alias("diff")),
+        F.struct(F.col("opp").alias("team"), F.col("team").alias("opp"),
+                 (F.col("GA") - F.col("GF")).alias("diff")))
+    both = games.select("season", F.explode(sides).alias("r")).select("season", "r.*")
     both = both.checkpoint()
     base = both.groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("games"), F.avg("diff").alias("mov"))

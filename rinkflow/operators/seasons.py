@@ -30,43 +30,34 @@ def scoring_leaders(totals: DataFrame, top: int = 10) -> DataFrame:
 def goalie_save_pct(plan) -> DataFrame:
     """Per season, goalie and team: games, saves, goals against, save share.
 
-    Per game the goalie's GA row and the SV row of the same name and team are
-    matched (a missing side counts 0); only names that appear as a goalie
-    are kept.
+    Per game a name's goals-against row and its saves row (same name and
+    team) are matched, a missing side counting 0; only names that appear as
+    a goalie somewhere are kept. Both rows come from one pass of per-play
+    credits; the goalie-name test depends on the name alone, so it is applied
+    after the season roll-up, on the small result.
     """
-    kept = plan.kept
-    keys = ("game_id", "game_season")
-    ga = players.goalie_goals_against(kept, keys).withColumnRenamed("goalie", "player")
-    sv = players.player_faceoff_losses_saves(kept, keys).select(*keys, "player", "team", "SV")
-    cond = [ga["game_id"] == sv["game_id"], ga["player"] == sv["player"],
-            ga["team"].eqNullSafe(sv["team"])]
-    j = ga.alias("g").join(sv.alias("s"), cond, "full")
-    rows = j.select(
-        F.coalesce("g.game_id", "s.game_id").alias("game_id"),
-        F.coalesce("g.game_season", "s.game_season").alias("season"),
-        F.coalesce("g.player", "s.player").alias("goalie"),
-        F.when(F.col("g.player").isNotNull(), F.col("g.team")).otherwise(F.col("s.team"))
-        .alias("team"),
-        F.col("s.SV").alias("SV"), F.col("g.GA").alias("GA"))
-    goalies = ga.select(F.col("player").alias("goalie")).distinct()
-    rows = rows.join(goalies, "goalie", "left_semi")
-    g = rows.groupBy("season", "goalie", "team").agg(
-        F.count_distinct("game_id").alias("games"),
+    credits = players.role_credits(plan.kept, ("game_id", "game_season"))
+    ga_row = F.col("GA_row") == 1
+    per = credits.groupBy("game_id", "game_season", "player", "team").agg(
+        F.max(F.when(F.col("GA_credit"), 1).otherwise(0)).alias("GA_row"),
+        F.max(F.when(F.col("FOL") + F.col("SV") > 0, 1).otherwise(0)).alias("SV_row"),
+        F.sum("SV").alias("SV"), F.sum("GA").alias("GA"))
+    per = per.where(ga_row | (F.col("SV_row") == 1))
+    g = per.groupBy(F.col("game_season").alias("season"), F.col("player").alias("goalie"),
+                    "team").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.max("GA_row").alias("_goalie"),
         F.coalesce(F.sum("SV"), F.lit(0)).cast("bigint").alias("SV"),
         F.coalesce(F.sum("GA"), F.lit(0)).cast("bigint").alias("GA"))
+    named = F.max("_goalie").over(Window.partitionBy("goalie"))
+    g = g.withColumn("_named", named).where(F.col("_named") == 1).drop("_goalie", "_named")
     return g.withColumn("save_pct", div(F.col("SV"), F.col("SV") + F.col("GA")))
 
 
 def faceoff_pct(plan) -> DataFrame:
     """Per season, player and team: faceoffs won and lost and win share."""
-    kept = plan.kept
-    keys = ("game_id", "game_season")
-    won = players.player_event_counts(kept, keys).select(
-        *keys, "player", "team", "FOW", F.lit(0).cast("bigint").alias("FOL"))
-    lost = players.player_faceoff_losses_saves(kept, keys).select(
-        *keys, "player", "team", F.lit(0).cast("bigint").alias("FOW"), "FOL")
-    g = won.unionByName(lost).groupBy(
-        F.col("game_season").alias("season"), "player", "team").agg(
+    credits = players.role_credits(plan.kept, ("game_id", "game_season"))
+    g = credits.groupBy(F.col("game_season").alias("season"), "player", "team").agg(
         F.sum("FOW").cast("bigint").alias("FOW"), F.sum("FOL").cast("bigint").alias("FOL"))
     g = g.where(F.col("FOW") + F.col("FOL") > 0)
     return g.withColumn("win_pct", div(F.col("FOW"), F.col("FOW") + F.col("FOL")))

@@ -123,29 +123,23 @@ def power_play_seconds(ordered: DataFrame) -> DataFrame:
     change points of either side's penalty count, so the work grows with the
     number of penalties, not with the length of the game.
     """
-    w = penalty_windows(ordered).where(
-        F.col("home_pen_end").isNotNull() | F.col("away_pen_end").isNotNull())
+    w = penalty_windows(ordered).where(F.col("clock_end").isNotNull())
     s = F.col("game_seconds")
     pt = lambda t, h, a: F.struct(t.alias("c"), F.lit(h).alias("h"), F.lit(a).alias("a"))
-    deltas = w.select("game_id", F.explode(F.array(
+    # The game's first play in event order also marks second 1, so games
+    # without penalties get their segment from the same single pass.
+    points = w.select("game_id", "home_team_id", "away_team_id", "clock_end", F.explode(F.array(
+        F.when(F.col("event_seq") == 1, pt(F.lit(1), 0, 0)),
         F.when(F.col("home_pen_end").isNotNull(), pt(s + 1, 1, 0)),
         F.when(F.col("home_pen_end").isNotNull(), pt(F.col("home_pen_end") + 1, -1, 0)),
         F.when(F.col("away_pen_end").isNotNull(), pt(s + 1, 0, 1)),
         F.when(F.col("away_pen_end").isNotNull(), pt(F.col("away_pen_end") + 1, 0, -1)),
-    )).alias("d")).where(F.col("d").isNotNull()).select(
-        "game_id", F.col("d.c").alias("c"), F.col("d.h").alias("h"),
-        F.col("d.a").alias("a"))
-    games = ordered.groupBy("game_id").agg(
-        F.first("home_team_id").alias("home_team_id"),
-        F.first("away_team_id").alias("away_team_id"),
-        F.max("clock_end").alias("clock_end"))
-    games = games.where(F.col("clock_end").isNotNull())
-    starts = games.select("game_id", F.lit(1).alias("c"), F.lit(0).alias("h"),
-                          F.lit(0).alias("a"))
-    points = deltas.unionByName(starts).groupBy("game_id", "c").agg(
-        F.sum("h").alias("h"), F.sum("a").alias("a"))
+    )).alias("d")).where(F.col("d").isNotNull())
+    points = points.groupBy("game_id", "home_team_id", "away_team_id", "clock_end",
+                            F.col("d.c").alias("c")).agg(
+        F.sum("d.h").alias("h"), F.sum("d.a").alias("a"))
     order = Window.partitionBy("game_id").orderBy("c")
-    seg = points.join(games, "game_id").select(
+    seg = points.select(
         "game_id", "home_team_id", "away_team_id", "clock_end", "c",
         F.sum("h").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("ho"),
         F.sum("a").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("ao"),

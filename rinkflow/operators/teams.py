@@ -168,13 +168,20 @@ def team_season_standings(counts: DataFrame) -> DataFrame:
         F.coalesce(F.sum(ga), F.lit(0)).cast("bigint").alias("GA"))
 
 
-def head_to_head(counts: DataFrame) -> DataFrame:
-    """Per season and pair of teams: games against each other and wins."""
-    home = counts.where(F.col("side") == "home").select(
-        "season", "game_id", F.col("team").alias("home"), "GF", "GA")
-    away = counts.where(F.col("side") == "away").select(
-        "game_id", F.col("team").alias("away"))
-    g = home.join(away, "game_id").where(
+def game_results(kept: DataFrame, keys=("game_id", "game_season")) -> DataFrame:
+    """One row per game: home and away team and the home side's GF and GA."""
+    return kept.groupBy(*keys).agg(
+        F.first("home_team").alias("home"), F.first("away_team").alias("away"),
+        strict_count(_is("Goal") & _by("home")).alias("GF"),
+        strict_count(_is("Goal") & _by("away")).alias("GA"))
+
+
+def head_to_head(results: DataFrame) -> DataFrame:
+    """Per season and pair of teams: games against each other and wins.
+
+    ``results`` holds one row per game (``game_results``).
+    """
+    g = results.withColumnRenamed("game_season", "season").where(
         F.col("home").isNotNull() & F.col("away").isNotNull())
     swap = F.col("home") > F.col("away")
     a = F.when(swap, F.col("away")).otherwise(F.col("home"))

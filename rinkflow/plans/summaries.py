@@ -78,25 +78,37 @@ def player_season_totals(plan) -> DataFrame:
     Names and positions come from the game rosters (dressed players); games
     played counts distinct games listing the (name, team, position); goals
     and assists are summed over those games.
+
+    One pass over the plays: credits of all plays (plus one marker row per
+    game) are summed per game and player, then matched inside the game's
+    roster, which is joined on ``game_id`` alone. The marker row lists the
+    game's roster entries; credit rows take the positions of the entries
+    with their name and team. Only the final season group-by shuffles.
     """
-    kept = plan.kept
-    g = players.player_event_counts(kept).select("game_id", "player", "team", "G")
-    a1 = players.player_primary_assists(kept).select("game_id", "player", "team", "A1")
-    a2 = players.player_secondary_assists(kept).select("game_id", "player", "team", "A2")
-    stats = g.unionByName(a1, allowMissingColumns=True).unionByName(a2, allowMissingColumns=True)
-    stats = stats.groupBy("game_id", "player", "team").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("G", "A1", "A2")])
-    listed = plan.rosters.select("game_id", F.col("player_name").alias("player"),
-                                 "team", "position").distinct()
-    listed = listed.join(plan.game_seasons, "game_id").where(F.col("season").isNotNull())
-    cond = ((listed["game_id"] == stats["game_id"]) & (listed["player"] == stats["player"])
-            & listed["team"].eqNullSafe(stats["team"]))
-    j = listed.alias("l").join(stats.alias("s"), cond, "left")
-    return j.groupBy(F.col("l.season").alias("season"), F.col("l.player").alias("player"),
-                     F.col("l.team").alias("team"), F.col("l.position").alias("position")).agg(
-        F.count_distinct("l.game_id").alias("GP"),
-        *[F.coalesce(F.sum(f"s.{c}"), F.lit(0)).cast("bigint").alias(c)
-          for c in ("G", "A1", "A2")])
+    credits = players.role_credits(plan.seasoned, ("game_id", "game_season"), game_marker=True)
+    per = credits.groupBy("game_id", "game_season", "player", "team").agg(
+        *[F.sum(c).alias(c) for c in ("G", "A1", "A2")])
+    j = per.where(F.col("game_season").isNotNull()).join(
+        players.roster_lookup(plan.current), "game_id", "left")
+    roster = F.array_distinct(F.coalesce("roster", F.array()))
+    match = F.filter(roster, lambda e: (e["name"] == F.col("player"))
+                     & e["team"].eqNullSafe(F.col("team")))
+    entry = lambda e, listed, g, a1, a2: F.struct(
+        e["name"].alias("player"), e["team"].alias("team"), e["position"].alias("position"),
+        F.lit(listed).alias("listed"), g.alias("G"), a1.alias("A1"), a2.alias("A2"))
+    zero = F.lit(0).cast("bigint")
+    listed = F.transform(roster, lambda e: entry(e, 1, zero, zero, zero))
+    positions = F.array_distinct(F.transform(match, lambda e: e["position"]))
+    credited = F.transform(positions, lambda pos: F.struct(
+        F.col("player").alias("player"), F.col("team").alias("team"), pos.alias("position"),
+        F.lit(0).alias("listed"), F.col("G").cast("bigint").alias("G"),
+        F.col("A1").cast("bigint").alias("A1"), F.col("A2").cast("bigint").alias("A2")))
+    rows = j.select("game_season", F.explode(
+        F.when(F.col("player").isNull(), listed).otherwise(credited)).alias("r"))
+    return rows.groupBy(F.col("game_season").alias("season"), F.col("r.player").alias("player"),
+                        F.col("r.team").alias("team"), F.col("r.position").alias("position")).agg(
+        F.sum("r.listed").cast("bigint").alias("GP"),
+        *[F.coalesce(F.sum(f"r.{c}"), F.lit(0)).cast("bigint").alias(c) for c in ("G", "A1", "A2")])
 
 
 def player_career_totals(plan) -> DataFrame:
