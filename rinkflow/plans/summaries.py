@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.operators import players, teams
-from rinkflow.functions.columns import count_if
+from rinkflow.functions.columns import kept_type
 
 PLAYER_GAME_COLUMNS = [
     "Season", "Player", "Team", "position", "game_id", "game_date",
@@ -112,29 +112,51 @@ def player_season_totals(plan) -> DataFrame:
 
 
 def player_career_totals(plan) -> DataFrame:
-    """Per player id: games and seasons listed, goals, assists, penalty minutes."""
-    listed = plan.rosters.select("game_id", "player_id").distinct().join(
-        plan.game_seasons, "game_id", "left")
-    per = listed.groupBy("player_id").agg(
-        F.count_distinct("game_id").alias("games"),
-        F.count_distinct("season").alias("seasons"))
-    kept = plan.kept
-    goal = F.col("play_type") == "Goal"
-    credits = kept.select(F.explode(F.array(
-        F.struct(F.col("primary_player_id").alias("id"),
-                 goal.cast("int").alias("g"), F.lit(0).alias("a"),
-                 F.when(F.col("play_type") == "Penalty", F.col("penalty_minutes"))
-                 .otherwise(0).alias("pim")),
-        F.when(goal, F.struct(F.col("assist_1_id").alias("id"), F.lit(0).alias("g"),
-                              F.lit(1).alias("a"), F.lit(0).alias("pim"))),
-        F.when(goal & ~F.col("assist_2_id").eqNullSafe(F.col("assist_1_id")),
-               F.struct(F.col("assist_2_id").alias("id"), F.lit(0).alias("g"),
-                        F.lit(1).alias("a"), F.lit(0).alias("pim"))),
-    )).alias("c")).where(F.col("c").isNotNull() & F.col("c.id").isNotNull())
-    sums = credits.groupBy(F.col("c.id").alias("player_id")).agg(
-        F.sum("c.g").alias("goals"), F.sum("c.a").alias("assists"),
-        F.sum("c.pim").alias("pim"))
-    j = per.join(sums, "player_id", "left")
-    return j.select("player_id", "games", "seasons",
-                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                      for c in ("goals", "assists", "pim")])
+    """Per player id: games and seasons listed, goals, assists, penalty minutes.
+
+    One pass over the plays emits id credits (goal and penalty minutes to
+    the acting player, an assist to each distinct assisting id) and one
+    marker row per game carrying its season. These are summed per game and
+    id, joined on ``game_id`` alone to the ids each current roster lists
+    (games without plays keep their listing with no season), and rolled up
+    per id in one shuffle. Credits count for every listed id, also from
+    games that do not list it.
+    """
+    s = plan.seasoned
+    real = kept_type("play_type")
+    goal = real & (F.col("play_type") == "Goal")
+    credit = lambda i, g, a, pim, when: F.when(when, F.struct(
+        i.alias("id"), F.lit(g).alias("g"), F.lit(a).alias("a"), pim.cast("int").alias("pim")))
+    rows = s.select("game_id", "game_season", F.explode(F.array(
+        credit(F.lit(None).cast("string"), 0, 0, F.lit(0), F.col("event_seq") == 1),
+        credit(F.col("primary_player_id"), 1, 0, F.lit(0),
+               goal & F.col("primary_player_id").isNotNull()),
+        credit(F.col("primary_player_id"), 0, 0, F.col("penalty_minutes"),
+               real & (F.col("play_type") == "Penalty") & F.col("primary_player_id").isNotNull()),
+        credit(F.col("assist_1_id"), 0, 1, F.lit(0), goal & F.col("assist_1_id").isNotNull()),
+        credit(F.col("assist_2_id"), 0, 1, F.lit(0), goal & F.col("assist_2_id").isNotNull()
+               & ~F.col("assist_2_id").eqNullSafe(F.col("assist_1_id"))),
+    )).alias("c")).where(F.col("c").isNotNull())
+    per_game = rows.groupBy("game_id", "game_season", F.col("c.id").alias("id")).agg(
+        F.sum("c.g").alias("g"), F.sum("c.a").alias("a"), F.sum("c.pim").alias("pim"))
+    listed_ids = F.array_distinct(F.transform(
+        F.filter("roster_player", lambda r: r["roster_type"] == "player"), lambda r: r["id"]))
+    rosters = plan.current.select("game_id", F.coalesce(listed_ids, F.array()).alias("ids"))
+    j = rosters.join(per_game, "game_id", "left")
+    item = lambda i, listed, g, a, pim: F.struct(
+        i.alias("id"), F.lit(listed).alias("listed"), g.cast("bigint").alias("g"),
+        a.cast("bigint").alias("a"), pim.cast("bigint").alias("pim"))
+    zero = F.lit(0)
+    listing = F.transform("ids", lambda i: item(i, 1, zero, zero, zero))
+    # A null id is the game's marker row, or a game without plays.
+    credited = F.array(item(F.col("id"), 0, F.col("g"), F.col("a"), F.col("pim")))
+    out = j.select("game_id", "game_season", F.explode(
+        F.when(F.col("id").isNull(), listing).otherwise(credited)).alias("r"))
+    listed = F.col("r.listed") == 1
+    g = out.groupBy(F.col("r.id").alias("player_id")).agg(
+        F.max("r.listed").alias("_listed"),
+        F.count_distinct(F.when(listed, F.col("game_id"))).alias("games"),
+        F.count_distinct(F.when(listed, F.col("game_season"))).alias("seasons"),
+        *[F.coalesce(F.sum(f"r.{c}"), F.lit(0)).cast("bigint").alias(n)
+          for c, n in (("g", "goals"), ("a", "assists"), ("pim", "pim"))])
+    return g.where(F.col("_listed") == 1).drop("_listed")
