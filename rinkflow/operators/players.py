@@ -153,89 +153,112 @@ def role_frames(kept: DataFrame, keys=("game_id",)) -> list[DataFrame]:
 THREE_VALUED = ["PPG", "SHG", "PPA1", "SHA1", "PPA2", "SHA2"]
 CREDIT_COUNTS = [c for c in PLAYER_COUNTS if c not in THREE_VALUED and c != "PIM"] + ["PEN"]
 
+# Role codes of a credit: the game marker, the acting player, the first
+# assist, the faceoff loser or shot goalie (for their own team), the second
+# assist, the goalie in net against the other team, on ice for, on ice against.
+MARKER, ACTOR, ASSIST_1, COUNTERPART, ASSIST_2, GOALIE, PLUS, MINUS = range(8)
 
-def _credit(player: Column, team: Column, on_ice: bool, when: Column,
-            **metrics: Column) -> Column:
-    """One credit struct with every count field; fields not given are 0."""
-    fields = [player.alias("player"), team.alias("team"), F.lit(on_ice).alias("on_ice"),
-              F.lit("GA" in metrics).alias("GA_credit")]
-    for c in CREDIT_COUNTS:
-        fields.append(metrics.get(c, F.lit(0)).cast("int").alias(c))
-    fields.append(metrics.get("PIM", F.lit(0.0)).cast("double").alias("PIM"))
-    for c in THREE_VALUED:
-        test = metrics.get(c)
-        value = F.lit(0) if test is None else F.when(test, 1).otherwise(0)
-        unknown = F.lit(0) if test is None else test.isNull().cast("int")
-        fields += [value.cast("int").alias(c), unknown.cast("int").alias(f"{c}_unknown")]
-    return F.when(when, F.struct(*fields))
+
+def credit_test(name: str) -> Column:
+    """The test a credit row passes to count toward ``name``.
+
+    Reads the credit's ``role`` and the play columns that ``role_credits``
+    keeps. Three-valued counts are null where the skater test is unknown.
+    """
+    r = F.col("role")
+    t = F.col("play_type")
+    goal = lambda: t == "Goal"
+    mu, md = (lambda: F.col("_man_up")), (lambda: F.col("_man_down"))
+    tests = {
+        "G": lambda: (r == ACTOR) & goal(), "SOG": lambda: (r == ACTOR) & t.isin("Shot", "Goal"),
+        "FOW": lambda: (r == ACTOR) & (t == "Faceoff"),
+        "Blk": lambda: (r == ACTOR) & (t == "BlockedShot"),
+        "TO": lambda: (r == ACTOR) & (t == "Turnover"),
+        "PEN": lambda: (r == ACTOR) & (t == "Penalty"),
+        "A1": lambda: r == ASSIST_1, "A2": lambda: (r == ASSIST_2) & goal(),
+        "FOL": lambda: (r == COUNTERPART) & (t == "Faceoff"),
+        "SV": lambda: (r == COUNTERPART) & (t == "Shot"),
+        "GA": lambda: (r == GOALIE) & goal(), "eGF": lambda: r == PLUS,
+        "eGA": lambda: r == MINUS,
+        "PPG": lambda: (r == ACTOR) & goal() & mu(), "SHG": lambda: (r == ACTOR) & goal() & md(),
+        "PPA1": lambda: (r == ASSIST_1) & mu(), "SHA1": lambda: (r == ASSIST_1) & md(),
+        "PPA2": lambda: (r == ASSIST_2) & goal() & mu(),
+        "SHA2": lambda: (r == ASSIST_2) & goal() & md(),
+    }
+    return tests[name]()
+
+
+def credit_sum(name: str) -> Column:
+    """Sum of a count over credit rows; an unknown three-valued count is 0.
+
+    Matches summing the per-role tables with nulls skipped: a role table's
+    unknown count is null there and contributes nothing.
+    """
+    if name == "PIM":
+        return F.sum(F.when(F.col("role") == ACTOR, F.col("_pim")).otherwise(0.0)).alias("PIM")
+    test = credit_test(name)
+    total = F.sum(F.when(test, 1).otherwise(0))
+    if name in THREE_VALUED:
+        total = F.when(F.max(test.isNull().cast("int")) == 1, F.lit(0)).otherwise(total)
+    return total.cast("bigint").alias(name)
 
 
 def role_credits(kept: DataFrame, carry=("game_id",), game_marker: bool = False) -> DataFrame:
     """Every credit a play gives a player, one row each, in one pass.
 
     The per-role tables above each read the plays once; this explodes each
-    play into the credits of all roles instead, so a summary over all roles
-    scans and orders the plays a single time. A credit is emitted only where
-    the role's table would hold a row: first assists only on goals (the
-    table drops all-zero rows), faceoff losses and saves only on faceoffs
-    and shots, goalie rows on every play by the other team.
+    play into (player, team, role) credits instead, so a summary over all
+    roles scans and orders the plays a single time; ``credit_sum`` then
+    counts per role. A credit is emitted only where the role's table would
+    hold a row: first assists only on goals (the table drops all-zero rows),
+    faceoff losses and saves only on faceoffs and shots, goalie rows on
+    every play by the other team.
 
     With ``game_marker``, ``kept`` may hold all plays of a game: credits come
     only from plays with a real type, and the game's first play in event
-    order adds one credit with a null player and no counts, so every game
-    with plays is present in the output.
+    order adds one marker credit with a null player, so every game with
+    plays is present in the output.
     """
     ptype = F.col("play_type")
-    goal, is_ = ptype == "Goal", (lambda t: ptype == t)
+    goal = ptype == "Goal"
     team, home, away = F.col("event_team"), F.col("home_team"), F.col("away_team")
+    other = opponent(team, home, away)
     p1, p2, p3 = F.col("event_player_1"), F.col("event_player_2"), F.col("event_player_3")
-    pim = F.substring(F.col("event_detail"), 1, 1).try_cast("double")
+    credit = lambda player, side, role, when: F.when(when, F.struct(
+        player.alias("player"), side.alias("team"), F.lit(role).alias("role")))
     credits = [
-        _credit(p1, team, False, p1.isNotNull(),
-                G=goal.cast("int"), SOG=(is_("Shot") | goal).cast("int"),
-                FOW=is_("Faceoff").cast("int"), Blk=is_("BlockedShot").cast("int"),
-                TO=is_("Turnover").cast("int"), PEN=is_("Penalty").cast("int"),
-                PIM=F.coalesce(pim, F.lit(0.0)),
-                PPG=goal & man_up(), SHG=goal & man_down()),
-        _credit(p2, team, False, p2.isNotNull() & goal,
-                A1=F.lit(1), PPA1=man_up(), SHA1=man_down()),
-        _credit(p2, opponent(team, home, away), False,
-                p2.isNotNull() & F.coalesce(is_("Faceoff") | is_("Shot"), F.lit(False)),
-                FOL=is_("Faceoff").cast("int"), SV=is_("Shot").cast("int")),
-        _credit(p3, team, False, p3.isNotNull(),
-                A2=goal.cast("int"), PPA2=goal & man_up(), SHA2=goal & man_down()),
-        _credit(F.col("home_goalie"), home, False,
-                F.coalesce(team == away, F.lit(False)) & F.col("home_goalie").isNotNull(),
-                GA=goal.cast("int")),
-        _credit(F.col("away_goalie"), away, False,
-                F.coalesce(team == home, F.lit(False)) & F.col("away_goalie").isNotNull(),
-                GA=goal.cast("int")),
+        credit(p1, team, ACTOR, p1.isNotNull()),
+        credit(p2, team, ASSIST_1, p2.isNotNull() & goal),
+        credit(p2, other, COUNTERPART, p2.isNotNull() & ptype.isin("Faceoff", "Shot")),
+        credit(p3, team, ASSIST_2, p3.isNotNull()),
+        credit(F.col("home_goalie"), home, GOALIE,
+               F.coalesce(team == away, F.lit(False)) & F.col("home_goalie").isNotNull()),
+        credit(F.col("away_goalie"), away, GOALIE,
+               F.coalesce(team == home, F.lit(False)) & F.col("away_goalie").isNotNull()),
     ]
     for c in ON_ICE:
         plus = c.startswith("plus")
-        credits.append(_credit(F.col(c), team if plus else opponent(team, home, away), True,
-                               F.col(c).isNotNull(),
-                               **({"eGF": F.lit(1)} if plus else {"eGA": F.lit(1)})))
+        credits.append(credit(F.col(c), team if plus else other, PLUS if plus else MINUS,
+                              F.col(c).isNotNull()))
     if game_marker:
-        real = kept_type("play_type")
+        real = F.coalesce(kept_type("play_type"), F.lit(False))
         credits = [F.when(real, c) for c in credits]
-        credits.append(_credit(F.lit(None).cast("string"), F.lit(None).cast("string"), False,
-                               F.col("event_seq") == 1))
-    rows = kept.select(*carry, F.explode(F.array(*credits)).alias("c"))
-    return rows.where(F.col("c").isNotNull()).select(*carry, "c.*")
+        none = F.lit(None).cast("string")
+        credits.append(credit(none, none, MARKER, F.col("event_seq") == 1))
+    pim = F.coalesce(F.substring(F.col("event_detail"), 1, 1).try_cast("double"), F.lit(0.0))
+    rows = kept.select(*carry, "play_type", man_up().alias("_man_up"),
+                       man_down().alias("_man_down"), pim.alias("_pim"),
+                       F.explode(F.array(*credits)).alias("c"))
+    return rows.where(F.col("c").isNotNull()).select(
+        *carry, "c.player", "c.team", "c.role",
+        F.col("c.role").isin(PLUS, MINUS).alias("on_ice"),
+        "play_type", "_man_up", "_man_down", "_pim")
 
 
 def sum_credits(credits: DataFrame, keys) -> DataFrame:
-    """Sum credits per ``keys``; an unknown three-valued count sums to 0.
-
-    Matches summing the per-role tables with nulls skipped: a role table's
-    unknown count is null there and contributes nothing.
-    """
-    sums = [F.sum(c).cast("bigint").alias(c) for c in CREDIT_COUNTS]
-    sums.append(F.sum("PIM").cast("double").alias("PIM"))
-    sums += [F.when(F.max(f"{c}_unknown") == 1, F.lit(0)).otherwise(F.sum(c))
-             .cast("bigint").alias(c) for c in THREE_VALUED]
-    return credits.groupBy(*keys).agg(*sums)
+    """Every player count summed per ``keys`` (see ``credit_sum``)."""
+    return credits.groupBy(*keys).agg(*[credit_sum(c) for c in CREDIT_COUNTS + ["PIM"]
+                                        + THREE_VALUED])
 
 
 def merged_roles(kept: DataFrame, keys=("game_id",)) -> DataFrame:

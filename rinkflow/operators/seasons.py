@@ -38,10 +38,11 @@ def goalie_save_pct(plan) -> DataFrame:
     """
     credits = players.role_credits(plan.kept, ("game_id", "game_season"))
     ga_row = F.col("GA_row") == 1
+    role = F.col("role")
     per = credits.groupBy("game_id", "game_season", "player", "team").agg(
-        F.max(F.when(F.col("GA_credit"), 1).otherwise(0)).alias("GA_row"),
-        F.max(F.when(F.col("FOL") + F.col("SV") > 0, 1).otherwise(0)).alias("SV_row"),
-        F.sum("SV").alias("SV"), F.sum("GA").alias("GA"))
+        F.max((role == players.GOALIE).cast("int")).alias("GA_row"),
+        F.max((role == players.COUNTERPART).cast("int")).alias("SV_row"),
+        players.credit_sum("SV"), players.credit_sum("GA"))
     per = per.where(ga_row | (F.col("SV_row") == 1))
     g = per.groupBy(F.col("game_season").alias("season"), F.col("player").alias("goalie"),
                     "team").agg(
@@ -58,7 +59,7 @@ def faceoff_pct(plan) -> DataFrame:
     """Per season, player and team: faceoffs won and lost and win share."""
     credits = players.role_credits(plan.kept, ("game_id", "game_season"))
     g = credits.groupBy(F.col("game_season").alias("season"), "player", "team").agg(
-        F.sum("FOW").cast("bigint").alias("FOW"), F.sum("FOL").cast("bigint").alias("FOL"))
+        players.credit_sum("FOW"), players.credit_sum("FOL"))
     g = g.where(F.col("FOW") + F.col("FOL") > 0)
     return g.withColumn("win_pct", div(F.col("FOW"), F.col("FOW") + F.col("FOL")))
 

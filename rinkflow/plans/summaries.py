@@ -87,7 +87,7 @@ def player_season_totals(plan) -> DataFrame:
     """
     credits = players.role_credits(plan.seasoned, ("game_id", "game_season"), game_marker=True)
     per = credits.groupBy("game_id", "game_season", "player", "team").agg(
-        *[F.sum(c).alias(c) for c in ("G", "A1", "A2")])
+        *[players.credit_sum(c) for c in ("G", "A1", "A2")])
     j = per.where(F.col("game_season").isNotNull()).join(
         players.roster_lookup(plan.current), "game_id", "left")
     roster = F.array_distinct(F.coalesce("roster", F.array()))
