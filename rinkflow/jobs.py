@@ -452,20 +452,19 @@ def document_fetch_list(spark: SparkSession, root: str,
 
 # ---------------------------------------------------------------- live feed
 
-def _feed_state(t: Tables) -> tuple[DataFrame, DataFrame]:
-    msgs = feed.parsed_messages(t.play_feed)
-    return msgs, feed.play_state(msgs)
+def _feed_state(t: Tables) -> DataFrame:
+    return feed.play_state(feed.parsed_messages(t.play_feed, distinct=False))
 
 
 def feed_play_state_batch(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every feed play, computed in one batch."""
-    return feed.play_state_columns(_feed_state(Tables(spark, root))[1])
+    return feed.play_state_columns(_feed_state(Tables(spark, root)))
 
 
 def live_scoreboard(spark: SparkSession, root: str) -> DataFrame:
     """Current score, goals and plays of every game in the feed."""
-    msgs, state = _feed_state(Tables(spark, root))
-    return feed.live_scoreboard(state, msgs)
+    return feed.live_scoreboard(feed.parsed_messages(Tables(spark, root).play_feed,
+                                                     distinct=False))
 
 
 def feed_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -480,7 +479,7 @@ def feed_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current plays, shots and goals per game in five-minute windows."""
-    return feed.feed_window_counts(_feed_state(Tables(spark, root))[1])
+    return feed.feed_window_counts(_feed_state(Tables(spark, root)))
 
 
 def feed_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -491,7 +490,7 @@ def feed_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 def feed_document_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Games where the live feed and the current document disagree."""
     t = Tables(spark, root)
-    state = _feed_state(t)[1]
+    state = _feed_state(t)
     return feed.feed_document_reconcile(state, documents.current_documents(t.game_docs))
 
 
