@@ -35,8 +35,10 @@ def land_documents(docs: DataFrame, seasons: DataFrame, out: str) -> None:
         F.min_by("_label", "_i").alias("season"))
     good = keyed.drop("_subs").join(season, "game_id", "left").withColumn(
         "season", F.coalesce("season", F.lit("unknown")))
-    (good.repartition("season").write.mode("overwrite")
-     .partitionBy("season").parquet(f"{out}/current"))
+    # Spread each season over many tasks (a season can be most of the data);
+    # sorting within tasks keeps one open file per task at a time.
+    (good.repartition("season", "game_id").sortWithinPartitions("season")
+     .write.mode("overwrite").partitionBy("season").parquet(f"{out}/current"))
     documents.no_plays_reason(current).write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
@@ -111,6 +113,6 @@ def season_csv_export(team_games: DataFrame, player_games: DataFrame, out: str)
     for name, df in (("team_games", team_games), ("player_games", player_games)):
         renamed = df.withColumnsRenamed({k: v for k, v in PUBLISHED_NAMES.items()
                                          if k in df.columns})
-        (renamed.repartition("Season").write.mode("overwrite")
-         .option("header", True).option("nullValue", "NA")
+        (renamed.repartition("Season", "game_id").sortWithinPartitions("Season")
+         .write.mode("overwrite").option("header", True).option("nullValue", "NA")
          .partitionBy("Season").csv(f"{out}/{name}"))
