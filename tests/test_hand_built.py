@@ -184,3 +184,41 @@ def test_feed_batch_and_stream_agree(spark):
         spark.createDataFrame(rows, PLAY_FEED))))
     cols = [F.col(c) for c in streamed.columns]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+# ---------------------------------------------------------------- live play-by-play
+
+def _feed_rows(plays, start_id, revision=1):
+    rows = []
+    sent = dt.datetime(2018, 1, 1, 20, 0, tzinfo=UTC)
+    for i, p in enumerate(plays):
+        body = dict(p, game_id="10000001", revision=revision, description="made up")
+        rows.append((start_id + i, "10000001", i, sent, sent + dt.timedelta(seconds=i),
+                     json.dumps(body)))
+    return rows
+
+
+def test_live_play_by_play_matches_the_batch_build_of_the_same_plays(spark):
+    from rinkflow.plans.pbp import play_by_play
+    from rinkflow.streaming import live
+    from tests.games import seasons_frame
+    plays = [play(10, "Faceoff", index="0"), play(100, "Penalty", HOME, penalty="Minor", index="1"),
+             play(130, "Shot", AWAY, x="80", y="40", index="2"),
+             play(150, "Goal", AWAY, x="90", y="45", plus=["p2"], minus=["p1"], index="3"),
+             play(3500, "Faceoff", period=3, index="4")]
+    first = [dict(p) for p in plays]
+    first[2] = dict(first[2], play_type="Hit")       # corrected later with revision 2
+    docs = docs_frame(spark, [doc(plays)])
+    base = tempfile.mkdtemp(prefix="live-")
+    _write(spark, f"{base}/src", _feed_rows(first[:3], 1), "part-a")
+    live.run_live_pbp(spark, f"{base}/src/*", docs, seasons_frame(spark), f"{base}/state",
+                      f"{base}/pbp", f"{base}/ckpt")
+    assert live.read_live_pbp(spark, f"{base}/pbp").count() == 3
+    later = _feed_rows([plays[2]], 10, revision=2) + _feed_rows(plays[3:], 20)
+    _write(spark, f"{base}/src", later, "part-b")
+    live.run_live_pbp(spark, f"{base}/src/*", docs, seasons_frame(spark), f"{base}/state",
+                      f"{base}/pbp", f"{base}/ckpt")
+    got = live.read_live_pbp(spark, f"{base}/pbp")
+    expected = play_by_play(GamePlan(FrameTables(spark, [doc(plays)])))
+    cols = [F.col(c) for c in expected.columns]
+    assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
