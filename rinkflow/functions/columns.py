@@ -9,7 +9,7 @@ where the statistic needs it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Play types that sort first among plays at the same second.
@@ -105,3 +105,16 @@ def opponent(team: Column, home: Column, away: Column) -> Column:
 def epoch_local_date(epoch: Column, zone: Column) -> Column:
     """Local calendar date of epoch seconds in the given IANA zone."""
     return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(epoch), zone))
+
+
+def ensure_columns(df: DataFrame, schema) -> DataFrame:
+    """Add every field of ``schema`` missing from ``df`` as a typed null.
+
+    For tables that arrive already flat (CSV exports, older play tables), so
+    code that reads a fixed set of columns sees null where a source left a
+    column out, as the explicit schema does for nested documents.
+    """
+    have = {c.lower() for c in df.columns}
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields
+               if f.name.lower() not in have}
+    return df.withColumns(missing) if missing else df
