@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # The jobs build wide plans from hundreds of column expressions; capturing
+    # the Python call site of each one costs JVM round trips per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming de-duplication keeps one key per message id; RocksDB keeps
     # that state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
