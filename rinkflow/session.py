@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The unit shuffled on game_id is a whole game document, which expands
+    # into its few hundred plays after the shuffle; smaller post-shuffle
+    # partitions keep the per-task event-order sort in memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.ui.enabled": "false",
     # The jobs build wide plans from hundreds of column expressions; capturing
     # the Python call site of each one costs JVM round trips per expression.
