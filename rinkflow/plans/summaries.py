@@ -49,10 +49,14 @@ def player_game_summary(plan, merge_on_ice: bool = False) -> DataFrame:
     both event and on-ice rows in a game gets two rows (event counts in one,
     on-ice counts in the other); ``merge_on_ice`` gives one row.
     """
-    credits = players.role_credits(plan.kept, GAME_KEYS)
+    return _player_summary(plan.kept, players.roster_lookup(plan.current), merge_on_ice)
+
+
+def _player_summary(kept: DataFrame, rosters: DataFrame, merge_on_ice: bool) -> DataFrame:
+    credits = players.role_credits(kept, GAME_KEYS)
     keys = [*GAME_KEYS, "player", "team"] + ([] if merge_on_ice else ["on_ice"])
     per = players.sum_credits(credits, keys)
-    placed = players.with_positions(per, players.roster_lookup(plan.current))
+    placed = players.with_positions(per, rosters)
     counts = players.CREDIT_COUNTS + players.THREE_VALUED
     merged = placed.groupBy(*keys, "position").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counts],
@@ -67,11 +71,51 @@ def team_game_summary(plan) -> DataFrame:
 
     All counts come from one aggregation per game over the plays.
     """
-    table = teams.team_game_table(plan.kept, keys=GAME_KEYS)
+    return _team_summary(plan.kept)
+
+
+def _team_summary(kept: DataFrame) -> DataFrame:
+    table = teams.team_game_table(kept, keys=GAME_KEYS)
     keyed = table.withColumns({"Season": _season(), "Team": F.col("team")})
     return keyed.select(*TEAM_GAME_COLUMNS)
 
 
+def _from_pbp(pbp: DataFrame) -> DataFrame:
+    """A stored 43-column play-by-play table in the shape the roll-ups read.
+
+    Player columns already hold names. Teams are only known by abbreviation
+    there, so the acting team is compared with the home and away
+    abbreviations (a play of a team without abbreviation is unknown).
+    """
+    return pbp.withColumnsRenamed({"event_type": "play_type"}).withColumns({
+        "game_season": F.col("Season").cast("string"),
+        "team_id": F.col("event_team"),
+        "home_team_id": F.col("home_team"),
+        "away_team_id": F.col("away_team"),
+    })
+
+
+def player_game_summary_from_pbp(pbp: DataFrame, rosters: DataFrame,
+                                 merge_on_ice: bool = False) -> DataFrame:
+    """The player-game table from a stored play-by-play table.
+
+    ``pbp`` has the 43 columns of ``play_by_play`` (for example read back from
+    where it was written, partitioned by season); ``rosters`` has one row
+    per dressed player and game (``game_id``, ``player_name``, ``team``,
+    ``position``, as ``game_rosters`` returns). Each game's roster is
+    gathered into one array (a game's roster is bounded) and matched on
+    ``game_id`` as in ``player_game_summary``.
+    """
+    entries = rosters.groupBy("game_id").agg(F.collect_list(F.struct(
+        F.col("player_name").alias("name"), F.col("team"), F.col("position"))).alias("roster"))
+    return _player_summary(_from_pbp(pbp), entries, merge_on_ice)
+
+
+def team_game_summary_from_pbp(pbp: DataFrame) -> DataFrame:
+    """The team-game table from a stored play-by-play table (one pass)."""
+    return _team_summary(_from_pbp(pbp))
+
+
 def player_season_totals(plan) -> DataFrame:
     """Per season, player, team and position: GP, G, A1, A2.
 

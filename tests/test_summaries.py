@@ -110,3 +110,28 @@ def test_merged_summary_has_one_row_per_player_game(spark, data_dir):
     sizes = got[~got.game_id.isin(fan_out)].groupby(
         ["game_id", "Player", "Team"], dropna=False).size()
     assert (sizes == 1).all()
+
+
+def test_summaries_from_a_stored_play_by_play(spark, data_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from rinkflow.plans import summaries
+    from rinkflow.plans.pbp import play_by_play
+    root = os.path.join(data_dir, "sf0.01")
+    plan = GamePlan(Tables(spark, root))
+    folder = tempfile.mkdtemp(prefix="pbp-")
+    play_by_play(plan).write.partitionBy("Season").parquet(f"{folder}/pbp")
+    stored = spark.read.parquet(f"{folder}/pbp")
+    rosters = jobs.game_rosters(spark, root)
+    got = summaries.player_game_summary_from_pbp(stored, rosters).toPandas()
+    assert_same(got, summaries.player_game_summary(plan).toPandas())
+    # Abbreviations stand in for team ids: compare games where they are known and distinct.
+    teams = jobs.game_teams(spark, root).groupBy("game_id").agg(
+        F.count_distinct("abbrev").alias("k"), F.count(F.lit(1)).alias("n"),
+        F.count("abbrev").alias("named"))
+    good = teams.where("k = 2 AND n = 2 AND named = 2").select("game_id")
+    got_t = summaries.team_game_summary_from_pbp(stored).join(good, "game_id", "left_semi")
+    want_t = summaries.team_game_summary(plan).join(good, "game_id", "left_semi")
+    assert_same(got_t.toPandas(), want_t.toPandas())
