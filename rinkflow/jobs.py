@@ -17,7 +17,7 @@ from rinkflow.plans.games import GamePlan
 from rinkflow.sources.schemas import ON_ICE
 from rinkflow.sources.tables import Tables
 
-DEFAULT_SEASON = "20172018"
+DEFAULT_SEASON = "20162017"
 DEFAULT_DAY = ("40825", 2015, 11, 6)
 
 

@@ -1,8 +1,8 @@
--- Game ids on the 20172018 team schedule pages (status 200), with distinct page urls.
+-- Game ids on the 20162017 team schedule pages (status 200), with distinct page urls.
 WITH p AS (
   SELECT url, html FROM schedule_pages
   WHERE kind = 'team' AND http_status = 200
     AND regexp_extract(url, '[?&]subseason=([^&#]*)', 1) IN
-        (SELECT subseason_id FROM league_seasons WHERE season = '20172018')
+        (SELECT subseason_id FROM league_seasons WHERE season = '20162017')
 ), m AS (SELECT url, unnest(regexp_extract_all(html, '/([0-9]{8})[?]', 1)) AS game_id FROM p)
 SELECT game_id, count(DISTINCT url) AS pages FROM m GROUP BY game_id
