@@ -68,6 +68,26 @@ def read_game_json(spark: SparkSession, path: str) -> DataFrame:
         "game_id", F.regexp_extract(F.input_file_name(), r"(\d+)\.json$", 1))
 
 
+def land_game_json(spark: SparkSession, path: str) -> DataFrame:
+    """Fetched JSON documents in the shape of the ``game_docs`` table.
+
+    Each file is one landed version: ``source_url`` is the file path,
+    ``landed_at`` its modification time and ``doc_id`` a 64-bit hash of both,
+    so a file fetched again later is a new version of its game and the same
+    file read twice keeps its id.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.schema(GAME_DOCUMENT).option("multiLine", True).json(path)
+    src = F.col("_metadata.file_path")
+    landed = F.col("_metadata.file_modification_time")
+    return df.select(
+        F.xxhash64(src, landed).alias("doc_id"),
+        F.regexp_extract(src, r"(\d+)\.json$", 1).alias("game_id"),
+        src.alias("source_url"), landed.alias("landed_at"),
+        *GAME_DOCUMENT.fieldNames())
+
+
 def read_schedule_html(spark: SparkSession, path: str) -> DataFrame:
     """Fetched schedule pages stored as files: one row per file, whole text."""
     from pyspark.sql import functions as F

@@ -65,3 +65,25 @@ def test_team_csv_export_reads_back_exactly(spark):
     want = team.select(*[F.col(c).cast(TEAM_GAME_CSV[i].dataType).alias(TEAM_GAME_CSV[i].name)
                          for i, c in enumerate(summaries.TEAM_GAME_COLUMNS)])
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_landed_json_versions_feed_the_play_build(spark):
+    from rinkflow.operators import documents
+    from rinkflow.sources.schemas import GAME_DOCS
+    from rinkflow.sources.tables import land_game_json
+    root = tempfile.mkdtemp(prefix="landed-")
+    old_plays, new_plays = _plays()[:2], _plays()
+    for folder, plays, mtime in (("day1", old_plays, 1_500_000_000), ("day2", new_plays, 1_500_090_000)):
+        os.makedirs(os.path.join(root, folder))
+        name = os.path.join(root, folder, "10000001.json")
+        body = {k: v for k, v in doc(plays).items()
+                if k in ("game", "team_instance", "roster_player", "plays")}
+        with open(name, "w") as f:
+            json.dump(body, f)
+        os.utime(name, (mtime, mtime))
+    landed = land_game_json(spark, f"{root}/*/*.json")
+    assert landed.schema.fieldNames() == GAME_DOCS.fieldNames()
+    assert landed.select("doc_id").distinct().count() == 2
+    current = documents.current_documents(landed).collect()
+    assert len(current) == 1 and len(current[0].plays) == 5
+    assert current[0].source_url.endswith("day2/10000001.json")
