@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkflow.functions.dimensions import bounded_broadcast
+from rinkflow.functions.dimensions import fits_broadcast
 from rinkflow.session import scratch_root
 
 ITERATIONS = 30
@@ -43,9 +43,13 @@ def team_ratings(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         F.count(F.lit(1)).alias("games"), F.avg("diff").alias("mov"))
     base = base.checkpoint()
     ratings = base.select("season", "team", F.col("mov").alias("rating"))
+    # Every step's rating table has exactly the rows of ``base``: one size
+    # check decides for all steps whether it is broadcast.
+    small = fits_broadcast(base)
     for step in range(iterations):
-        r = bounded_broadcast(ratings.select(
-            "season", F.col("team").alias("opp"), F.col("rating").alias("opp_rating")))
+        r = ratings.select("season", F.col("team").alias("opp"),
+                           F.col("rating").alias("opp_rating"))
+        r = F.broadcast(r) if small else r
         sos = both.join(r, ["season", "opp"]).groupBy("season", "team").agg(
             F.avg("opp_rating").alias("sos"))
         nxt = base.join(sos, ["season", "team"], "left").select(
