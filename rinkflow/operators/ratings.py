@@ -3,20 +3,47 @@
 A simple rating system: a team's rating is its average goal differential
 plus the average rating of the opponents it faced, solved by fixed-point
 iteration per season and centred so the ratings of a season average zero.
-Each step is a join of the game table with the small rating table and a
-group-by; lineage is cut with ``checkpoint`` every few steps.
+
+The games are reduced in Spark to what the iteration needs: per season and
+team the games and average differential, and per season and pair of teams
+the number of games between them. That schedule matrix is bounded by the
+square of the number of teams in a season, whatever the number of games, so
+each season's iteration runs on its own small matrix in one task
+(``applyInPandas`` over the season group).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkflow.functions.dimensions import fits_broadcast
-from rinkflow.session import scratch_root
-
 ITERATIONS = 30
-CHECKPOINT_EVERY = 10
+
+RATING_SCHEMA = ("season string, team string, games bigint, goal_diff_per_game double, "
+                 "schedule_strength double, rating double")
+
+
+def _solve(iterations: int):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        base = pdf.drop_duplicates("team").set_index("team").sort_index()
+        teams = base.index.to_list()
+        pos = {t: i for i, t in enumerate(teams)}
+        n = np.zeros((len(teams), len(teams)))
+        for team, opp, games in pdf[["team", "opp", "pair_games"]].itertuples(index=False):
+            n[pos[team], pos[opp]] += games
+        mov = base["mov"].to_numpy(dtype=float)
+        share = n / n.sum(axis=1, keepdims=True)
+        rating = mov.copy()
+        for _ in range(iterations):
+            rating = mov + share @ rating
+            rating = rating - rating.mean()
+        return pd.DataFrame({
+            "season": pdf["season"].iloc[0], "team": teams,
+            "games": base["games"].to_numpy(dtype="int64"), "goal_diff_per_game": mov,
+            "schedule_strength": rating - mov, "rating": rating})
+    return solve
 
 
 def team_ratings(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -26,8 +53,6 @@ def team_ratings(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     the home side). Games with unknown goals or team do not enter the
     ratings.
     """
-    spark = results.sparkSession
-    scratch_root(spark)
     games = results.select(F.col("game_season").alias("season"), F.col("home").alias("team"),
                            F.col("away").alias("opp"), "GF", "GA").where(
         F.col("team").isNotNull() & F.col("opp").isNotNull()
@@ -38,27 +63,12 @@ def team_ratings(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         F.struct(F.col("opp").alias("team"), F.col("team").alias("opp"),
                  (F.col("GA") - F.col("GF")).alias("diff")))
     both = games.select("season", F.explode(sides).alias("r")).select("season", "r.*")
-    both = both.checkpoint()
-    base = both.groupBy("season", "team").agg(
-        F.count(F.lit(1)).alias("games"), F.avg("diff").alias("mov"))
-    base = base.checkpoint()
-    ratings = base.select("season", "team", F.col("mov").alias("rating"))
-    # Every step's rating table has exactly the rows of ``base``: one size
-    # check decides for all steps whether it is broadcast.
-    small = fits_broadcast(base)
-    for step in range(iterations):
-        r = ratings.select("season", F.col("team").alias("opp"),
-                           F.col("rating").alias("opp_rating"))
-        r = F.broadcast(r) if small else r
-        sos = both.join(r, ["season", "opp"]).groupBy("season", "team").agg(
-            F.avg("opp_rating").alias("sos"))
-        nxt = base.join(sos, ["season", "team"], "left").select(
-            "season", "team",
-            (F.col("mov") + F.coalesce("sos", F.lit(0.0))).alias("rating"))
-        centre = F.avg("rating").over(Window.partitionBy("season"))
-        ratings = nxt.select("season", "team", (F.col("rating") - centre).alias("rating"))
-        if (step + 1) % CHECKPOINT_EVERY == 0:
-            ratings = ratings.checkpoint()
-    return base.join(ratings, ["season", "team"]).select(
-        "season", "team", "games", F.col("mov").alias("goal_diff_per_game"),
-        (F.col("rating") - F.col("mov")).alias("schedule_strength"), "rating")
+    pairs = both.groupBy("season", "team", "opp").agg(
+        F.count(F.lit(1)).alias("pair_games"), F.sum("diff").alias("pair_diff"))
+    team = Window.partitionBy("season", "team")
+    games_played = F.sum("pair_games").over(team)
+    matrix = pairs.select(
+        "season", "team", "opp", "pair_games", games_played.alias("games"),
+        (F.sum("pair_diff").over(team) / games_played).alias("mov"))
+    return matrix.groupBy("season").applyInPandas(_solve(iterations), RATING_SCHEMA)
+
