@@ -1,7 +1,9 @@
 """Expected goals: logistic regression of goal on shot distance and angle.
 
 Fitted with Spark ML (distributed L-BFGS over all training rows, no
-penalty) and applied to every training shot.
+penalty) and applied to every training shot. The training rows are
+checkpointed to the session's shared folder first, so the fit and the
+scoring read them instead of rebuilding the play table twice.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
+from rinkflow.session import scratch_root
+
 
 def expected_goals(shots: DataFrame) -> DataFrame:
     """Per unblocked shot: label (goal 1, shot 0) and fitted goal probability."""
@@ -21,6 +25,8 @@ def expected_goals(shots: DataFrame) -> DataFrame:
         "game_id", "source_pos",
         (F.col("play_type") == "Goal").cast("int").alias("label"),
         "event_distance", "event_angle")
+    scratch_root(rows.sparkSession)
+    rows = rows.checkpoint()
     data = VectorAssembler(inputCols=["event_distance", "event_angle"],
                            outputCol="features").transform(rows)
     data = data.withColumn("label_d", F.col("label").cast("double"))
