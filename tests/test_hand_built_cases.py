@@ -65,6 +65,16 @@ def test_only_blocked_shots_are_flipped(spark):
     assert got[1][0] == x_block and got[1][1] == -x_block
 
 
+def test_shots_are_oriented_when_asked(spark):
+    plays = [play(10, "Shot", HOME, x="80", y="20"), play(20, "Goal", AWAY, x="20", y="20"),
+             play(30, "BlockedShot", HOME, x="20", y="20")]
+    frame = _plan(spark, plays).frame
+    got = _by_pos(geometry.rink_coordinates(frame, orient_shots=True), "x", "x2")
+    assert all(x2 == -x for x, x2 in got.values())
+    kept = _by_pos(geometry.rink_coordinates(frame), "x", "x2")
+    assert kept[0][1] == kept[0][0] and kept[1][1] == kept[1][0]
+
+
 def test_angle_at_the_goal_line(spark):
     rows = spark.createDataFrame([(89.0, 10.0), (-89.0, 0.0), (60.0, 0.0)], "x double, y double")
     got = rows.select(geometry.shot_angle(F.col("x"), F.col("y")).alias("a")).collect()
