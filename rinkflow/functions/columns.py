@@ -83,10 +83,11 @@ def first_match(arr: str | Column, pred) -> Column:
     return F.try_element_at(F.filter(col(arr), pred), F.lit(1))
 
 
-def penalty_minutes(ptype: str | Column) -> Column:
+def penalty_minutes(ptype: str | Column, mapping: dict[str, int] | None = None) -> Column:
+    """Penalty length in minutes by type text (``PENALTY_MINUTES`` by default)."""
     ptype = col(ptype)
     expr = None
-    for text, minutes in PENALTY_MINUTES.items():
+    for text, minutes in (PENALTY_MINUTES if mapping is None else mapping).items():
         expr = (F.when(ptype == text, minutes) if expr is None
                 else expr.when(ptype == text, minutes))
     return expr.otherwise(0).cast("int")

@@ -17,6 +17,9 @@ from rinkflow.functions.dimensions import bounded_broadcast
 from rinkflow.operators.documents import FLAT_COLUMNS, with_document_lookups
 from rinkflow.sources.schemas import ON_ICE
 
+# Length of a period in seconds; the clock counts down from it every period.
+PERIOD_SECONDS = 1200
+
 NAME_COLUMNS = ["event_player_1", "event_player_2", "event_player_3",
                 "home_goalie", "away_goalie"] + ON_ICE
 
@@ -29,7 +32,8 @@ def event_player_2(ptype: Column) -> Column:
             .when(ptype == "Goal", F.col("p.play_summary.assist_1_id")))
 
 
-def play_frame(current: DataFrame) -> DataFrame:
+def play_frame(current: DataFrame, period_seconds: int = PERIOD_SECONDS,
+               minutes: dict[str, int] | None = None) -> DataFrame:
     """One row per play of the current documents with lookups resolved.
 
     Columns: the flat text fields, typed clock fields, team abbreviations
@@ -38,18 +42,21 @@ def play_frame(current: DataFrame) -> DataFrame:
     """
     docs = with_document_lookups(current)
     p = docs.select(*DOC_LOOKUP_COLUMNS, F.posexplode("plays").alias("source_pos", "p"))
-    return enrich_play_rows(p)
+    return enrich_play_rows(p, period_seconds, minutes)
 
 
 DOC_LOOKUP_COLUMNS = ["game_id", "doc_id", "home_team_id", "away_team_id",
                       "home_team", "away_team", "names", "team_instance"]
 
 
-def enrich_play_rows(p: DataFrame) -> DataFrame:
+def enrich_play_rows(p: DataFrame, period_seconds: int = PERIOD_SECONDS,
+                     minutes: dict[str, int] | None = None) -> DataFrame:
     """Resolve one play struct ``p`` per row against its document lookups.
 
     ``p`` rows carry the ``DOC_LOOKUP_COLUMNS`` of their game, a
-    ``source_pos`` and the play struct ``p``.
+    ``source_pos`` and the play struct ``p``. The clock counts down from
+    ``period_seconds`` in every period, overtime included; ``minutes`` maps
+    penalty types to their length.
     """
     ptype = F.col("p.play_type")
     ids = {
@@ -61,7 +68,7 @@ def enrich_play_rows(p: DataFrame) -> DataFrame:
         **{c: F.col(f"p.play_actions.{c}") for c in ON_ICE},
     }
     period = num("p.time_interval")
-    game_seconds = (1200 * (period - 1) + (20 - num("p.min")) * 60
+    game_seconds = (period_seconds * (period - 1) + (period_seconds / 60 - num("p.min")) * 60
                     - num("p.sec"))
     out = p.select(
         "game_id", "doc_id", "home_team_id", "away_team_id", "home_team",
@@ -77,7 +84,7 @@ def enrich_play_rows(p: DataFrame) -> DataFrame:
         .alias("event_team"),
         period.cast("int").alias("period"),
         game_seconds.cast("int").alias("game_seconds"),
-        penalty_minutes(F.col("p.play_summary.penalty_type"))
+        penalty_minutes(F.col("p.play_summary.penalty_type"), minutes)
         .alias("penalty_minutes"),
         *[c.alias(f"{n}_id") for n, c in ids.items()],
         *[F.try_element_at("names", c).alias(n) for n, c in ids.items()],
@@ -97,7 +104,7 @@ def event_window() -> Window:
         F.col("game_seconds").asc_nulls_last(), first, F.col("source_pos"))
 
 
-def ordered_plays(plays: DataFrame) -> DataFrame:
+def ordered_plays(plays: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
     """Add event order, intervals, running scores and the game's clock end.
 
     ``home_score``/``away_score`` follow the strict rule: a play with unknown
@@ -126,7 +133,7 @@ def ordered_plays(plays: DataFrame) -> DataFrame:
         home_skip.alias("home_score_skip"), away_skip.alias("away_score_skip"),
         F.when(poisoned, None).otherwise(home_skip).alias("home_score"),
         F.when(poisoned, None).otherwise(away_skip).alias("away_score"),
-        (F.max("period").over(game) * 1200).alias("clock_end"),
+        (F.max("period").over(game) * period_seconds).alias("clock_end"),
     )
     return with_game_date(out)
 

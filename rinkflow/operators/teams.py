@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.functions.columns import div, round2, strict_count
+from rinkflow.functions.columns import count_if, div, round2, strict_count
 
 SIDES = (("home", "away"), ("away", "home"))
 
@@ -32,18 +32,24 @@ def _two_rows(per_game: DataFrame, keys: list[str], fields: list[str]) -> DataFr
         *keys, "r.*")
 
 
-def _count_aggs() -> tuple[list[Column], list[str]]:
+def _counter(strict: bool):
+    """Three-valued counts (unknown when any test is unknown) or plain ones."""
+    return strict_count if strict else count_if
+
+
+def _count_aggs(strict: bool = True) -> tuple[list[Column], list[str]]:
+    count = _counter(strict)
     aggs = []
     for x, y in SIDES:
         aggs += [
-            strict_count(_is("Goal") & _by(x)).alias(f"{x}_GF"),
-            strict_count(_is("Goal") & _by(y)).alias(f"{x}_GA"),
-            strict_count(_is("Shot") & _by(x)).alias(f"{x}_SF"),
-            strict_count(_is("Shot") & _by(y)).alias(f"{x}_SA"),
-            strict_count(_is("BlockedShot") & _by(x)).alias(f"{x}_BlkF"),
-            strict_count(_is("BlockedShot") & _by(y)).alias(f"{x}_BlkA"),
-            strict_count(_is("Faceoff") & _by(x)).alias(f"{x}_FOW"),
-            strict_count(_is("Faceoff") & _by(y)).alias(f"{x}_FOL"),
+            count(_is("Goal") & _by(x)).alias(f"{x}_GF"),
+            count(_is("Goal") & _by(y)).alias(f"{x}_GA"),
+            count(_is("Shot") & _by(x)).alias(f"{x}_SF"),
+            count(_is("Shot") & _by(y)).alias(f"{x}_SA"),
+            count(_is("BlockedShot") & _by(x)).alias(f"{x}_BlkF"),
+            count(_is("BlockedShot") & _by(y)).alias(f"{x}_BlkA"),
+            count(_is("Faceoff") & _by(x)).alias(f"{x}_FOW"),
+            count(_is("Faceoff") & _by(y)).alias(f"{x}_FOL"),
         ]
     periods = (F.when(F.max(F.col("period").isNull().cast("int")) == 1, None)
                .otherwise(F.max("period")).cast("int"))
@@ -51,20 +57,22 @@ def _count_aggs() -> tuple[list[Column], list[str]]:
     return aggs, ["team", "GF", "GA", "SF", "SA", "BlkF", "BlkA", "FOW", "FOL", "periods"]
 
 
-def _five_aggs() -> tuple[list[Column], list[str]]:
+def _five_aggs(strict: bool = True) -> tuple[list[Column], list[str]]:
+    count = _counter(strict)
     even = (F.col("home_skaters") == 5) & (F.col("away_skaters") == 5)
     aggs = []
     for x, y in SIDES:
         aggs += [
-            strict_count(_is("Shot") & _by(x) & even).alias(f"{x}_SF_5v5"),
-            strict_count(_is("Shot") & _by(y) & even).alias(f"{x}_SA_5v5"),
-            strict_count(_is("Goal") & _by(x) & even).alias(f"{x}_GF_5v5"),
-            strict_count(_is("Goal") & _by(y) & even).alias(f"{x}_GA_5v5"),
+            count(_is("Shot") & _by(x) & even).alias(f"{x}_SF_5v5"),
+            count(_is("Shot") & _by(y) & even).alias(f"{x}_SA_5v5"),
+            count(_is("Goal") & _by(x) & even).alias(f"{x}_GF_5v5"),
+            count(_is("Goal") & _by(y) & even).alias(f"{x}_GA_5v5"),
         ]
     return aggs, ["SF_5v5", "SA_5v5", "GF_5v5", "GA_5v5"]
 
 
-def _special_aggs(own_view: bool) -> tuple[list[Column], list[str]]:
+def _special_aggs(own_view: bool, strict: bool = True) -> tuple[list[Column], list[str]]:
+    count = _counter(strict)
     hs, as_ = F.col("home_skaters"), F.col("away_skaters")
     aggs = []
     for x, y in SIDES:
@@ -74,10 +82,10 @@ def _special_aggs(own_view: bool) -> tuple[list[Column], list[str]]:
             pp, sh = hs > as_, hs < as_
         goal = _is("Goal")
         aggs += [
-            strict_count(goal & _by(x) & pp).alias(f"{x}_GF_pp"),
-            strict_count(goal & _by(y) & pp).alias(f"{x}_GA_pp"),
-            strict_count(goal & _by(x) & sh).alias(f"{x}_GF_sh"),
-            strict_count(goal & _by(y) & sh).alias(f"{x}_GA_sh"),
+            count(goal & _by(x) & pp).alias(f"{x}_GF_pp"),
+            count(goal & _by(y) & pp).alias(f"{x}_GA_pp"),
+            count(goal & _by(x) & sh).alias(f"{x}_GF_sh"),
+            count(goal & _by(y) & sh).alias(f"{x}_GA_sh"),
         ]
     return aggs, ["GF_pp", "GA_pp", "GF_sh", "GA_sh"]
 
@@ -96,25 +104,29 @@ def _per_game(kept: DataFrame, keys, parts) -> DataFrame:
     return _two_rows(kept.groupBy(*keys).agg(*aggs), list(keys), fields)
 
 
-def team_game_counts(kept: DataFrame, keys=("game_id",)) -> DataFrame:
-    """Goals, shots, blocks and faceoffs for and against, and periods."""
-    return _per_game(kept, keys, [_count_aggs()])
+def team_game_counts(kept: DataFrame, keys=("game_id",), strict: bool = True) -> DataFrame:
+    """Goals, shots, blocks and faceoffs for and against, and periods.
+
+    ``strict=False`` counts a play of unknown team as no play instead of
+    making the count unknown.
+    """
+    return _per_game(kept, keys, [_count_aggs(strict)])
 
 
-def team_game_5v5(kept: DataFrame, keys=("game_id",)) -> DataFrame:
+def team_game_5v5(kept: DataFrame, keys=("game_id",), strict: bool = True) -> DataFrame:
     """Shots and goals for and against with five skaters a side."""
-    return _per_game(kept, keys, [_five_aggs()])
+    return _per_game(kept, keys, [_five_aggs(strict)])
 
 
 def team_game_special_teams(kept: DataFrame, keys=("game_id",),
-                            own_view: bool = False) -> DataFrame:
+                            own_view: bool = False, strict: bool = True) -> DataFrame:
     """Power-play and short-handed goals for and against.
 
     By default both rows test the home side (pp: home skaters > away
     skaters), so an away power-play goal counts as the away team's GF_sh.
     With ``own_view`` each row tests from its own team.
     """
-    return _per_game(kept, keys, [_special_aggs(own_view)])
+    return _per_game(kept, keys, [_special_aggs(own_view, strict)])
 
 
 def _ratios(df: DataFrame) -> DataFrame:
@@ -133,10 +145,11 @@ def team_game_ratios(kept: DataFrame, keys=("game_id",)) -> DataFrame:
     return rows.select(*keys, "side", "Sh_pct", "Sv_pct", "PDO", "SF_pct", "SF_5v5_pct")
 
 
-def team_game_table(kept: DataFrame, keys=("game_id",)) -> DataFrame:
+def team_game_table(kept: DataFrame, keys=("game_id",), strict: bool = True,
+                    own_view: bool = False) -> DataFrame:
     """All team-game columns in one aggregation pass per game."""
-    return _ratios(_per_game(kept, keys, [_count_aggs(), _five_aggs(),
-                                          _special_aggs(False)]))
+    return _ratios(_per_game(kept, keys, [_count_aggs(strict), _five_aggs(strict),
+                                          _special_aggs(own_view, strict)]))
 
 
 MIRROR_PAIRS = [("GF", "GA"), ("GA", "GF"), ("SF", "SA"), ("SA", "SF"),

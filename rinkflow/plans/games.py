@@ -26,9 +26,16 @@ from rinkflow.sources.tables import Tables
 class GamePlan:
     """Stages of the play-by-play build over one set of landed tables."""
 
-    def __init__(self, tables: Tables, release_on_goal: bool = False):
+    def __init__(self, tables: Tables, release_on_goal: bool = False,
+                 period_seconds: int = plays.PERIOD_SECONDS,
+                 penalty_minutes: dict[str, int] | None = None):
+        """``release_on_goal`` ends a penalty at a goal against the side;
+        ``period_seconds`` is the length every period's clock counts down
+        from; ``penalty_minutes`` maps penalty types to their length."""
         self.tables = tables
         self.release_on_goal = release_on_goal
+        self.period_seconds = period_seconds
+        self.penalty_minutes = penalty_minutes
 
     @cached_property
     def current(self) -> DataFrame:
@@ -36,11 +43,11 @@ class GamePlan:
 
     @cached_property
     def frame(self) -> DataFrame:
-        return plays.play_frame(self.current)
+        return plays.play_frame(self.current, self.period_seconds, self.penalty_minutes)
 
     @cached_property
     def ordered(self) -> DataFrame:
-        return plays.ordered_plays(self.frame)
+        return plays.ordered_plays(self.frame, self.period_seconds)
 
     @cached_property
     def with_strength(self) -> DataFrame:

@@ -145,3 +145,26 @@ def test_only_eight_digit_ids_between_slash_and_query(spark):
     pages = spark.createDataFrame([(1, html)], "page_id long, html string")
     got = [(r.game_id, r.n) for r in schedule.page_game_ids(pages).collect()]
     assert got == [("18507502", 1)]
+
+
+def test_period_length_and_penalty_lengths_are_parameters(spark):
+    # Fifteen-minute periods: 10:00 left in the second period is second 1200.
+    shot = dict(play(0, "Shot", AWAY), min="10", sec="0", time_interval="2")
+    pen = dict(play(0, "Penalty", HOME, penalty="Minor"), min="11", sec="0", time_interval="2")
+    late = dict(play(0, "Shot", AWAY), min="8", sec="30", time_interval="2")
+    plan = GamePlan(FrameTables(spark, [doc([pen, shot, late])]), period_seconds=900,
+                    penalty_minutes={"Minor": 3})
+    got = _by_pos(plan.with_strength, "game_seconds", "clock_end", "home_skaters")
+    assert got[0] == (1140, 1800, 5)
+    assert got[1] == (1200, 1800, 4)
+    assert got[2] == (1290, 1800, 4)     # inside 1140 < t <= 1140 + 180
+
+
+def test_team_counts_can_skip_unknown_teams(spark):
+    from rinkflow.operators import teams
+    plays = [play(10, "Shot", HOME), play(20, "Shot", None), play(3500, "Faceoff", period=3)]
+    kept = _plan(spark, plays).kept
+    strict = {r.side: r.SF for r in teams.team_game_counts(kept).collect()}
+    loose = {r.side: r.SF for r in teams.team_game_counts(kept, strict=False).collect()}
+    assert strict == {"home": None, "away": None}
+    assert loose == {"home": 1, "away": 0}
