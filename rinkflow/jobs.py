@@ -7,14 +7,13 @@ Spark plan; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.functions.columns import count_if, div, kept_type, num
+from rinkflow.functions.columns import count_if, kept_type
 from rinkflow.operators import (documents, feed, geometry, players, plays,
                                 schedule, strength, teams)
 from rinkflow.plans.games import GamePlan
-from rinkflow.sources.schemas import ON_ICE
 from rinkflow.sources.tables import Tables
 
 DEFAULT_SEASON = "20162017"

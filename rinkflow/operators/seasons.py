@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkflow.functions.columns import count_if, div, kept_type
+from rinkflow.functions.columns import count_if, div
 from rinkflow.operators import players
 from rinkflow.sources.schemas import ON_ICE
 
