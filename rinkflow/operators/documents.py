@@ -9,10 +9,13 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkflow.functions.columns import first_match, full_name, num
+from rinkflow.sources.schemas import PLAY
+
 
 def current_order():
     """Latest landed first; ties to the highest doc_id."""
@@ -84,6 +87,58 @@ def with_document_lookups(current: DataFrame) -> DataFrame:
         .otherwise(names).alias("names"))
 
 
+def _leaf_paths(schema: T.StructType, prefix: str):
+    for f in schema.fields:
+        path = f"{prefix}.{f.name}"
+        if isinstance(f.dataType, T.StructType):
+            yield from _leaf_paths(f.dataType, path)
+        else:
+            yield path
+
+
+# Every leaf field of a play as a path below the play struct ``p``.
+PLAY_PATHS = list(_leaf_paths(PLAY, "p"))
+
+
+def _array_column(path: str) -> str:
+    return "plays__" + path[2:].replace(".", "__")
+
+
+def split_plays(docs: DataFrame) -> DataFrame:
+    """Replace the plays array by one array per play field.
+
+    ``plays.<field>`` reads one field of every play, which the Parquet reader
+    can prune on its own; kept as separate columns, the fields a job never
+    uses are dropped by the optimizer from the scan and from the shuffle on
+    ``game_id``, which a whole plays array would carry in full.
+    """
+    others = [c for c in docs.columns if c != "plays"]
+    return docs.select(*others, *[F.col("plays" + path[1:]).alias(_array_column(path))
+                                  for path in PLAY_PATHS])
+
+
+def explode_split_plays(docs: DataFrame, keep) -> DataFrame:
+    """One row per play of ``split_plays`` documents.
+
+    Each play field becomes its own column named by its path (``p.min``,
+    ``p.play_summary.x_coord``; read them with ``split_field``): the element
+    at the play's position in that field's array. Fields nobody reads are
+    never materialised.
+    """
+    driver = _array_column("p.play_type")
+    rows = docs.select(*keep, *[_array_column(path) for path in PLAY_PATHS],
+                       F.posexplode(driver).alias("source_pos", "_play_type"))
+    at = F.col("source_pos") + 1
+    return rows.select(*keep, "source_pos",
+                       *[F.try_element_at(_array_column(path), at).alias(path)
+                         for path in PLAY_PATHS])
+
+
+def split_field(path: str) -> Column:
+    """A play field of ``explode_split_plays`` rows by its path (``p.min``)."""
+    return F.col(f"`{path}`")
+
+
 def explode_plays(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per play of each document, with its 0-based array position."""
     return current.select(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rinkflow.functions.columns import (SHOT_OR_GOAL, first_match, kept_type,
                                         num, penalty_minutes)
 from rinkflow.functions.dimensions import bounded_broadcast
-from rinkflow.operators.documents import FLAT_COLUMNS, with_document_lookups
+from rinkflow.operators.documents import (FLAT_COLUMNS, explode_split_plays, split_field,
+                                         with_document_lookups)
 from rinkflow.sources.schemas import ON_ICE
 
 # Length of a period in seconds; the clock counts down from it every period.
@@ -24,25 +25,32 @@ NAME_COLUMNS = ["event_player_1", "event_player_2", "event_player_3",
                 "home_goalie", "away_goalie"] + ON_ICE
 
 
-def event_player_2(ptype: Column) -> Column:
+def event_player_2(ptype: Column, field=F.col) -> Column:
     """Second player role by play type: counterpart or first assist."""
-    return (F.when(ptype == "Faceoff", F.col("p.play_summary.loser_id"))
-            .when(ptype == "Shot", F.col("p.play_summary.goalie_id"))
-            .when(ptype == "Penalty", F.col("p.play_summary.served_by_id"))
-            .when(ptype == "Goal", F.col("p.play_summary.assist_1_id")))
+    return (F.when(ptype == "Faceoff", field("p.play_summary.loser_id"))
+            .when(ptype == "Shot", field("p.play_summary.goalie_id"))
+            .when(ptype == "Penalty", field("p.play_summary.served_by_id"))
+            .when(ptype == "Goal", field("p.play_summary.assist_1_id")))
 
 
 def play_frame(current: DataFrame, period_seconds: int = PERIOD_SECONDS,
                minutes: dict[str, int] | None = None) -> DataFrame:
     """One row per play of the current documents with lookups resolved.
 
+    ``current`` holds whole documents, or documents whose plays were split
+    into one array per field (``split_plays``), so that play fields a job
+    never reads are pruned from the scan and the shuffle.
+
     Columns: the flat text fields, typed clock fields, team abbreviations
     (home_team, away_team, event_team), role ids and, for the 17 player id
     columns, their ids (``*_id``) and names from the same document's roster.
     """
     docs = with_document_lookups(current)
-    p = docs.select(*DOC_LOOKUP_COLUMNS, F.posexplode("plays").alias("source_pos", "p"))
-    return enrich_play_rows(p, period_seconds, minutes)
+    if "plays" in current.columns:
+        p = docs.select(*DOC_LOOKUP_COLUMNS, F.posexplode("plays").alias("source_pos", "p"))
+        return enrich_play_rows(p, period_seconds, minutes)
+    p = explode_split_plays(docs, DOC_LOOKUP_COLUMNS)
+    return enrich_play_rows(p, period_seconds, minutes, field=split_field)
 
 
 DOC_LOOKUP_COLUMNS = ["game_id", "doc_id", "home_team_id", "away_team_id",
@@ -50,41 +58,43 @@ DOC_LOOKUP_COLUMNS = ["game_id", "doc_id", "home_team_id", "away_team_id",
 
 
 def enrich_play_rows(p: DataFrame, period_seconds: int = PERIOD_SECONDS,
-                     minutes: dict[str, int] | None = None) -> DataFrame:
+                     minutes: dict[str, int] | None = None, field=F.col) -> DataFrame:
     """Resolve one play struct ``p`` per row against its document lookups.
 
     ``p`` rows carry the ``DOC_LOOKUP_COLUMNS`` of their game, a
     ``source_pos`` and the play struct ``p``. The clock counts down from
     ``period_seconds`` in every period, overtime included; ``minutes`` maps
-    penalty types to their length.
+    penalty types to their length. ``field`` reads a play field by its path
+    (``p.min``); plays exploded from split documents keep each field as its
+    own column.
     """
-    ptype = F.col("p.play_type")
+    ptype = field("p.play_type")
     ids = {
-        "event_player_1": F.col("p.primary_player_id"),
-        "event_player_2": event_player_2(ptype),
-        "event_player_3": F.col("p.play_summary.assist_2_id"),
-        "home_goalie": F.col("p.play_actions.home_team_goalie"),
-        "away_goalie": F.col("p.play_actions.away_team_goalie"),
-        **{c: F.col(f"p.play_actions.{c}") for c in ON_ICE},
+        "event_player_1": field("p.primary_player_id"),
+        "event_player_2": event_player_2(ptype, field),
+        "event_player_3": field("p.play_summary.assist_2_id"),
+        "home_goalie": field("p.play_actions.home_team_goalie"),
+        "away_goalie": field("p.play_actions.away_team_goalie"),
+        **{c: field(f"p.play_actions.{c}") for c in ON_ICE},
     }
-    period = num("p.time_interval")
-    game_seconds = (period_seconds * (period - 1) + (period_seconds / 60 - num("p.min")) * 60
-                    - num("p.sec"))
+    period = num(field("p.time_interval"))
+    game_seconds = (period_seconds * (period - 1) + (period_seconds / 60 - num(field("p.min"))) * 60
+                    - num(field("p.sec")))
     out = p.select(
         "game_id", "doc_id", "home_team_id", "away_team_id", "home_team",
         "away_team", F.col("source_pos").cast("int").alias("source_pos"),
-        *[F.col(src).alias(name) for name, src in FLAT_COLUMNS
+        *[field(src).alias(name) for name, src in FLAT_COLUMNS
           if name not in ("period", "home_goalie", "away_goalie")],
-        F.col("p.time_interval").alias("period_text"),
-        F.col("p.created_at_integer").alias("created_epoch"),
-        F.col("p.home_team_score").alias("home_score_text"),
-        F.col("p.away_team_score").alias("away_score_text"),
+        field("p.time_interval").alias("period_text"),
+        field("p.created_at_integer").alias("created_epoch"),
+        field("p.home_team_score").alias("home_score_text"),
+        field("p.away_team_score").alias("away_score_text"),
         first_match("team_instance",
-                    lambda t: t["id"] == F.col("p.team_id"))["abbrev"]
+                    lambda t: t["id"] == field("p.team_id"))["abbrev"]
         .alias("event_team"),
         period.cast("int").alias("period"),
         game_seconds.cast("int").alias("game_seconds"),
-        penalty_minutes(F.col("p.play_summary.penalty_type"), minutes)
+        penalty_minutes(field("p.play_summary.penalty_type"), minutes)
         .alias("penalty_minutes"),
         *[c.alias(f"{n}_id") for n, c in ids.items()],
         *[F.try_element_at("names", c).alias(n) for n, c in ids.items()],

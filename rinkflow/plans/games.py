@@ -41,9 +41,14 @@ class GamePlan:
     def current(self) -> DataFrame:
         return documents.current_documents(self.tables.game_docs)
 
+    @cached_property
+    def current_split(self) -> DataFrame:
+        """Current documents with plays split by field (unused fields are pruned)."""
+        return documents.current_documents(documents.split_plays(self.tables.game_docs))
+
     @cached_property
     def frame(self) -> DataFrame:
-        return plays.play_frame(self.current, self.period_seconds, self.penalty_minutes)
+        return plays.play_frame(self.current_split, self.period_seconds, self.penalty_minutes)
 
     @cached_property
     def ordered(self) -> DataFrame:
