@@ -41,7 +41,7 @@ def land_game_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_plays(spark: SparkSession, root: str) -> DataFrame:
     """One row per play of every current document, nested fields as columns."""
-    return documents.flatten_plays(_plan(spark, root).current)
+    return documents.flatten_plays(_plan(spark, root).current_split)
 
 
 def games_without_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,7 @@ def roster_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def numeric_text_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per game and field: present values that do not read as numbers."""
-    return documents.numeric_text_audit(_plan(spark, root).current)
+    return documents.numeric_text_audit(_plan(spark, root).current_split)
 
 
 # ---------------------------------------------------------------- per play

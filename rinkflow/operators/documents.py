@@ -165,13 +165,20 @@ FLAT_COLUMNS = [
 ]
 
 
+def _exploded(current: DataFrame):
+    """Plays of whole or split documents, and how to read a play field."""
+    if "plays" in current.columns:
+        return explode_plays(current), F.col
+    return explode_split_plays(current, ["game_id"]), split_field
+
+
 def flatten_plays(current: DataFrame) -> DataFrame:
     """The plays of current documents as flat text columns."""
-    plays = explode_plays(current)
+    plays, field = _exploded(current)
     return plays.select(
         "game_id", F.col("source_pos").cast("int").alias("source_pos"),
-        *[F.col(src).alias(name) for name, src in FLAT_COLUMNS],
-        F.col("p.created_at_integer").alias("created_epoch"))
+        *[field(src).alias(name) for name, src in FLAT_COLUMNS],
+        field("p.created_at_integer").alias("created_epoch"))
 
 
 def game_teams(current: DataFrame) -> DataFrame:
@@ -245,11 +252,11 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def numeric_text_audit(current: DataFrame) -> DataFrame:
     """Per game and field: present values that do not read as numbers."""
-    plays = explode_plays(current)
+    plays, field = _exploded(current)
     cells = plays.select(
         "game_id", "source_pos",
         F.explode(F.array(*[F.struct(F.lit(name).alias("field"),
-                                     F.col(src).alias("value"))
+                                     field(src).alias("value"))
                             for name, src in AUDIT_FIELDS])).alias("c"))
     value = F.col("c.value")
     bad = cells.where(value.isNotNull()
