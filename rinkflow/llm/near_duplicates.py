@@ -36,12 +36,12 @@ CHUNK_SYMBOLS = 5
 SYMBOL_BITS = 12
 INDEX_ERRORS = 2 * CHUNKS - 1
 # A second part of the signature only spares needless comparisons of full sets:
-# 120 symbols of 4 bits. Pairs at similarity 0.8 differ in 13 + 22.5 of all symbols
-# on average (standard deviation 5.4); the limit is four deviations above that.
-DETAIL_WORDS = 8
+# 240 symbols of 4 bits. Pairs at similarity 0.8 differ in 13 + 45 of all symbols
+# on average (standard deviation 6.9); the limit is four deviations above that.
+DETAIL_WORDS = 16
 DETAIL_WORD_SYMBOLS = 15
 DETAIL_BITS = 4
-ALL_ERRORS = 57
+ALL_ERRORS = 85
 
 _INDEX_SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 _FACTORS = np.random.default_rng(11).integers(
@@ -65,7 +65,7 @@ def split_shingles(texts: pd.Series, size: int):
 
 
 def signature(items: np.ndarray) -> np.ndarray:
-    """Packed symbols of the minimum hashes: 13 index words, then 8 detail words."""
+    """Packed symbols of the minimum hashes: 13 index words, then 16 detail words."""
     small = (items >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
     for start in range(0, len(small), 4096):
