@@ -74,50 +74,60 @@ def scored(documents: DataFrame, size: int = VOCABULARY, seen: int = SEEN) -> Da
     repeat a doc_id count as one document with all their words; rows without a
     doc_id are counted but not scored.
     """
+    if size > VOCABULARY:
+        raise ValueError(f"at most {VOCABULARY} words can be numbered in pairs")
+    base = VOCABULARY
     words = vocabulary(documents, size)
     shared = documents.sparkSession.sparkContext.broadcast(words)
 
+    def numbered(texts: pd.Series):
+        """Per chunk: word ids, the text each belongs to, and where known pairs begin."""
+        known = shared.value
+        for chunk in in_chunks(texts):
+            hashes, ends = _words(chunk)
+            ids, sizes = known.ids(hashes), np.diff(ends, prepend=0)
+            text = np.repeat(np.arange(len(chunk)), sizes)
+            seen = ids < len(known.hashes)
+            yield ids, sizes, text, np.flatnonzero((text[:-1] == text[1:]) & seen[:-1] & seen[1:])
+
+    def count_pairs(batches):
+        for batch in batches:
+            found = [ids[at] * base + ids[at + 1] for ids, _, _, at in numbered(batch["text"])]
+            if found:
+                pairs, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pd.DataFrame({"pair": pairs, "n": n})
+
     def take_apart(batches):
         known = shared.value
-        unknown = len(known.hashes)
         single = np.log(BACKOFF * known.counts / known.total)
         for batch in batches:
             start = 0
-            for chunk in in_chunks(batch["text"]):
-                docs = batch["doc_id"].iloc[start:start + len(chunk)]
-                start += len(chunk)
-                hashes, ends = _words(chunk)
-                ids = known.ids(hashes)
-                sizes = np.diff(ends, prepend=0)
-                text = np.repeat(np.arange(len(chunk)), sizes)
-                sums = np.bincount(text, single[ids], len(chunk))
+            for ids, sizes, text, at in numbered(batch["text"]):
+                docs = batch["doc_id"].iloc[start:start + len(sizes)].to_numpy()
+                start += len(sizes)
                 # One row per document with its words and the sum if all back off. Its
                 # negative pair number matches nothing and spreads these rows evenly.
-                yield pd.DataFrame({"doc_id": docs, "pair": -1 - np.arange(len(chunk)) - int(ends[-1]) * 1000,
-                                    "n": sizes, "base": sums})
-                both = (text[:-1] == text[1:]) & (ids[:-1] < unknown) & (ids[1:] < unknown)
-                pairs = np.stack([text[:-1][both], ids[:-1][both] << 32 | ids[1:][both]])
-                order = np.lexsort((pairs[1], pairs[0]))
-                text, pair = pairs[:, order]
-                first = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(pair) != 0))[:len(pair)])
-                yield pd.DataFrame({"doc_id": docs.to_numpy()[text[first]], "pair": pair[first],
-                                    "n": np.diff(first, append=len(pair)), "base": 0.0})
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    pairs = (documents.select("doc_id", "text")
-             .mapInPandas(take_apart, f"doc_id {kind}, pair long, n long, base double"))
+                yield pd.DataFrame({"doc_id": docs, "pair": -1 - len(ids) * 1000 - np.arange(len(sizes)),
+                                    "n": sizes, "base": np.bincount(text, single[ids], len(sizes))})
+                pairs, n = np.unique(text[at] * base ** 2 + ids[at] * base + ids[at + 1], return_counts=True)
+                yield pd.DataFrame({"doc_id": docs[pairs // base ** 2], "pair": pairs % base ** 2,
+                                    "n": n, "base": 0.0})
 
     @F.pandas_udf("double")
     def gain(pair: pd.Series, count: pd.Series) -> pd.Series:
         known = shared.value
-        first, second = pair.to_numpy() >> 32, pair.to_numpy() & 0xFFFFFFFF
+        first, second = np.divmod(pair.to_numpy(), base)
         return pd.Series(np.log(count.to_numpy() / known.counts[first])
                          - np.log(BACKOFF * known.counts[second] / known.total))
 
-    table = stored(pairs.where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("count"))
-                   .where(F.col("count") >= seen).select("pair", gain("pair", "count").alias("gain")), "pair-counts")
+    counts = documents.select("text").mapInPandas(count_pairs, "pair long, n long")
+    table = stored(counts.groupBy("pair").agg(F.sum("n").alias("count")).where(F.col("count") >= seen)
+                   .select("pair", gain("pair", "count").alias("gain")), "pair-counts")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    pairs = (documents.where("doc_id is not null").select("doc_id", "text")
+             .mapInPandas(take_apart, f"doc_id {kind}, pair long, n long, base double"))
     whole = F.col("pair") < 0
-    totals = (pairs.where("doc_id is not null").join(table, "pair", "left").groupBy("doc_id")
+    totals = (pairs.join(table.hint("shuffle_hash"), "pair", "left").groupBy("doc_id")
               .agg(F.sum(F.when(whole, F.col("n")).otherwise(0)).alias("n_words"),
                    F.sum(F.col("base") + F.coalesce(F.col("n") * F.col("gain"), F.lit(0.0))).alias("total")))
     score = (F.col("total") - math.log(BACKOFF)) / F.col("n_words")
