@@ -144,9 +144,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     Documents are linked when the Jaccard similarity of their shingle sets is at
     least `similarity` (0.8 or more; the signature limits are set for 0.8). A
     text without words has no shingles and is linked with nothing. `kept` marks
-    the one document of each group whose doc_id is the component_id. Rows that
-    repeat a doc_id are grouped alike; a row without a doc_id has no group and
-    is kept.
+    the one document of each group whose doc_id is the component_id. A doc_id
+    stands for one text: rows that repeat it are returned each, and if their
+    texts differ, one of them is compared. A row without a doc_id has no group
+    and is kept.
     """
     if similarity < SIMILARITY:
         raise ValueError(f"similarity below {SIMILARITY} needs wider signature limits")
