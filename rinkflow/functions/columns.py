@@ -19,18 +19,23 @@ SHOT_OR_GOAL = ("Shot", "Goal")
 PENALTY_MINUTES = {"Minor": 2, "Major": 4, "1": 2}
 
 
+# Text that reads as a number: no exponent, no words such as NaN, no suffix.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def num(c: str | Column) -> Column:
-    """Text read as a double after trimming; unreadable or blank is null."""
-    return F.trim(col(c)).try_cast("double")
+    """Plain decimal text read as a double after trimming; anything else is null."""
+    text = F.trim(col(c))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def whole(c: str | Column) -> Column:
-    """Text read as a whole number (through double); unreadable is null."""
-    return num(c).cast("int")
+    """Text read as a whole number (through double); unreadable or too large is null."""
+    return num(c).try_cast("int")
 
 
 def div(a: Column, b: Column) -> Column:
@@ -58,11 +63,6 @@ def strict_count(cond: Column) -> Column:
             .otherwise(F.sum(F.when(cond, 1).otherwise(0)))).cast("bigint")
 
 
-def is_blank_or_null(c: str | Column) -> Column:
-    c = col(c)
-    return c.isNull() | (c == "")
-
-
 def kept_type(c: str | Column = "play_type") -> Column:
     """Plays with a real type: not null and not the empty string."""
     c = col(c)
@@ -103,11 +103,6 @@ def opponent(team: Column, home: Column, away: Column) -> Column:
             .otherwise(away))
 
 
-def epoch_local_date(epoch: Column, zone: Column) -> Column:
-    """Local calendar date of epoch seconds in the given IANA zone."""
-    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(epoch), zone))
-
-
 def ensure_columns(df: DataFrame, schema) -> DataFrame:
     """Add every field of ``schema`` missing from ``df`` as a typed null.
 

@@ -26,17 +26,19 @@ def _plan(spark: SparkSession, root: str, **kw) -> GamePlan:
 
 # ---------------------------------------------------------------- documents
 
-def land_game_documents(spark: SparkSession, root: str) -> DataFrame:
+def land_game_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land current documents (by season) and quarantine games without plays.
 
-    Writes under the session's scratch folder and returns, per game, the
-    current document, its number of versions, play count and team ids.
+    Writes to ``out`` (by default a new folder under the session's scratch
+    folder) and returns, from what was written, each game's current document,
+    its number of versions, play count and team ids.
     """
     from rinkflow.plans.landing import land_documents
     from rinkflow.session import run_folder
     t = Tables(spark, root)
-    land_documents(t.game_docs, t.league_seasons, run_folder(spark, "land_game_documents"))
-    return documents.land_summary(t.game_docs)
+    out = out or run_folder(spark, "land_game_documents")
+    land_documents(t.game_docs, t.league_seasons, out)
+    return documents.land_summary(spark.read.parquet(f"{out}/current"))
 
 
 def flatten_plays(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +48,11 @@ def flatten_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def games_without_plays(spark: SparkSession, root: str) -> DataFrame:
     """Games whose current document has no plays."""
-    return documents.games_without_plays(_plan(spark, root).current)
+    docs = Tables(spark, root).game_docs
+    # Only whether there are plays takes part in choosing the version.
+    first = F.when(F.size("plays") > 0, F.array(F.lit(1))).when(F.col("plays").isNotNull(), F.array())
+    return documents.games_without_plays(documents.current_documents(
+        docs.select("game_id", "doc_id", "landed_at", "game", first.alias("plays"))))
 
 
 def game_teams(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +70,12 @@ def roster_latest(spark: SparkSession, root: str) -> DataFrame:
     return documents.roster_latest(Tables(spark, root).game_docs)
 
 
+def active_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: its active players, each once, with their latest name, position and team."""
+    t = Tables(spark, root)
+    return documents.active_roster(documents.current_documents(t.game_docs.drop("plays")), t.season_teams)
+
+
 def numeric_text_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per game and field: present values that do not read as numbers."""
     return documents.numeric_text_audit(_plan(spark, root).current_split)
@@ -216,22 +228,22 @@ def player_secondary_assists(spark: SparkSession, root: str) -> DataFrame:
 
 def player_faceoff_losses_saves(spark: SparkSession, root: str) -> DataFrame:
     """Per game and player: faceoffs lost and saves, for the player's team."""
-    return players.player_faceoff_losses_saves(_plan(spark, root).kept)
+    return players.player_faceoff_losses_saves(_plan(spark, root).simple_kept)
 
 
 def goalie_goals_against(spark: SparkSession, root: str) -> DataFrame:
     """Per game and goalie: goals allowed while in net."""
-    return players.goalie_goals_against(_plan(spark, root).kept)
+    return players.goalie_goals_against(_plan(spark, root).simple_kept)
 
 
 def on_ice_plus(spark: SparkSession, root: str) -> DataFrame:
     """Per game, team and player: on ice for a goal for."""
-    return players.on_ice_plus(_plan(spark, root).kept)
+    return players.on_ice_plus(_plan(spark, root).simple_kept)
 
 
 def on_ice_minus(spark: SparkSession, root: str) -> DataFrame:
     """Per game, team and player: on ice for a goal against."""
-    return players.on_ice_minus(_plan(spark, root).kept)
+    return players.on_ice_minus(_plan(spark, root).simple_kept)
 
 
 def player_game_score(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +284,7 @@ def player_career_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def team_game_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per game and side: goals, shots, blocks, faceoffs and periods."""
-    return teams.team_game_counts(_plan(spark, root).kept)
+    return teams.team_game_counts(_plan(spark, root).simple_kept)
 
 
 def team_game_5v5(spark: SparkSession, root: str) -> DataFrame:
@@ -303,11 +315,11 @@ def team_game_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def team_mirror_check(spark: SparkSession, root: str) -> DataFrame:
     """Games whose home figures for differ from the away figures against."""
-    return teams.team_mirror_check(_plan(spark, root).kept)
+    return teams.team_mirror_check(teams.team_game_table(_plan(spark, root).kept))
 
 
 def _counts_with_season(plan: GamePlan) -> DataFrame:
-    counts = teams.team_game_counts(plan.kept, keys=("game_id", "game_season"))
+    counts = teams.team_game_counts(plan.simple_kept, keys=("game_id", "game_season"))
     return counts.withColumnRenamed("game_season", "season")
 
 
@@ -318,13 +330,13 @@ def team_season_standings(spark: SparkSession, root: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     """Per season and pair of teams: games and wins of each."""
-    return teams.head_to_head(teams.game_results(_plan(spark, root).kept))
+    return teams.head_to_head(teams.game_results(_plan(spark, root).simple_kept))
 
 
 def team_rating_iterative(spark: SparkSession, root: str) -> DataFrame:
     """Per season and team: rating from goal differential and opponents."""
     from rinkflow.operators.ratings import team_ratings
-    return team_ratings(teams.game_results(_plan(spark, root).kept))
+    return team_ratings(teams.game_results(_plan(spark, root).simple_kept))
 
 
 # ---------------------------------------------------------------- seasons
@@ -351,25 +363,25 @@ def faceoff_season_pct(spark: SparkSession, root: str) -> DataFrame:
 def goals_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Per season and period: games, goals, shots and penalties."""
     from rinkflow.operators.seasons import goals_by_period as build
-    return build(_plan(spark, root).kept)
+    return build(_plan(spark, root).simple_kept)
 
 
 def shot_location_grid(spark: SparkSession, root: str) -> DataFrame:
     """Per season: shots and goals in ten-foot cells of the folded half."""
     from rinkflow.operators.seasons import shot_location_grid as build
-    return build(geometry.rink_coordinates(_plan(spark, root).kept))
+    return build(geometry.rink_coordinates(_plan(spark, root).simple_kept))
 
 
 def penalty_infraction_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per season and normalised infraction: penalties, minutes, majors."""
     from rinkflow.operators.seasons import penalty_infractions
-    return penalty_infractions(_plan(spark, root).kept)
+    return penalty_infractions(_plan(spark, root).simple_kept)
 
 
 def linemate_goal_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Per season and team: pairs of players on ice together for goals."""
     from rinkflow.operators.seasons import linemate_pairs
-    return linemate_pairs(_plan(spark, root).kept)
+    return linemate_pairs(_plan(spark, root).simple_kept)
 
 
 def score_state_shots(spark: SparkSession, root: str) -> DataFrame:
@@ -380,7 +392,7 @@ def score_state_shots(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_players_per_season(spark: SparkSession, root: str) -> DataFrame:
     """Per season and team id: approximate distinct players and plays."""
-    k = _plan(spark, root).kept
+    k = _plan(spark, root).simple_kept
     return k.groupBy(F.col("game_season").alias("season"), "team_id").agg(
         F.approx_count_distinct("primary_player_id", 0.01).alias("players"),
         F.count(F.lit(1)).alias("plays"))
@@ -388,7 +400,7 @@ def distinct_players_per_season(spark: SparkSession, root: str) -> DataFrame:
 
 def event_interval_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per season: approximate quartiles and 90th percentile of intervals."""
-    s = _plan(spark, root).seasoned.where(F.col("event_interval").isNotNull())
+    s = _plan(spark, root).simple.where(F.col("event_interval").isNotNull())
     q = F.percentile_approx("event_interval", [0.25, 0.5, 0.75, 0.9], 10_000)
     g = s.groupBy(F.col("game_season").alias("season")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -399,7 +411,7 @@ def event_interval_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def expected_goals_model(spark: SparkSession, root: str) -> DataFrame:
     """Logistic goal probability of unblocked shots from distance and angle."""
     from rinkflow.operators.models import expected_goals
-    return expected_goals(geometry.with_shot_geometry(_plan(spark, root).kept))
+    return expected_goals(geometry.with_shot_geometry(_plan(spark, root).simple_kept))
 
 
 # ---------------------------------------------------------------- schedule
@@ -430,6 +442,19 @@ def schedule_crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     return schedule.schedule_crawl_frontier(t.season_teams, t.league_seasons)
 
 
+def day_crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Day schedule URLs still to fetch, for every day of every season."""
+    t = Tables(spark, root)
+    return schedule.day_crawl_frontier(t.league_seasons, t.schedule_pages)
+
+
+def team_schedules(spark: SparkSession, root: str, season: str | None = None,
+                   teams: list[str] | None = None) -> DataFrame:
+    """Per season and team: the game ids on the team's own schedule pages."""
+    t = Tables(spark, root)
+    return schedule.team_schedules(t.schedule_pages, t.season_teams, t.league_seasons, season, teams)
+
+
 def failed_page_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Schedule URLs whose latest fetch failed."""
     return schedule.failed_page_fetches(Tables(spark, root).schedule_pages)
@@ -490,7 +515,9 @@ def feed_document_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Games where the live feed and the current document disagree."""
     t = Tables(spark, root)
     state = _feed_state(t)
-    return feed.feed_document_reconcile(state, documents.current_documents(t.game_docs))
+    docs = t.game_docs.select("game_id", "doc_id", "landed_at", F.transform("plays", lambda p: F.struct(
+        p["play_index"].alias("play_index"), p["play_type"].alias("play_type"))).alias("plays"))
+    return feed.feed_document_reconcile(state, documents.current_documents(docs))
 
 
 # ---------------------------------------------------------------- writing and streaming
@@ -543,13 +570,13 @@ def play_table_merge(spark: SparkSession, root: str) -> DataFrame:
     return run_merge(spark, Tables(spark, root).game_docs, base)
 
 
-def season_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write per-season CSV files of team and player games; list the files."""
-    from rinkflow.plans.landing import season_csv_export as export
-    from rinkflow.plans.summaries import player_game_summary, team_game_summary
+def season_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write per-season CSV files of plays, team games and player games; list them."""
+    from rinkflow.plans import landing, pbp, summaries
     from rinkflow.session import run_folder
-    base = run_folder(spark, "season_csv_export")
     plan = _plan(spark, root)
-    export(team_game_summary(plan), player_game_summary(plan), base)
-    files = spark.read.option("header", True).csv(f"{base}/team_games")
-    return files.groupBy("Season").agg(F.count(F.lit(1)).alias("team_rows"))
+    return landing.season_csv_export({
+        "play_by_play": pbp.play_by_play(plan),
+        "team_games": summaries.team_game_summary(plan),
+        "player_games": summaries.player_game_summary(plan),
+    }, out or run_folder(spark, "season_csv_export"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rinkflow.functions.columns import first_match, full_name, num
+from rinkflow.functions.columns import DECIMAL_TEXT, first_match, full_name
 from rinkflow.sources.schemas import PLAY
 
 
@@ -37,12 +37,10 @@ def document_versions(docs: DataFrame) -> DataFrame:
     return ranked.where("_rank = 1").drop("_rank")
 
 
-def land_summary(docs: DataFrame) -> DataFrame:
-    """Per game: current doc, versions, play count and team ids."""
-    cur = document_versions(docs)
-    n = F.coalesce(F.size("plays"), F.lit(0))
-    n = F.when(n < 0, 0).otherwise(n).cast("int")
-    return cur.select(
+def land_summary(versions: DataFrame) -> DataFrame:
+    """Per game of ``document_versions``: current doc, versions, play count and team ids."""
+    n = F.greatest(F.coalesce(F.size("plays"), F.lit(0)), F.lit(0)).cast("int")
+    return versions.select(
         "game_id", "doc_id", "landed_at",
         F.col("versions").cast("bigint").alias("versions"),
         n.alias("n_plays"),
@@ -239,6 +237,23 @@ def roster_latest(docs: DataFrame) -> DataFrame:
         F.col("w.landed_at").alias("last_seen"), "games")
 
 
+def active_roster(current: DataFrame, season_teams: DataFrame) -> DataFrame:
+    """Per season and active player: latest name, position and team, and games listed.
+
+    The season of a game is that of its home team's id. Players are told apart by
+    id; of several listings the one landed last counts, then the highest doc_id,
+    then the first in the roster.
+    """
+    owners = season_teams.select("season", F.col("team_id").cast("string").alias("_home")).distinct()
+    listed = game_rosters(current).where("status = 'active' and player_id is not null")
+    games = current.select("game_id", "doc_id", "landed_at", F.col("game.home_team").alias("_home")).join(owners, "_home")
+    order = F.struct("landed_at", "doc_id", -F.col("source_pos"))
+    return listed.join(games, "game_id").groupBy("season", "player_id").agg(
+        F.max_by(F.struct("player_name", "position", "team"), order).alias("w"),
+        F.count_distinct("game_id").alias("games")).select(
+        "season", "player_id", "w.player_name", "w.position", "w.team", "games")
+
+
 AUDIT_FIELDS = [
     ("min", "p.min"), ("sec", "p.sec"), ("time_interval", "p.time_interval"),
     ("play_summary.x_coord", "p.play_summary.x_coord"),
@@ -247,9 +262,6 @@ AUDIT_FIELDS = [
     ("away_team_score", "p.away_team_score"),
 ]
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
-
 def numeric_text_audit(current: DataFrame) -> DataFrame:
     """Per game and field: present values that do not read as numbers."""
     plays, field = _exploded(current)
@@ -272,8 +284,3 @@ def no_plays_reason(current: DataFrame) -> DataFrame:
         "game_id", "doc_id", "landed_at",
         F.when(F.col("plays").isNull(), "plays array is null")
         .otherwise("plays array is empty").alias("reason"))
-
-
-def unreadable(c) -> F.Column:
-    """Present text that does not read as a number."""
-    return F.col(c).isNotNull() & num(c).isNull()

@@ -136,19 +136,6 @@ def on_ice_minus(kept: DataFrame, keys=("game_id",)) -> DataFrame:
         F.count(F.lit(1)).alias("eGA"))
 
 
-def role_frames(kept: DataFrame, keys=("game_id",)) -> list[DataFrame]:
-    """The seven per-role partial tables keyed by (keys, player, team)."""
-    return [
-        player_event_counts(kept, keys),
-        player_primary_assists(kept, keys),
-        player_secondary_assists(kept, keys),
-        player_faceoff_losses_saves(kept, keys),
-        goalie_goals_against(kept, keys).withColumnRenamed("goalie", "player"),
-        on_ice_plus(kept, keys),
-        on_ice_minus(kept, keys),
-    ]
-
-
 # Counts that are unknown when a goal's skater test is unknown.
 THREE_VALUED = ["PPG", "SHG", "PPA1", "SHA1", "PPA2", "SHA2"]
 CREDIT_COUNTS = [c for c in PLAYER_COUNTS if c not in THREE_VALUED and c != "PIM"] + ["PEN"]
@@ -224,33 +211,37 @@ def role_credits(kept: DataFrame, carry=("game_id",), game_marker: bool = False)
     team, home, away = F.col("event_team"), F.col("home_team"), F.col("away_team")
     other = opponent(team, home, away)
     p1, p2, p3 = F.col("event_player_1"), F.col("event_player_2"), F.col("event_player_3")
-    credit = lambda player, side, role, when: F.when(when, F.struct(
-        player.alias("player"), side.alias("team"), F.lit(role).alias("role")))
+
+    def credit(player: str | None, side: Column, role: int, when: Column) -> Column:
+        name, player_id = ((F.col(player), F.col(f"{player}_id")) if player
+                           else [F.lit(None).cast("string")] * 2)
+        return F.when(when, F.struct(name.alias("player"), player_id.alias("player_id"),
+                                     side.alias("team"), F.lit(role).alias("role")))
+
     credits = [
-        credit(p1, team, ACTOR, p1.isNotNull()),
-        credit(p2, team, ASSIST_1, p2.isNotNull() & goal),
-        credit(p2, other, COUNTERPART, p2.isNotNull() & ptype.isin("Faceoff", "Shot")),
-        credit(p3, team, ASSIST_2, p3.isNotNull()),
-        credit(F.col("home_goalie"), home, GOALIE,
+        credit("event_player_1", team, ACTOR, p1.isNotNull()),
+        credit("event_player_2", team, ASSIST_1, p2.isNotNull() & goal),
+        credit("event_player_2", other, COUNTERPART, p2.isNotNull() & ptype.isin("Faceoff", "Shot")),
+        credit("event_player_3", team, ASSIST_2, p3.isNotNull()),
+        credit("home_goalie", home, GOALIE,
                F.coalesce(team == away, F.lit(False)) & F.col("home_goalie").isNotNull()),
-        credit(F.col("away_goalie"), away, GOALIE,
+        credit("away_goalie", away, GOALIE,
                F.coalesce(team == home, F.lit(False)) & F.col("away_goalie").isNotNull()),
     ]
     for c in ON_ICE:
         plus = c.startswith("plus")
-        credits.append(credit(F.col(c), team if plus else other, PLUS if plus else MINUS,
+        credits.append(credit(c, team if plus else other, PLUS if plus else MINUS,
                               F.col(c).isNotNull()))
     if game_marker:
         real = F.coalesce(kept_type("play_type"), F.lit(False))
         credits = [F.when(real, c) for c in credits]
-        none = F.lit(None).cast("string")
-        credits.append(credit(none, none, MARKER, F.col("event_seq") == 1))
+        credits.append(credit(None, F.lit(None).cast("string"), MARKER, F.col("event_seq") == 1))
     pim = F.coalesce(F.substring(F.col("event_detail"), 1, 1).try_cast("double"), F.lit(0.0))
     rows = kept.select(*carry, "play_type", man_up().alias("_man_up"),
                        man_down().alias("_man_down"), pim.alias("_pim"),
                        F.explode(F.array(*credits)).alias("c"))
     return rows.where(F.col("c").isNotNull()).select(
-        *carry, "c.player", "c.team", "c.role",
+        *carry, "c.player", "c.player_id", "c.team", "c.role",
         F.col("c.role").isin(PLUS, MINUS).alias("on_ice"),
         "play_type", "_man_up", "_man_down", "_pim")
 
@@ -271,8 +262,8 @@ def merged_roles(kept: DataFrame, keys=("game_id",)) -> DataFrame:
     return sum_credits(role_credits(kept, keys), [*keys, "player", "team"])
 
 
-def roster_lookup(current: DataFrame) -> DataFrame:
-    """Per current document: the dressed players as (name, team, position).
+def roster_lookup(current: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Per current document: the dressed players as (name, team, position), or with id first.
 
     Built inside the document row with higher-order functions; the team is
     the abbreviation of the team_instance elements sharing the player's
@@ -286,7 +277,8 @@ def roster_lookup(current: DataFrame) -> DataFrame:
                               lambda t: t["abbrev"])
         team = F.when(F.size(F.array_distinct(abbrevs)) <= 1,
                       F.try_element_at(abbrevs, F.lit(1)))
-        return F.struct(full_name(r["first_name"], r["last_name"]).alias("name"),
+        return F.struct(*([r["id"].alias("id")] if with_ids else []),
+                        full_name(r["first_name"], r["last_name"]).alias("name"),
                         team.alias("team"), r["position"].alias("position"))
 
     return current.select("game_id", F.transform(dressed, entry).alias("roster"))
@@ -308,6 +300,20 @@ def with_positions(per_player: DataFrame, rosters: DataFrame) -> DataFrame:
                     F.explode_outer(F.transform(match, lambda e: e["position"])).alias("position"))
 
 
+def with_own_position(per_player: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The position of each (game_id, player_id, team) row: one row stays one row.
+
+    ``rosters`` has one array of (id, team, position) per game. A player listed
+    more than once takes the first listing with the row's team, else the first
+    of all; an unlisted player has a null position.
+    """
+    j = per_player.join(rosters, "game_id", "left")
+    own = F.filter("roster", lambda e: e["id"] == F.col("player_id"))
+    of_team = F.filter("roster", lambda e: (e["id"] == F.col("player_id")) & e["team"].eqNullSafe(F.col("team")))
+    first = lambda found: F.get(found, 0)["position"]
+    return j.withColumn("position", F.when(F.size(of_team) > 0, first(of_team)).otherwise(first(own))).drop("roster")
+
+
 def derived_metrics(df: DataFrame) -> DataFrame:
     """Points, primary points, on-ice goal share and game score."""
     gs_goalie = 0.14 * F.col("SV") - F.col("GA")

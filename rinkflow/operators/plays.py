@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rinkflow.functions.columns import (SHOT_OR_GOAL, first_match, kept_type,
                                         num, penalty_minutes)
-from rinkflow.functions.dimensions import bounded_broadcast
 from rinkflow.operators.documents import (FLAT_COLUMNS, explode_split_plays, split_field,
                                          with_document_lookups)
 from rinkflow.sources.schemas import ON_ICE
@@ -92,8 +91,8 @@ def enrich_play_rows(p: DataFrame, period_seconds: int = PERIOD_SECONDS,
         first_match("team_instance",
                     lambda t: t["id"] == field("p.team_id"))["abbrev"]
         .alias("event_team"),
-        period.cast("int").alias("period"),
-        game_seconds.cast("int").alias("game_seconds"),
+        period.try_cast("int").alias("period"),
+        game_seconds.try_cast("int").alias("game_seconds"),
         penalty_minutes(field("p.play_summary.penalty_type"), minutes)
         .alias("penalty_minutes"),
         *[c.alias(f"{n}_id") for n, c in ids.items()],
@@ -160,8 +159,7 @@ def with_season(plays: DataFrame, seasons: DataFrame) -> DataFrame:
     whose sub-season is known. The window has no order, so it reuses the
     sort of the event-order windows instead of sorting the plays again.
     """
-    dim = bounded_broadcast(seasons.select(
-        F.col("subseason_id").alias("_sub"), "season", "phase"))
+    dim = seasons.select(F.col("subseason_id").alias("_sub"), "season", "phase")
     joined = plays.join(dim, plays["subseason_id"] == dim["_sub"], "left").drop("_sub")
     label = F.when(F.col("season").isNotNull(), F.substring("season", 1, 4))
     first_known = F.min_by("season_label", F.when(F.col("season_label").isNotNull(),

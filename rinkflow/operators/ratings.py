@@ -19,7 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ITERATIONS = 30
+# The iteration stops once no rating moves any more, after this many steps at most.
+ITERATIONS = 10_000
+SETTLED = 1e-12
 
 RATING_SCHEMA = ("season string, team string, games bigint, goal_diff_per_game double, "
                  "schedule_strength double, rating double")
@@ -37,12 +39,17 @@ def _solve(iterations: int):
         share = n / n.sum(axis=1, keepdims=True)
         rating = mov.copy()
         for _ in range(iterations):
-            rating = mov + share @ rating
-            rating = rating - rating.mean()
+            # Half steps settle also where two groups of teams only play each other.
+            step = (rating + mov + share @ rating) / 2
+            step -= step.mean()
+            moved = np.abs(step - rating).max()
+            rating = step
+            if moved < SETTLED:
+                break
         return pd.DataFrame({
             "season": pdf["season"].iloc[0], "team": teams,
             "games": base["games"].to_numpy(dtype="int64"), "goal_diff_per_game": mov,
-            "schedule_strength": rating - mov, "rating": rating})
+            "schedule_strength": share @ rating, "rating": rating})
     return solve
 
 

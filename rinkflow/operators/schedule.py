@@ -6,14 +6,14 @@ the pages themselves are never gathered on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.functions.dimensions import bounded_broadcast
 
 # A game link: exactly eight digits between "/" and "?".
 GAME_LINK = r"(?<=/)\d{8}(?=\?)"
 
+DAY_SCHEDULE_URL = "https://www.league.example/schedule/day/league_instance/"
 TEAM_SCHEDULE_URL = "https://www.league.example/schedule/team_instance/"
 DOCUMENT_URL = "https://stats.league.example/game/get_play_by_plays?id="
 
@@ -36,8 +36,8 @@ def season_schedule_ids(pages: DataFrame, seasons: DataFrame, season: str,
     ``pages`` counts distinct page urls listing the id, so refetches of a
     url count once. An unknown season gives no rows.
     """
-    subs = bounded_broadcast(seasons.where(F.col("season") == season)
-                             .select(F.col("subseason_id").alias("_sub")).distinct())
+    subs = (seasons.where(F.col("season") == season)
+            .select(F.col("subseason_id").alias("_sub")).distinct())
     team = pages.where((F.col("kind") == "team") & (F.col("http_status") == 200))
     team = team.join(subs, subseason_of() == F.col("_sub"), "left_semi")
     ids = team.select("url", F.explode(
@@ -66,13 +66,51 @@ def schedule_crawl_frontier(teams: DataFrame, seasons: DataFrame) -> DataFrame:
     """Team schedule URLs for every season team and regular sub-season."""
     regular = seasons.where(F.col("phase") == "regular").select(
         "season", "subseason_id")
-    j = teams.join(bounded_broadcast(regular), "season")
+    j = teams.join(regular, "season")
     return j.select(
         "season", "team", "team_id", "subseason_id",
         F.concat(F.lit(TEAM_SCHEDULE_URL), F.col("team_id").cast("string"),
                  F.lit("?subseason="), F.col("subseason_id")).alias("url"))
 
 
+def day_crawl_frontier(seasons: DataFrame, pages: DataFrame) -> DataFrame:
+    """Day schedule URLs of every season that no fetch has brought yet.
+
+    A season runs from 1 October of its first year to 31 March of its second;
+    only regular sub-seasons have day pages. A URL that only ever failed stays.
+    """
+    regular = seasons.where((F.col("phase") == "regular") & F.col("season").rlike("^[0-9]{8}$"))
+    start = F.make_date(F.substring("season", 1, 4).cast("int"), F.lit(10), F.lit(1))
+    end = F.make_date(F.substring("season", 5, 4).cast("int"), F.lit(3), F.lit(31))
+    days = regular.where(start <= end).select("season", "league_id", "subseason_id", F.explode(F.sequence(start, end)).alias("day"))
+    urls = days.select("season", "day", F.concat(
+        F.lit(DAY_SCHEDULE_URL), "league_id", F.date_format("day", "/y/M/d"),
+        F.lit("?subseason="), "subseason_id").alias("url"))
+    fetched = pages.where("http_status = 200").select("url")
+    return urls.join(fetched, "url", "left_anti").select("season", "day", "url").dropDuplicates(["url"])
+
+
+def team_schedules(pages: DataFrame, teams: DataFrame, seasons: DataFrame, season: str | None = None,
+                   only: list[str] | None = None, pattern: str = GAME_LINK) -> DataFrame:
+    """Per season, team and game: when the team's own schedule pages listed the game.
+
+    A page belongs to the team whose id its URL names, if its sub-season is one
+    of that team's season. By default all seasons and teams.
+    """
+    if season is not None:
+        teams = teams.where(F.col("season") == season)
+    if only is not None:
+        teams = teams.where(F.col("team").isin(*only))
+    owner = teams.select("season", "team", F.col("team_id").cast("string").alias("_team")).distinct().join(
+        seasons.select("season", F.col("subseason_id").alias("_sub")).distinct(), "season")
+    listed = pages.where("kind = 'team' and http_status = 200").select(
+        "fetched_at", F.regexp_extract("url", r"/schedule/team_instance/([0-9]+)", 1).alias("_team"),
+        subseason_of().alias("_sub"),
+        F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(pattern), 0))).alias("game_id"))
+    return listed.join(owner, ["_team", "_sub"]).groupBy("season", "team", "game_id").agg(
+        F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched"))
+
+
 def failed_page_fetches(pages: DataFrame) -> DataFrame:
     """Urls whose latest fetch did not return status 200."""
     g = pages.groupBy("url").agg(
@@ -107,9 +145,3 @@ def document_fetch_list(pages: DataFrame, seasons: DataFrame, docs: DataFrame,
     landed = docs.select("game_id").distinct()
     missing = ids.join(landed, "game_id", "left_anti")
     return missing.select("game_id", F.concat(F.lit(DOCUMENT_URL), "game_id").alias("url"))
-
-
-def latest_by(df: DataFrame, key: str, order_cols) -> DataFrame:
-    """Keep the row with the highest ``order_cols`` per ``key``."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order_cols])
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")

@@ -157,13 +157,17 @@ MIRROR_PAIRS = [("GF", "GA"), ("GA", "GF"), ("SF", "SA"), ("SA", "SF"),
                 ("GF_5v5", "GA_5v5")]
 
 
-def team_mirror_check(kept: DataFrame) -> DataFrame:
+def team_mirror_check(rows: DataFrame) -> DataFrame:
     """Games whose home figures for differ from the away figures against.
 
-    Both sides come from one aggregation per game, so every game has both
-    rows; pairs are equal when both are null or both equal.
+    ``rows`` has a home and an away row per game (``team_game_table``), also
+    as stored earlier. Pairs are equal when both are null or both equal; a
+    missing row counts as null figures.
     """
-    g = kept.groupBy("game_id").agg(*_count_aggs()[0], *_five_aggs()[0])
+    columns = dict.fromkeys(c for pair in MIRROR_PAIRS for c in pair)
+    g = rows.groupBy("game_id").agg(*[
+        F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{c}")
+        for side in ("home", "away") for c in columns])
     broken = sum((F.when(F.col(f"home_{x}").eqNullSafe(F.col(f"away_{y}")), 0).otherwise(1)
                   for x, y in MIRROR_PAIRS), F.lit(0))
     return g.select("game_id", broken.cast("int").alias("broken")).where("broken > 0")
@@ -195,7 +199,7 @@ def head_to_head(results: DataFrame) -> DataFrame:
     ``results`` holds one row per game (``game_results``).
     """
     g = results.withColumnRenamed("game_season", "season").where(
-        F.col("home").isNotNull() & F.col("away").isNotNull())
+        F.col("home") != F.col("away"))
     swap = F.col("home") > F.col("away")
     a = F.when(swap, F.col("away")).otherwise(F.col("home"))
     b = F.when(swap, F.col("home")).otherwise(F.col("away"))

@@ -64,6 +64,17 @@ class GamePlan:
         """All plays with strength, season of the play and of the game."""
         return plays.with_season(self.with_strength, self.tables.league_seasons)
 
+    @cached_property
+    def simple(self) -> DataFrame:
+        """All plays with the seasons but without skaters, which spares the penalty sweep."""
+        plain = self.ordered.withColumn("event_detail", plays.event_detail())
+        return plays.with_season(plain, self.tables.league_seasons)
+
+    @cached_property
+    def simple_kept(self) -> DataFrame:
+        """Plays with a real type, without skaters."""
+        return self.simple.where(kept_type("play_type"))
+
     @cached_property
     def kept(self) -> DataFrame:
         """Plays with a real type, after all order-dependent columns."""
@@ -76,5 +87,5 @@ class GamePlan:
     @cached_property
     def game_seasons(self) -> DataFrame:
         """Per game with plays: its season label."""
-        return self.seasoned.groupBy("game_id").agg(
+        return self.simple.groupBy("game_id").agg(
             F.first("game_season", ignorenulls=True).alias("season"))

@@ -1,8 +1,8 @@
 """Writing jobs: current documents, the merged play table and CSV exports.
 
-Every write goes to a folder the caller names (on a cluster, under the
-shared checkpoint folder) and is a full overwrite of that folder's content
-for the keys it covers, so rerunning on the same input gives the same table.
+Every run writes to folders of its own below the one the caller names (on a
+cluster, a shared file system) and replaces nothing; the same input gives the
+same content.
 """
 
 from __future__ import annotations
@@ -15,31 +15,27 @@ from rinkflow.plans.summaries import PUBLISHED_NAMES
 
 
 def land_documents(docs: DataFrame, seasons: DataFrame, out: str) -> None:
-    """Write current documents partitioned by season and quarantine the rest.
+    """Write every game's current document by season, and set aside games without plays.
 
-    ``<out>/current``: one row per game with plays, partitioned by the
-    season label of its first play with a known sub-season ("unknown" if
-    none). ``<out>/quarantine``: games whose current document has no plays,
-    with the reason.
+    ``<out>/current``: one row per game with its number of versions, partitioned
+    by the season label of its first play with a known sub-season ("unknown" if
+    none). ``<out>/quarantine``: the games without plays and why, read from the
+    written documents. ``out`` must not exist yet.
     """
-    current = documents.current_documents(docs)
-    has = F.coalesce(F.size("plays"), F.lit(0)) > 0
-    labels = seasons.select(F.col("subseason_id").alias("_sub"),
-                            F.substring("season", 1, 4).alias("_label"))
-    first_sub = F.filter(F.transform("plays", lambda p: p["play_actions"]["subseason_id"]),
-                         lambda s: s.isNotNull())
-    keyed = current.where(has).withColumn("_subs", first_sub)
-    # The game's season: the first play whose sub-season is known.
-    pos = keyed.select("game_id", F.posexplode("_subs").alias("_i", "_sub"))
-    season = pos.join(labels, "_sub").groupBy("game_id").agg(
-        F.min_by("_label", "_i").alias("season"))
-    good = keyed.drop("_subs").join(season, "game_id", "left").withColumn(
-        "season", F.coalesce("season", F.lit("unknown")))
+    current = documents.document_versions(docs)
+    labels = seasons.select(F.collect_list(F.struct(
+        F.col("subseason_id").alias("id"), F.substring("season", 1, 4).alias("label"))).alias("_labels"))
+    # The season table has a few rows per year; each document looks its plays up in it.
+    known = F.transform("plays", lambda p: F.get(F.filter(
+        "_labels", lambda s: s["id"] == p["play_actions"]["subseason_id"]), 0)["label"])
+    first = F.get(F.filter(known, lambda label: label.isNotNull()), 0)
+    keyed = current.join(labels).withColumn("season", F.coalesce(first, F.lit("unknown"))).drop("_labels")
     # Spread each season over many tasks (a season can be most of the data);
     # sorting within tasks keeps one open file per task at a time.
-    (good.repartition("season", "game_id").sortWithinPartitions("season")
-     .write.mode("overwrite").partitionBy("season").parquet(f"{out}/current"))
-    documents.no_plays_reason(current).write.mode("overwrite").parquet(f"{out}/quarantine")
+    (keyed.repartition("season", "game_id").sortWithinPartitions("season")
+     .write.partitionBy("season").parquet(f"{out}/current"))
+    written = docs.sparkSession.read.parquet(f"{out}/current")
+    documents.no_plays_reason(written).write.parquet(f"{out}/quarantine")
 
 
 def flatten_for_merge(docs: DataFrame) -> DataFrame:
@@ -53,66 +49,89 @@ def flatten_for_merge(docs: DataFrame) -> DataFrame:
                     F.col("p.team_id").alias("team_id"), "doc_id", "landed_at")
 
 
-def merge_plays(table: DataFrame | None, batch_docs: DataFrame) -> DataFrame:
-    """The play table after merging one batch of landed documents.
+VERSION = "game_id string, doc_id bigint, landed_at timestamp"
 
-    Per game the version with the latest (landed_at, doc_id) wins, whether
-    it is already stored or in the batch; all rows of a game come from that
-    one version. A batch older than the stored version, or applied twice,
-    changes nothing. A newer version without plays removes the game's rows.
+
+class PlayTable:
+    """A flat play table that follows re-landed documents.
+
+    Each batch appends the plays of the versions it brings and a row per version,
+    so a batch never rewrites what is stored. Readers take, per game, the plays
+    of its latest version; a latest version without plays leaves none. Versions
+    that are stored already or are older than the stored one are passed over.
     """
-    versions = batch_docs.select("game_id", "doc_id", "landed_at")
-    rows = flatten_for_merge(batch_docs)
-    if table is not None:
-        versions = versions.unionByName(table.select("game_id", "doc_id", "landed_at"))
-        rows = rows.unionByName(table)
-    winner = versions.groupBy("game_id").agg(
-        F.max(F.struct("landed_at", "doc_id")).alias("_w")).select(
-        "game_id", F.col("_w.doc_id").alias("_doc"))
-    merged = rows.join(winner, (rows["game_id"] == winner["game_id"])
-                       & (rows["doc_id"] == winner["_doc"]), "left_semi")
-    return merged.dropDuplicates(["game_id", "source_pos"])
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.batches = 0
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        paths = [f"{self.path}/{name}/{k}" for k in range(self.batches)]
+        return (self.spark.read.schema(schema).parquet(*paths) if paths
+                else self.spark.createDataFrame([], schema))
+
+    def versions(self) -> DataFrame:
+        """The latest stored version of every game."""
+        newest = F.max(F.struct("landed_at", "doc_id")).alias("v")
+        return self._read("versions", VERSION).groupBy("game_id").agg(newest).select(
+            "game_id", "v.doc_id", "v.landed_at")
+
+    def apply(self, docs: DataFrame) -> None:
+        """Merge one batch of landed documents."""
+        stored = self.versions().select("game_id", F.struct("landed_at", "doc_id").alias("_stored"))
+        newer = (documents.current_documents(docs).join(stored, "game_id", "left")
+                 .where(F.col("_stored").isNull() | (F.struct("landed_at", "doc_id") > F.col("_stored")))
+                 .drop("_stored"))
+        versions = f"{self.path}/versions/{self.batches}"
+        newer.select("game_id", "doc_id", "landed_at").write.parquet(versions)
+        # The plays of exactly the versions just written.
+        chosen = self.spark.read.schema(VERSION).parquet(versions).select("game_id", "doc_id")
+        flatten_for_merge(docs.join(chosen, ["game_id", "doc_id"], "left_semi")).write.parquet(
+            f"{self.path}/plays/{self.batches}")
+        self.batches += 1
+
+    def plays(self) -> DataFrame:
+        """All plays of every game's latest version."""
+        rows = self._read("plays", VERSION + ", source_pos int, play_index string, play_type string, team_id string")
+        return rows.join(self.versions().select("game_id", "doc_id"), ["game_id", "doc_id"], "left_semi").select(
+            "game_id", "source_pos", "play_index", "play_type", "team_id", "doc_id", "landed_at")
 
-def run_merge(spark: SparkSession, docs: DataFrame, out: str, batches: int = 4) -> DataFrame:
-    """Apply game documents to a play table in landed_at order batches.
 
-    Batches are ranges of ``landed_at`` cut at approximate quantiles. Each
-    merged version is written as a new table folder (which also cuts the
-    lineage), and the next batch merges into it. The last batch is applied a
-    second time and the first batch replayed at the end, which leaves the
-    table unchanged.
-    """
-    qs = [i / batches for i in range(1, batches)]
-    cuts = docs.select(F.unix_micros("landed_at").alias("t")).approxQuantile("t", qs, 0.0)
-    edges = [None, *sorted(set(cuts)), None]
-    t = F.unix_micros("landed_at")
-    parts = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t > lo)
-        if hi is not None:
-            cond = cond & (t <= hi)
-        parts.append(docs.where(cond))
-    order = parts + [parts[-1], parts[0]]
-    table = None
-    for i, batch in enumerate(order):
-        merged = merge_plays(table, batch)
-        path = f"{out}/v{i:04d}"
-        merged.write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
-    return table
-
-
-def season_csv_export(team_games: DataFrame, player_games: DataFrame, out: str) -> None:
-    """Write team-game and player-game tables as CSV, one folder per season.
-
-    Header line, ``NA`` for nulls, and the published dotted ratio names.
+def run_merge(spark: SparkSession, docs: DataFrame, out: str, batches: int = 4) -> DataFrame:
+    """Apply game documents to a play table in batches of landing time; the final plays."""
+    landed = F.unix_micros("landed_at")
+    span = docs.agg(F.min(landed), F.max(landed)).first()
+    table = PlayTable(spark, out)
+    if span[0] is not None:
+        step = (span[1] - span[0]) // batches + 1
+        for k in range(batches):
+            table.apply(docs.where(F.floor((landed - span[0]) / step) == k))
+    return table.plays()
+
+
+def season_csv_export(tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write tables as CSV, one folder per season, and list what was written.
+
+    Files have a header with the published dotted ratio names, the Season column,
+    ``NA`` for nulls, and rows in the order of game and player. Returns per table
+    and season the folder and the number of rows read back from it. ``out`` must
+    not exist yet.
     """
-    for name, df in (("team_games", team_games), ("player_games", player_games)):
-        renamed = df.withColumnsRenamed({k: v for k, v in PUBLISHED_NAMES.items()
-                                         if k in df.columns})
-        (renamed.repartition("Season", "game_id").sortWithinPartitions("Season")
-         .write.mode("overwrite").option("header", True).option("nullValue", "NA")
-         .partitionBy("Season").csv(f"{out}/{name}"))
+    listed = None
+    for name, df in tables.items():
+        order = [c for c in ("game_id", "game_seconds", "Team", "Player") if c in df.columns]
+        renamed = df.withColumn("of_season", F.coalesce(F.col("Season").cast("string"), F.lit("NA")))
+        # Ranges of games keep the files of a season in order, whatever their number.
+        (renamed.repartitionByRange("of_season", "game_id").sortWithinPartitions("of_season", *order)
+         .withColumnsRenamed({k: v for k, v in PUBLISHED_NAMES.items() if k in df.columns})
+         .write.option("header", True).option("nullValue", "NA").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .partitionBy("of_season").csv(f"{out}/{name}"))
+        back = (df.sparkSession.read.option("header", True).option("escape", '"').option("basePath", f"{out}/{name}")
+                .schema("first string, of_season string").csv(f"{out}/{name}"))
+        rows = back.groupBy(F.col("of_season").alias("season")).agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table"), "season",
+            F.concat(F.lit(f"{out}/{name}/of_season="), "season").alias("path"), "rows")
+        listed = rows if listed is None else listed.union(rows)
+    return listed

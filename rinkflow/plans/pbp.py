@@ -30,7 +30,12 @@ def enriched(plan) -> DataFrame:
 
 def play_by_play(plan) -> DataFrame:
     """One row per play with a type, in the published column order."""
-    e = enriched(plan).where(F.col("play_type").isNotNull() & (F.col("play_type") != ""))
+    return published(enriched(plan))
+
+
+def published(located: DataFrame) -> DataFrame:
+    """Plays with a type under the published column names and order."""
+    e = located.where(F.col("play_type").isNotNull() & (F.col("play_type") != ""))
     return e.select(
         F.col("season_label").alias("Season"), "game_id", "game_date",
         "home_team", "away_team", "home_score", "away_score", "play_index",

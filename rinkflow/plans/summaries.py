@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.operators import players, teams
+from rinkflow.operators.plays import NAME_COLUMNS
 from rinkflow.functions.columns import kept_type
 
 PLAYER_GAME_COLUMNS = [
@@ -38,30 +39,24 @@ def player_game_summary(plan, merge_on_ice: bool = False) -> DataFrame:
     """Per player and game: scoring, faceoff, penalty, on-ice and goalie counts.
 
     One pass over the plays: each play is exploded into the credits of all
-    its roles, summed per (game, player, team), given the roster position by
-    a lookup inside the game's roster, and summed again per position. Every
+    its roles, summed per (game, player, team) and given the roster position by
+    a lookup inside the game's roster. Every
     step is keyed by ``game_id``, so the plan keeps the one exchange of the
     play build.
 
-    As in the original summary, the position is attached before the final
-    sum: a name listed twice with the same position counts twice. On-ice
-    plus and minus rows carry no season there, so by default a player with
-    both event and on-ice rows in a game gets two rows (event counts in one,
-    on-ice counts in the other); ``merge_on_ice`` gives one row.
+    Players are told apart by id: one listed twice counts once, and two of the
+    same name have a row each. By default a player with both event and on-ice
+    rows in a game gets two rows (event counts in one, on-ice counts in the
+    other); ``merge_on_ice`` gives one row.
     """
-    return _player_summary(plan.kept, players.roster_lookup(plan.current), merge_on_ice)
+    return _player_summary(plan.kept, players.roster_lookup(plan.current, with_ids=True), merge_on_ice)
 
 
 def _player_summary(kept: DataFrame, rosters: DataFrame, merge_on_ice: bool) -> DataFrame:
     credits = players.role_credits(kept, GAME_KEYS)
-    keys = [*GAME_KEYS, "player", "team"] + ([] if merge_on_ice else ["on_ice"])
-    per = players.sum_credits(credits, keys)
-    placed = players.with_positions(per, rosters)
-    counts = players.CREDIT_COUNTS + players.THREE_VALUED
-    merged = placed.groupBy(*keys, "position").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in counts],
-        F.sum("PIM").cast("double").alias("PIM"))
-    scored = players.derived_metrics(merged).withColumn("Season", _season())
+    keys = [*GAME_KEYS, "player_id", "player", "team"] + ([] if merge_on_ice else ["on_ice"])
+    placed = players.with_own_position(players.sum_credits(credits, keys), rosters)
+    scored = players.derived_metrics(placed).withColumn("Season", _season())
     out = scored.withColumnsRenamed({"player": "Player", "team": "Team"})
     return out.select(*PLAYER_GAME_COLUMNS)
 
@@ -83,7 +78,7 @@ def _team_summary(kept: DataFrame) -> DataFrame:
 def _from_pbp(pbp: DataFrame) -> DataFrame:
     """A stored 43-column play-by-play table in the shape the roll-ups read.
 
-    Player columns already hold names. Teams are only known by abbreviation
+    Player columns already hold names, which stand in for the ids too. Teams are only known by abbreviation
     there, so the acting team is compared with the home and away
     abbreviations (a play of a team without abbreviation is unknown).
     """
@@ -92,6 +87,7 @@ def _from_pbp(pbp: DataFrame) -> DataFrame:
         "team_id": F.col("event_team"),
         "home_team_id": F.col("home_team"),
         "away_team_id": F.col("away_team"),
+        **{f"{c}_id": F.col(c) for c in NAME_COLUMNS},
     })
 
 
@@ -107,7 +103,7 @@ def player_game_summary_from_pbp(pbp: DataFrame, rosters: DataFrame,
     ``game_id`` as in ``player_game_summary``.
     """
     entries = rosters.groupBy("game_id").agg(F.collect_list(F.struct(
-        F.col("player_name").alias("name"), F.col("team"), F.col("position"))).alias("roster"))
+        F.col("player_name").alias("id"), F.col("team"), F.col("position"))).alias("roster"))
     return _player_summary(_from_pbp(pbp), entries, merge_on_ice)
 
 
@@ -166,7 +162,7 @@ def player_career_totals(plan) -> DataFrame:
     per id in one shuffle. Credits count for every listed id, also from
     games that do not list it.
     """
-    s = plan.seasoned
+    s = plan.simple
     real = kept_type("play_type")
     goal = real & (F.col("play_type") == "Goal")
     credit = lambda i, g, a, pim, when: F.when(when, F.struct(

@@ -129,7 +129,7 @@ def test_expected_goals_matches_newton_fit(spark, data_dir):
     np.testing.assert_allclose(m["xg"].to_numpy(), xg, rtol=1e-3)
 
 
-def test_team_ratings_follow_the_iteration(spark, data_dir):
+def test_team_ratings_solve_their_equation(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     counts = jobs.team_game_counts(spark, root).toPandas()
     plan = GamePlan(Tables(spark, root))
@@ -142,23 +142,31 @@ def test_team_ratings_follow_the_iteration(spark, data_dir):
     rows = pd.concat([
         pd.DataFrame({"season": g.season, "team": g.team, "opp": g.opp, "diff": g.GF - g.GA}),
         pd.DataFrame({"season": g.season, "team": g.opp, "opp": g.team, "diff": g.GA - g.GF})])
-    expected = {}
-    for season, s in rows.groupby("season"):
-        mov = s.groupby("team")["diff"].mean()
-        rating = mov.copy()
-        for _ in range(30):
-            opp = s["opp"].map(rating)
-            sos = opp.groupby(s["team"]).mean().reindex(mov.index).fillna(0.0)
-            rating = mov + sos
-            rating = rating - rating.mean()
-        for team, r in rating.items():
-            expected[(season, team)] = (mov[team], r)
     got = jobs.team_rating_iterative(spark, root).toPandas()
     assert list(got.columns) == ["season", "team", "games", "goal_diff_per_game",
                                  "schedule_strength", "rating"]
-    assert len(got) == len(expected)
-    for row in got.itertuples(index=False):
-        mov, r = expected[(row.season, row.team)]
-        assert row.goal_diff_per_game == pytest.approx(mov, abs=1e-9)
-        assert row.rating == pytest.approx(r, abs=1e-9)
-        assert row.schedule_strength == pytest.approx(r - mov, abs=1e-9)
+    rating = got.set_index(["season", "team"])
+    assert len(rows) and set(rating.index) == set(zip(rows.season, rows.team))
+    _check_ratings(rating, rows)
+
+
+def _check_ratings(rating: pd.DataFrame, rows: pd.DataFrame) -> None:
+    """A rating is the mean difference plus the mean rating of the opponents, centred per season."""
+    for season, s in rows.groupby("season"):
+        own = rating.loc[season]
+        faced = s["opp"].map(own["rating"]).groupby(s["team"]).mean().reindex(own.index)
+        mean = s.groupby("team")["diff"].mean().reindex(own.index)
+        np.testing.assert_allclose(own["schedule_strength"], faced, atol=1e-8)
+        np.testing.assert_allclose(own["goal_diff_per_game"], mean, atol=1e-9)
+        gap = own["rating"] - mean - faced
+        np.testing.assert_allclose(gap, gap.mean(), atol=1e-8)
+        assert abs(own["rating"].mean()) < 1e-9
+
+
+def test_two_teams_get_opposite_ratings(spark):
+    from rinkflow.operators.ratings import team_ratings
+    games = [("2017", "AAA", "BBB", 3, 1), ("2017", "BBB", "AAA", 0, 2)]
+    frame = spark.createDataFrame(games, "game_season string, home string, away string, GF long, GA long")
+    for steps in (400, 401):
+        found = {r.team: r.rating for r in team_ratings(frame, steps).collect()}
+        assert found == pytest.approx({"AAA": 1.0, "BBB": -1.0})

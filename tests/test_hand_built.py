@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.operators import strength
 from rinkflow.plans.games import GamePlan
-from rinkflow.plans.landing import merge_plays
+from rinkflow.plans.landing import PlayTable
 from rinkflow.sources.schemas import PLAY_FEED
 from rinkflow.streaming import feed as stream
 from tests.games import AWAY, HOME, FrameTables, doc, docs_frame, play
@@ -110,22 +110,22 @@ def test_merge_replaces_a_game_with_its_newer_version(spark):
     a1 = _version(spark, "10000001", 1, 1, 3)
     b1 = _version(spark, "10000002", 2, 1, 1)
     a2 = _version(spark, "10000001", 3, 5, 2)
-    table = merge_plays(None, docs_frame(spark, [a1, b1]))
-    assert _table(table) == [("10000001", 0, 1), ("10000001", 1, 1), ("10000001", 2, 1),
-                             ("10000002", 0, 2)]
-    newer = merge_plays(table, docs_frame(spark, [a2]))
-    expected = [("10000001", 0, 3), ("10000001", 1, 3), ("10000002", 0, 2)]
-    assert _table(newer) == expected
-    # An older batch and a repeated batch change nothing.
-    assert _table(merge_plays(newer, docs_frame(spark, [a1]))) == expected
-    assert _table(merge_plays(newer, docs_frame(spark, [a2]))) == expected
-
-
-def test_merge_of_a_newer_empty_version_removes_the_game(spark):
+    table = PlayTable(spark, tempfile.mkdtemp(prefix="plays-") + "/table")
+    table.apply(docs_frame(spark, [a1, b1]))
+    assert _table(table.plays()) == [("10000001", 0, 1), ("10000001", 1, 1), ("10000001", 2, 1),
+                                     ("10000002", 0, 2)]
+    for batch in ([a2], [a1], [a2], [a1, b1, a2]):  # older and repeated batches change nothing
+        table.apply(docs_frame(spark, batch))
+        assert _table(table.plays()) == [("10000001", 0, 3), ("10000001", 1, 3), ("10000002", 0, 2)]
+
+
+def test_merge_remembers_a_newer_version_without_plays(spark):
     a1 = _version(spark, "10000001", 1, 1, 2)
     empty = _version(spark, "10000001", 2, 3, 0)
-    table = merge_plays(None, docs_frame(spark, [a1]))
-    assert _table(merge_plays(table, docs_frame(spark, [empty]))) == []
+    table = PlayTable(spark, tempfile.mkdtemp(prefix="plays-") + "/table")
+    for batch in (a1, empty, a1):
+        table.apply(docs_frame(spark, [batch]))
+    assert _table(table.plays()) == []
 
 
 # ---------------------------------------------------------------- feed streams
@@ -222,3 +222,18 @@ def test_live_play_by_play_matches_the_batch_build_of_the_same_plays(spark):
     expected = play_by_play(GamePlan(FrameTables(spark, [doc(plays)])))
     cols = [F.col(c) for c in expected.columns]
     assert sorted(got.select(*cols).collect()) == sorted(expected.select(*cols).collect())
+
+
+def test_a_live_game_without_a_document_appears_with_null_names(spark):
+    from rinkflow.streaming import live
+    from tests.games import seasons_frame
+    plays = [play(10, "Faceoff", index="0"), play(20, "Goal", index="1")]
+    base = tempfile.mkdtemp(prefix="early-")
+    folders = (f"{base}/state", f"{base}/pbp", f"{base}/ckpt")
+    _write(spark, f"{base}/src", _feed_rows(plays[:1], 1), "part-a")
+    live.run_live_pbp(spark, f"{base}/src/*", docs_frame(spark, []), seasons_frame(spark), *folders)
+    assert [(r.game_id, r.event_type, r.event_player_1) for r in live.read_live_pbp(spark, folders[1]).collect()] == [
+        ("10000001", "Faceoff", None)]
+    _write(spark, f"{base}/src", _feed_rows(plays[1:], 5), "part-b")
+    live.run_live_pbp(spark, f"{base}/src/*", docs_frame(spark, [doc(plays)]), seasons_frame(spark), *folders)
+    assert {r.event_player_1 for r in live.read_live_pbp(spark, folders[1]).collect()} == {"Ann One"}

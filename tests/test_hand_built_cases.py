@@ -139,12 +139,12 @@ def test_overtime_clock(spark):
 
 
 def test_only_eight_digit_ids_between_slash_and_query(spark):
-    html = ('<a href="/game/show/18507502?subseason=1">a</a>'
+    html = ('<a href="/game/show/10000077?subseason=1">a</a>'
             '<a href="/game/show/123456789?subseason=1">b</a>'
             '<a href="/game/show/12345678/x">c</a>')
     pages = spark.createDataFrame([(1, html)], "page_id long, html string")
     got = [(r.game_id, r.n) for r in schedule.page_game_ids(pages).collect()]
-    assert got == [("18507502", 1)]
+    assert got == [("10000077", 1)]
 
 
 def test_period_length_and_penalty_lengths_are_parameters(spark):

@@ -10,12 +10,14 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkflow.operators import schedule
 from rinkflow.plans import summaries
 from rinkflow.plans.games import GamePlan
 from rinkflow.plans.landing import season_csv_export
-from rinkflow.sources.tables import (TEAM_GAME_CSV, read_game_json, read_published_csv,
+from rinkflow.plans.pbp import play_by_play
+from rinkflow.sources.tables import (PLAYER_SEASON_CSV, TEAM_GAME_CSV, read_game_json, read_published_csv,
                                      read_schedule_html)
 from tests.games import AWAY, HOME, FrameTables, doc, play
 
@@ -41,30 +43,43 @@ def test_game_json_reads_nested_document_with_id_from_file_name(spark):
 
 def test_schedule_html_files_read_whole(spark):
     folder = tempfile.mkdtemp(prefix="html-")
-    html = '<p>\n<a href="/game/show/18507502?subseason=1">x</a>\n</p>\n'
+    html = '<p>\n<a href="/game/show/10000077?subseason=1">x</a>\n</p>\n'
     with open(os.path.join(folder, "page1.html"), "w") as f:
         f.write(html)
     pages = read_schedule_html(spark, folder)
     rows = pages.collect()
     assert len(rows) == 1 and rows[0].html == html and rows[0].url.endswith("page1.html")
     ids = schedule.page_game_ids(pages.withColumn("page_id", F.lit(1)))
-    assert [r.game_id for r in ids.collect()] == ["18507502"]
+    assert [r.game_id for r in ids.collect()] == ["10000077"]
 
 
-def test_team_csv_export_reads_back_exactly(spark):
+def test_csv_export_reads_back_exactly(spark):
     plan = GamePlan(FrameTables(spark, [doc(_plays())]))
-    team = summaries.team_game_summary(plan)
-    out = tempfile.mkdtemp(prefix="csv-")
-    season_csv_export(team, summaries.player_game_summary(plan), out)
+    team, player = summaries.team_game_summary(plan), summaries.player_game_summary(plan)
+    plays = play_by_play(plan)
+    out = tempfile.mkdtemp(prefix="csv-") + "/run"
+    listed = season_csv_export({"play_by_play": plays, "team_games": team, "player_games": player}, out)
+    assert sorted((r.table, r.season, r.rows) for r in listed.collect()) == [
+        ("play_by_play", "2017", 5), ("player_games", "2017", player.count()), ("team_games", "2017", 2)]
     header = open(next(os.path.join(dp, f) for dp, _, fs in os.walk(f"{out}/team_games")
                        for f in fs if f.endswith(".csv"))).readline().strip()
-    assert "Sh." in header.split(",") and "SF_pct" not in header
-    back = read_published_csv(spark, f"{out}/team_games", TEAM_GAME_CSV)
-    got = sorted(tuple(r) for r in back.select(*[F.col(f"`{n}`") for n in
-                                                 TEAM_GAME_CSV.fieldNames()]).collect())
+    assert header.split(",") == TEAM_GAME_CSV.fieldNames()
+    back = read_published_csv(spark, f"{out}/team_games/of_season=2017", TEAM_GAME_CSV)
     want = team.select(*[F.col(c).cast(TEAM_GAME_CSV[i].dataType).alias(TEAM_GAME_CSV[i].name)
                          for i, c in enumerate(summaries.TEAM_GAME_COLUMNS)])
-    assert got == sorted(tuple(r) for r in want.collect())
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+    for name, df in (("play_by_play", plays), ("player_games", player)):
+        renamed = T.StructType([T.StructField(f.name.replace("_pct", "."), f.dataType) for f in df.schema])
+        back = read_published_csv(spark, f"{out}/{name}/of_season=2017", renamed)
+        assert sorted(map(str, map(tuple, back.collect()))) == sorted(map(str, map(tuple, df.collect())))
+
+
+def test_player_season_file_is_read_with_its_types(spark):
+    folder = tempfile.mkdtemp(prefix="shares-")
+    with open(f"{folder}/part.csv", "w") as f:
+        f.write("Player,Team,position,GP,G,A1,A2,OPS,DPS,PS,Season\nAnn One,HOM,F,18,5,3,NA,1.5,0.25,1.75,20172018\n")
+    assert [tuple(r) for r in read_published_csv(spark, folder, PLAYER_SEASON_CSV).collect()] == [
+        ("Ann One", "HOM", "F", 18, 5, 3, None, 1.5, 0.25, 1.75, 20172018)]
 
 
 def test_landed_json_versions_feed_the_play_build(spark):
