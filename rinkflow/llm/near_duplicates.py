@@ -17,10 +17,10 @@ that are compared with each other.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +42,9 @@ DETAIL_WORDS = 16
 DETAIL_WORD_SYMBOLS = 15
 DETAIL_BITS = 4
 ALL_ERRORS = 85
+# Signatures under one key meet in blocks of this many rows.
+BLOCK = 64
+COMPARED_AT_ONCE = 1 << 18
 
 _INDEX_SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 _FACTORS = np.random.default_rng(11).integers(
@@ -84,13 +87,12 @@ def _packed(rows: np.ndarray, bits: int) -> np.ndarray:
     return (rows << shifts).sum(axis=1, dtype=np.uint64)
 
 
-def _differing(a: Column, b: Column, bits: int, fields: int) -> Column:
-    """How many `bits`-wide fields differ between two packed longs."""
-    top = sum(1 << (k * bits + bits - 1) for k in range(fields))
-    low = sum(((1 << (bits - 1)) - 1) << (k * bits) for k in range(fields))
-    x = a.bitwiseXOR(b)
-    carried = (x.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(x)
-    return F.bit_count(carried.bitwiseAND(F.lit(top)))
+def _differing(a: np.ndarray, b: np.ndarray, bits: int, fields: int) -> np.ndarray:
+    """How many `bits`-wide fields differ between packed words."""
+    top = np.uint64(sum(1 << (k * bits + bits - 1) for k in range(fields)))
+    low = np.uint64(sum(((1 << (bits - 1)) - 1) << (k * bits) for k in range(fields)))
+    x = a ^ b
+    return np.bitwise_count((((x & low) + low) | x) & top)
 
 
 def _keys(sig: Column) -> Column:
@@ -105,26 +107,71 @@ def _keys(sig: Column) -> Column:
     return F.array(*keys)
 
 
-def _first_shared_slot(a: Column, b: Column) -> Column:
-    """The one slot under which a pair is reported; null if they are too far apart."""
-    def slot_of(chunk: int) -> Column:
-        x = a[chunk].bitwiseXOR(b[chunk])
-        places = [F.when(x.bitwiseAND(F.lit(((1 << SYMBOL_BITS) - 1) << (k * SYMBOL_BITS))) != 0,
-                         F.lit(chunk * CHUNK_SYMBOLS + k)) for k in range(CHUNK_SYMBOLS)]
-        return F.coalesce(*places, F.lit(chunk * CHUNK_SYMBOLS))
-    return F.coalesce(*[
-        F.when(_differing(a[c], b[c], SYMBOL_BITS, CHUNK_SYMBOLS) <= 1, slot_of(c))
-        for c in range(CHUNKS)])
-
-
-def _near(a: Column, b: Column) -> Column:
-    """Whether two signatures lie within both distance limits."""
-    index = reduce(Column.__add__, [
-        _differing(a[c], b[c], SYMBOL_BITS, CHUNK_SYMBOLS) for c in range(CHUNKS)])
-    detail = reduce(Column.__add__, [
-        _differing(a[CHUNKS + c], b[CHUNKS + c], DETAIL_BITS, DETAIL_WORD_SYMBOLS)
-        for c in range(DETAIL_WORDS)])
-    return (index <= INDEX_ERRORS) & (index + detail <= ALL_ERRORS)
+def _near(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the paired signatures lie within both limits, and the one slot that reports each."""
+    index = np.stack([_differing(a[at_a, c], b[at_b, c], SYMBOL_BITS, CHUNK_SYMBOLS) for c in range(CHUNKS)])
+    distance = index.sum(axis=0, dtype=np.int64)
+    near = np.flatnonzero(distance <= INDEX_ERRORS)
+    at_a, at_b, distance = at_a[near], at_b[near], distance[near]
+    for c in range(CHUNKS, CHUNKS + DETAIL_WORDS):
+        distance += _differing(a[at_a, c], b[at_b, c], DETAIL_BITS, DETAIL_WORD_SYMBOLS)
+    chunk = (index[:, near] <= 1).argmax(axis=0)
+    x = a[at_a, chunk] ^ b[at_b, chunk]
+    symbol = sum((x >> np.uint64(k * SYMBOL_BITS) != 0).astype(np.int64) for k in range(1, CHUNK_SYMBOLS))
+    within = distance <= ALL_ERRORS
+    return near[within], (chunk * CHUNK_SYMBOLS + symbol)[within]
+
+
+def _blocks(members: DataFrame, side: str) -> DataFrame:
+    """The members of each key in blocks of about BLOCK rows, one array per column."""
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK))
+    columns = [c for c in members.columns if c not in ("key", "slot", "size")]
+    held = members.groupBy("key", "slot", block.alias("block")).agg(
+        F.collect_list(F.struct(*columns)).alias("m"))
+    return held.select("key", "slot", *[
+        (F.flatten("m.sig") if c == "sig" else F.col(f"m.{c}")).alias(f"{side}_{c}") for c in columns])
+
+
+def _close_pairs(apart: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components under a shared key whose signatures are near.
+
+    Blocks of signatures meet in the join, and numpy compares their rows, so a
+    key that thousands of documents share is many small rows, not one large group.
+    """
+    least = round(100 * similarity)
+
+    def compare(batches):
+        for batch in batches:
+            lists = {name: batch.column(name) for name in batch.schema.names if name != "slot"}
+            held = {name: column.values.to_numpy() for name, column in lists.items()}
+            sig_a, sig_b = (held[name].view(np.uint64).reshape(-1, CHUNKS + DETAIL_WORDS)
+                            for name in ("a_sig", "b_sig"))
+            slots = batch.column("slot").to_numpy()
+            from_a, from_b = (lists[name].offsets.to_numpy().astype(np.int64) for name in ("a_id", "b_id"))
+            wide = np.diff(from_b)
+            ends = np.cumsum(np.diff(from_a) * wide)
+            row = 0
+            while row < len(ends):
+                done = ends[row - 1] if row else 0
+                upto = max(row + 1, int(np.searchsorted(ends, done + COMPARED_AT_ONCE, "right")))
+                rows = np.repeat(np.arange(row, upto), np.diff(ends[row:upto], prepend=done))
+                place = np.arange(done, ends[upto - 1]) - np.where(rows > 0, ends[rows - 1], 0)
+                at_a, at_b = from_a[rows] + place // wide[rows], from_b[rows] + place % wide[rows]
+                n_a, n_b = held["a_n"][at_a], held["b_n"][at_b]
+                other = held["b_component"][at_b]
+                useful = ((held["a_component"][at_a] != other)
+                          & ((other == held["a_centre"][at_a]) | (held["a_id"][at_a] < held["b_id"][at_b]))
+                          & (np.minimum(n_a, n_b) * 100 >= np.maximum(n_a, n_b) * least))
+                at_a, at_b, rows = at_a[useful], at_b[useful], rows[useful]
+                near, slot = _near(sig_a, sig_b, at_a, at_b)
+                near = near[slot == slots[rows[near]]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held["a_id"][at_a[near]]), pa.array(held["b_id"][at_b[near]])], ["a", "b"])
+                row = upto
+
+    kind = apart.schema["id"].dataType.simpleString()
+    return (_blocks(apart, "a").join(_blocks(others, "b").drop("slot"), "key").drop("key")
+            .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -193,19 +240,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
     # What is still apart: compare it with all others under its keys.
     placed = (shared.join(groups, "id", "left")
-              .select("key", "slot", "id", F.coalesce("component", "id").alias("component")))
+              .select("key", "slot", "size", "id", F.coalesce("component", "id").alias("component")))
     centres = (hubs.select("key", (-F.col("hub")["i"]).alias("id")).join(groups, "id", "left")
                .select("key", F.coalesce("component", "id").alias("centre")))
-    apart = (placed.join(centres, "key").where("component != centre")
-             .select("key", "slot", "id", "component", "centre").join(signatures, "id"))
-    others = placed.join(apart.select("key").distinct(), "key", "left_semi").join(signatures, "id")
-    a, b = apart.alias("a"), others.alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-                   & ((F.col("b.component") == F.col("a.centre")) | (F.col("a.id") < F.col("b.id")))
-                   & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * round(100 * similarity))
-                   & _near(F.col("a.sig"), F.col("b.sig"))
-                   & (_first_shared_slot(F.col("a.sig"), F.col("b.sig")) == F.col("a.slot")))
-    more = _confirmed(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), sets, similarity)
+    apart = placed.join(centres, "key").where("component != centre")
+    others = placed.join(apart.select("key").distinct(), "key", "left_semi")
+    pairs = _close_pairs(apart.join(signatures, "id"), others.join(signatures, "id"), similarity)
+    more = _confirmed(pairs, sets, similarity)
     groups = connected_components(links.union(more))
 
     return (members.join(groups, "id", "left")
