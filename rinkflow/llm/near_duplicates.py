@@ -36,12 +36,12 @@ CHUNK_SYMBOLS = 5
 SYMBOL_BITS = 12
 INDEX_ERRORS = 2 * CHUNKS - 1
 # A second part of the signature only spares needless comparisons of full sets:
-# 240 symbols of 4 bits. Pairs at similarity 0.8 differ in 13 + 45 of all symbols
-# on average (standard deviation 6.9); the limit is four deviations above that.
-DETAIL_WORDS = 16
+# 480 symbols of 4 bits. Pairs at similarity 0.8 differ in 13 + 90 of all symbols
+# on average (standard deviation 9.1); the limit is four deviations above that.
+DETAIL_WORDS = 32
 DETAIL_WORD_SYMBOLS = 15
 DETAIL_BITS = 4
-ALL_ERRORS = 85
+ALL_ERRORS = 139
 # Signatures under one key meet in blocks of this many rows.
 BLOCK = 64
 COMPARED_AT_ONCE = 1 << 18
@@ -68,7 +68,7 @@ def split_shingles(texts: pd.Series, size: int):
 
 
 def signature(items: np.ndarray) -> np.ndarray:
-    """Packed symbols of the minimum hashes: 13 index words, then 16 detail words."""
+    """Packed symbols of the minimum hashes: 13 index words, then 32 detail words."""
     small = (items >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
     for start in range(0, len(small), 4096):
