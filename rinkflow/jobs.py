@@ -76,6 +76,11 @@ def active_roster(spark: SparkSession, root: str) -> DataFrame:
     return documents.active_roster(documents.current_documents(t.game_docs.drop("plays")), t.season_teams)
 
 
+def document_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per re-landed document: plays added and removed and goals before and after."""
+    return documents.document_changes(Tables(spark, root).game_docs)
+
+
 def numeric_text_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per game and field: present values that do not read as numbers."""
     return documents.numeric_text_audit(_plan(spark, root).current_split)
@@ -414,6 +419,18 @@ def expected_goals_model(spark: SparkSession, root: str) -> DataFrame:
     return expected_goals(geometry.with_shot_geometry(_plan(spark, root).simple_kept))
 
 
+def goalie_expected_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and goalie: goals allowed against the goals expected from the shots faced."""
+    from rinkflow.operators import models
+    return models.goalie_expected_goals(expected_goals_model(spark, root), _plan(spark, root).simple_kept,
+                                        roster_latest(spark, root))
+
+
+def win_probability_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute and goal difference: how often the home team went on to win."""
+    return teams.win_probability_table(_plan(spark, root).frame)
+
+
 # ---------------------------------------------------------------- schedule
 
 def page_game_ids(spark: SparkSession, root: str) -> DataFrame:

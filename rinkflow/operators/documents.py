@@ -284,3 +284,37 @@ def no_plays_reason(current: DataFrame) -> DataFrame:
         "game_id", "doc_id", "landed_at",
         F.when(F.col("plays").isNull(), "plays array is null")
         .otherwise("plays array is empty").alias("reason"))
+
+
+def document_changes(docs: DataFrame) -> DataFrame:
+    """Per re-landed document: what changed against the version before it.
+
+    Plays are equal when all their fields are; each pairs with at most one equal
+    play of the other version, wherever it stands in the array. A null plays
+    array counts as empty.
+    """
+    w = Window.partitionBy("game_id").orderBy("landed_at", "doc_id")
+    versions = (docs.select("game_id", "doc_id", "landed_at", F.lag("doc_id").over(w).alias("prev_doc_id"),
+                            F.lead("doc_id").over(w).alias("_next"))
+                .where("prev_doc_id is not null or _next is not null"))
+    # A play counts for its own version and against the one that follows, so
+    # the sums of equal plays are what the pairing leaves over.
+    listed = (docs.select("doc_id", F.explode("plays").alias("play"))
+              .join(versions.select("doc_id", "prev_doc_id", "_next"), "doc_id"))
+    sides = F.array(F.struct(F.when(F.col("prev_doc_id").isNotNull(), F.col("doc_id")).alias("doc_id"),
+                             F.lit(1).alias("n")),
+                    F.struct(F.col("_next").alias("doc_id"), F.lit(-1).alias("n")))
+    left_over = (listed.select("play", F.explode(sides).alias("side")).where("side.doc_id is not null")
+                 .groupBy("side.doc_id", "play")
+                 .agg(F.sum("side.n").alias("n"), F.count_if(F.col("side.n") > 0).alias("now"),
+                      F.count_if(F.col("side.n") < 0).alias("before")))
+    goal = F.col("play.play_type") == "Goal"
+    counted = left_over.groupBy("doc_id").agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("plays_added"),
+        F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("plays_removed"),
+        F.sum(F.when(goal, F.col("before"))).alias("goals_before"),
+        F.sum(F.when(goal, F.col("now"))).alias("goals_after"))
+    counts = ("plays_added", "plays_removed", "goals_before", "goals_after")
+    return (versions.where("prev_doc_id is not null").join(counted, "doc_id", "left")
+            .select("game_id", "doc_id", "prev_doc_id", "landed_at",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))

@@ -37,3 +37,22 @@ def expected_goals(shots: DataFrame) -> DataFrame:
     scored = model.transform(data)
     return scored.select("game_id", "source_pos", "label",
                          vector_to_array("probability")[1].alias("xg"))
+
+
+def goalie_expected_goals(scored: DataFrame, plays: DataFrame, players: DataFrame) -> DataFrame:
+    """Per season and goalie: goals allowed against those expected from the shots faced.
+
+    ``scored`` are the shots of ``expected_goals``, ``plays`` carry teams,
+    goalies and the game's season, ``players`` the latest name of each id. Shots
+    of an unknown team or at an empty net, and games without a season, don't count.
+    """
+    goalie = (F.when(F.col("team_id") == F.col("home_team_id"), F.col("away_goalie_id"))
+              .when(F.col("team_id") == F.col("away_team_id"), F.col("home_goalie_id")))
+    faced = plays.select("game_id", "source_pos", F.col("game_season").alias("season"),
+                         goalie.alias("goalie_id")).where("season is not null and trim(goalie_id) != ''")
+    totals = scored.join(faced, ["game_id", "source_pos"]).groupBy("season", "goalie_id").agg(
+        F.count("*").alias("shots"), F.sum("label").alias("goals_against"), F.sum("xg").alias("xg_against"))
+    names = players.select(F.col("player_id").alias("goalie_id"), F.col("player_name").alias("goalie"))
+    return totals.join(names, "goalie_id", "left").select(
+        "season", "goalie_id", "goalie", "shots", "goals_against", "xg_against",
+        F.try_divide("goals_against", "xg_against").alias("goals_per_xg"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.functions.columns import count_if, div, round2, strict_count
+from rinkflow.functions.columns import count_if, div, kept_type, round2, strict_count
 
 SIDES = (("home", "away"), ("away", "home"))
+# The game second of a goal whose clock can't be read: after every minute.
+NEVER = 2**31 - 1
 
 
 def _by(side: str) -> Column:
@@ -210,3 +212,25 @@ def head_to_head(results: DataFrame) -> DataFrame:
         F.count(F.when(a_goals > b_goals, 1)).alias("wins_a"),
         F.count(F.when(b_goals > a_goals, 1)).alias("wins_b")).withColumn(
         "ties", F.col("games") - F.col("wins_a") - F.col("wins_b"))
+
+
+def win_probability_table(plays: DataFrame, minutes: int = 60) -> DataFrame:
+    """Per minute played and goal difference then: how often the home team went on to win.
+
+    Every game with a real play counts in every minute. Goals of a team that
+    doesn't play are ignored; goals without a readable time count only in the result.
+    """
+    goal = F.col("play_type") == "Goal"
+    home, away = (F.when(goal & _by(side), F.coalesce("game_seconds", F.lit(NEVER)))
+                  for side in ("home", "away"))
+    games = plays.where(kept_type("play_type")).groupBy("game_id").agg(
+        F.collect_list(home).alias("home"), F.collect_list(away).alias("away"))
+    result = F.size("home") - F.size("away")
+    by_minute = games.select("home", "away", result.alias("result"),
+                             F.explode(F.sequence(F.lit(0), F.lit(minutes))).alias("minute"))
+    scored = lambda side: F.size(F.filter(side, lambda second: second <= 60 * F.col("minute")))
+    return (by_minute.select("minute", (scored("home") - scored("away")).alias("goal_diff"), "result")
+            .groupBy("minute", "goal_diff")
+            .agg(F.count("*").alias("games"), F.count_if(F.col("result") > 0).alias("home_wins"),
+                 F.count_if(F.col("result") == 0).alias("ties"))
+            .withColumn("home_win_share", F.col("home_wins") / F.col("games")))

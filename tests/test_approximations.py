@@ -170,3 +170,24 @@ def test_two_teams_get_opposite_ratings(spark):
     for steps in (400, 401):
         found = {r.team: r.rating for r in team_ratings(frame, steps).collect()}
         assert found == pytest.approx({"AAA": 1.0, "BBB": -1.0})
+
+
+def test_goalies_against_shots_counted_one_by_one(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    xg = {(r.game_id, r.source_pos): r for r in jobs.expected_goals_model(spark, root).collect()}
+    plan = GamePlan(Tables(spark, root))
+    expected: dict = {}
+    for p in plan.simple_kept.select("game_id", "source_pos", "team_id", "home_team_id", "away_team_id",
+                                     "home_goalie_id", "away_goalie_id", "game_season").collect():
+        shot = xg.get((p.game_id, p.source_pos))
+        goalie = {p.home_team_id: p.away_goalie_id, p.away_team_id: p.home_goalie_id}.get(p.team_id)
+        if shot and p.game_season and goalie and goalie.strip():
+            sums = expected.setdefault((p.game_season, goalie), [0, 0, 0.0])
+            sums[:] = sums[0] + 1, sums[1] + shot.label, sums[2] + shot.xg
+    got = {(r.season, r.goalie_id): r for r in jobs.goalie_expected_goals(spark, root).collect()}
+    assert expected and got.keys() == expected.keys()
+    for key, (shots, goals, chance) in expected.items():
+        row = got[key]
+        assert (row.shots, row.goals_against) == (shots, goals)
+        assert row.xg_against == pytest.approx(chance, rel=1e-6)
+        assert row.goals_per_xg == pytest.approx(goals / chance, rel=1e-6)

@@ -237,3 +237,15 @@ def test_a_live_game_without_a_document_appears_with_null_names(spark):
     _write(spark, f"{base}/src", _feed_rows(plays[1:], 5), "part-b")
     live.run_live_pbp(spark, f"{base}/src/*", docs_frame(spark, [doc(plays)]), seasons_frame(spark), *folders)
     assert {r.event_player_1 for r in live.read_live_pbp(spark, folders[1]).collect()} == {"Ann One"}
+
+
+def test_document_changes_pairs_equal_plays(spark):
+    from rinkflow.operators.documents import document_changes
+    shot, goal, hit = play(10, "Shot"), play(20, "Goal"), play(30, "Hit")
+    day = lambda d: dt.datetime(2018, 1, d, tzinfo=dt.timezone.utc)
+    landed = [doc([shot, shot, hit], doc_id=5, landed=day(1)), doc([hit, goal, shot], doc_id=3, landed=day(2)),
+              doc(None, doc_id=8, landed=day(3)), doc([], doc_id=9, landed=day(4)),
+              doc([shot], game_id="10000002", doc_id=1)]
+    rows = document_changes(docs_frame(spark, landed)).orderBy("landed_at").collect()
+    assert [(r.doc_id, r.prev_doc_id, r.plays_added, r.plays_removed, r.goals_before, r.goals_after)
+            for r in rows] == [(3, 5, 1, 1, 0, 1), (8, 3, 0, 3, 1, 0), (9, 8, 0, 0, 0, 0)]
