@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rinkflow.sources.schemas import GAME_DOCUMENT, TABLE_SCHEMAS
+from rinkflow.sources.schemas import GAME_DOCUMENT, PLAY, PLAY_ACTIONS, TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,6 +55,22 @@ class Tables:
         return self._get("schedule_pages")
 
 
+def _game_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """Fetched JSON documents; a play's ``play_actions`` may be an object or a list holding one."""
+    from pyspark.sql import functions as F
+
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "play_actions" else f.dataType)
+                            for f in PLAY.fields])
+    schema = T.StructType([T.StructField(f.name, T.ArrayType(as_text) if f.name == "plays" else f.dataType)
+                           for f in GAME_DOCUMENT.fields])
+    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    # An array schema reads a single object as a list of one.
+    actions = lambda play: F.get(F.from_json(play["play_actions"], T.ArrayType(PLAY_ACTIONS)), 0)
+    plays = F.transform("plays", lambda play: F.struct(*[
+        (actions(play) if name == "play_actions" else play[name]).alias(name) for name in PLAY.fieldNames()]))
+    return df.withColumn("plays", plays)
+
+
 def read_game_json(spark: SparkSession, path: str) -> DataFrame:
     """Raw game documents as fetched (one JSON document per file).
 
@@ -63,7 +79,7 @@ def read_game_json(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    df = spark.read.schema(GAME_DOCUMENT).option("multiLine", True).json(path)
+    df = _game_bodies(spark, path)
     return df.withColumn(
         "game_id", F.regexp_extract(F.input_file_name(), r"(\d+)\.json$", 1))
 
@@ -78,7 +94,7 @@ def land_game_json(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    df = spark.read.schema(GAME_DOCUMENT).option("multiLine", True).json(path)
+    df = _game_bodies(spark, path)
     src = F.col("_metadata.file_path")
     landed = F.col("_metadata.file_modification_time")
     return df.select(

@@ -11,7 +11,7 @@ WITH cur AS (
       ELSE 0 END AS side,
     CAST(1200 * (TRY_CAST(trim(p.time_interval) AS DOUBLE) - 1)
          + (20 - TRY_CAST(trim(p.min) AS DOUBLE)) * 60 - TRY_CAST(trim(p.sec) AS DOUBLE) AS INTEGER) AS second
-  FROM fp WHERE trim(p.play_type) <> ''
+  FROM fp WHERE p.play_type <> ''
 ), at_minute AS (
   SELECT game_id, m.minute, sum(side) AS result,
     coalesce(sum(side) FILTER (WHERE second <= 60 * m.minute), 0) AS goal_diff

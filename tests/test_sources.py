@@ -41,6 +41,19 @@ def test_game_json_reads_nested_document_with_id_from_file_name(spark):
     assert row.roster_player[0].first_name == "Ann"
 
 
+def test_play_actions_may_come_as_a_list_of_one(spark):
+    folder = tempfile.mkdtemp(prefix="json-")
+    plays = _plays()
+    plays[2]["play_actions"] = [plays[2]["play_actions"]]
+    plays[3]["play_actions"] = []
+    plays[4]["play_actions"] = None
+    with open(os.path.join(folder, "10000001.json"), "w") as f:
+        json.dump({"game": {"home_team": HOME, "away_team": AWAY}, "plays": plays}, f)
+    actions = [p.play_actions for p in read_game_json(spark, folder).first().plays]
+    assert [a and (a.home_team_goalie, a.plus_player_1) for a in actions] == [
+        ("g1", None), ("g1", None), ("g1", "p2"), None, None]
+
+
 def test_schedule_html_files_read_whole(spark):
     folder = tempfile.mkdtemp(prefix="html-")
     html = '<p>\n<a href="/game/show/10000077?subseason=1">x</a>\n</p>\n'
