@@ -20,8 +20,9 @@ DEFAULT_SEASON = "20162017"
 DEFAULT_DAY = ("40825", 2015, 11, 6)
 
 
-def _plan(spark: SparkSession, root: str, **kw) -> GamePlan:
-    return GamePlan(Tables(spark, root), **kw)
+def _plan(spark: SparkSession, root: str, only: DataFrame | None = None, **kw) -> GamePlan:
+    """The play build over the tables below root; ``only`` holds the game ids to build."""
+    return GamePlan(Tables(spark, root, only), **kw)
 
 
 # ---------------------------------------------------------------- documents
@@ -597,3 +598,35 @@ def season_csv_export(spark: SparkSession, root: str, out: str | None = None) ->
         "team_games": summaries.team_game_summary(plan),
         "player_games": summaries.player_game_summary(plan),
     }, out or run_folder(spark, "season_csv_export"))
+
+
+def season_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build all scheduled games of every season and report what became of each.
+
+    Writes play-by-play, player games and team games by season to ``out`` (by
+    default a new folder per run, which must not exist yet).
+    """
+    from rinkflow.plans import landing, pbp, summaries
+    from rinkflow.session import run_folder
+    t = Tables(spark, root)
+    scheduled = schedule.scheduled_games(t.schedule_pages, t.league_seasons).drop("pages")
+    plan = _plan(spark, root, only=scheduled)
+    landing.write_seasons({
+        "play_by_play": pbp.play_by_play(plan),
+        "player_games": summaries.player_game_summary(plan),
+        "team_games": summaries.team_game_summary(plan),
+    }, out or run_folder(spark, "season_build"))
+    counts = teams.team_game_counts(plan.simple_kept, ("game_id", "home_team", "away_team"))
+    return landing.build_report(scheduled, t.game_docs, counts)
+
+
+def published_season_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish play-by-play per season and the player-season table as CSV; the latter's lines.
+
+    Writes to ``out`` (by default a new folder per run, which must not exist yet).
+    """
+    from rinkflow.plans import landing, pbp
+    from rinkflow.session import run_folder
+    out = out or run_folder(spark, "published_season_files")
+    landing.season_csv_export({"play_by_play": pbp.play_by_play(_plan(spark, root))}, out)
+    return landing.publish_player_seasons(player_season_totals(spark, root), f"{out}/player_seasons")

@@ -29,20 +29,23 @@ def page_game_ids(pages: DataFrame, pattern: str = GAME_LINK) -> DataFrame:
     return ids.groupBy("page_id", "game_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def season_schedule_ids(pages: DataFrame, seasons: DataFrame, season: str,
-                        pattern: str = GAME_LINK) -> DataFrame:
-    """Distinct game ids on a season's team schedule pages.
+def scheduled_games(pages: DataFrame, seasons: DataFrame, pattern: str = GAME_LINK) -> DataFrame:
+    """Per season: the distinct game ids on its team schedule pages.
 
     ``pages`` counts distinct page urls listing the id, so refetches of a
-    url count once. An unknown season gives no rows.
+    url count once.
     """
-    subs = (seasons.where(F.col("season") == season)
-            .select(F.col("subseason_id").alias("_sub")).distinct())
+    subs = seasons.select("season", F.col("subseason_id").alias("_sub")).distinct()
     team = pages.where((F.col("kind") == "team") & (F.col("http_status") == 200))
-    team = team.join(subs, subseason_of() == F.col("_sub"), "left_semi")
-    ids = team.select("url", F.explode(
+    ids = team.join(subs, subseason_of() == F.col("_sub")).select("season", "url", F.explode(
         F.regexp_extract_all("html", F.lit(pattern), 0)).alias("game_id"))
-    return ids.groupBy("game_id").agg(F.count_distinct("url").alias("pages"))
+    return ids.groupBy("season", "game_id").agg(F.count_distinct("url").alias("pages"))
+
+
+def season_schedule_ids(pages: DataFrame, seasons: DataFrame, season: str,
+                        pattern: str = GAME_LINK) -> DataFrame:
+    """The scheduled games of one season; an unknown season gives no rows."""
+    return scheduled_games(pages, seasons.where(F.col("season") == season), pattern).drop("season")
 
 
 def day_schedule_ids(pages: DataFrame, league_id: str, year: int, month: int,

@@ -7,9 +7,10 @@ same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rinkflow.functions.columns import kept_type
 from rinkflow.operators import documents
 from rinkflow.plans.summaries import PUBLISHED_NAMES
 
@@ -110,6 +111,58 @@ def run_merge(spark: SparkSession, docs: DataFrame, out: str, batches: int = 4)
     return table.plays()
 
 
+def write_seasons(tables: dict[str, DataFrame], out: str) -> None:
+    """Write tables as Parquet below ``out``, one folder per season ("unknown" if null)."""
+    for name, df in tables.items():
+        keyed = df.withColumn("of_season", F.coalesce(F.col("Season").cast("string"), F.lit("unknown")))
+        (keyed.repartition("of_season", "game_id").sortWithinPartitions("of_season")
+         .write.partitionBy("of_season").parquet(f"{out}/{name}"))
+
+
+def build_report(scheduled: DataFrame, docs: DataFrame, team_counts: DataFrame) -> DataFrame:
+    """What became of each scheduled game: missing, no plays or built, with its score.
+
+    ``team_counts`` are the team-game counts with both team columns.
+    """
+    # Only the play types take part in choosing the version.
+    current = documents.current_documents(
+        docs.select("game_id", "doc_id", "landed_at", F.col("plays.play_type").alias("types")))
+    scores = team_counts.where("side = 'home'").select(
+        "game_id", "home_team", "away_team", F.col("GF").alias("home_goals"), F.col("GA").alias("away_goals"))
+    status = (F.when(F.col("doc_id").isNull(), "missing")
+              .when(F.size("types") > 0, "built").otherwise("no plays"))
+    plays = F.when(F.size("types") > 0, F.size(F.filter("types", kept_type)))
+    return (scheduled.join(current, "game_id", "left").join(scores, "game_id", "left")
+            .select("season", "game_id", status.alias("status"), "doc_id",
+                    F.coalesce(plays, F.lit(0)).cast("bigint").alias("plays"),
+                    "home_team", "away_team", "home_goals", "away_goals"))
+
+
+PUBLISHED_ORDER = ("season", "player", "team", "position")
+
+
+def publish_player_seasons(totals: DataFrame, out: str) -> DataFrame:
+    """Write the player-season table as CSV in published order and read it back.
+
+    Rows are ordered by season, player, team and position, nulls last, over files
+    in name order, with a header and ``NA`` for nulls. ``line`` is each row's
+    place. ``out`` must not exist yet.
+    """
+    order = [F.col(c).asc_nulls_last() for c in PUBLISHED_ORDER]
+    options = {"header": True, "nullValue": "NA", "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    totals.orderBy(*order).write.options(**options).csv(out)
+    back = totals.sparkSession.read.schema(totals.schema).options(**options).csv(out)
+    # A row's line is its place in its season after all rows of earlier seasons.
+    sizes = back.groupBy("season").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy(F.col("season").asc_nulls_last())
+                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select(F.col("season").alias("_season"), before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("season").orderBy(*order[1:]))
+    return (back.withColumn("_place", place).join(starts, F.col("season").eqNullSafe(F.col("_season")))
+            .select((F.col("_before") + F.col("_place")).alias("line"), *totals.columns))
+
+
 def season_csv_export(tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Write tables as CSV, one folder per season, and list what was written.
 

@@ -22,9 +22,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The five landed tables of one data folder, read lazily."""
+    """The five landed tables of one data folder, read lazily.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``games``, only the documents of its ``game_id`` values are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, games: DataFrame | None = None):
+        self.games = games
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
@@ -36,7 +40,8 @@ class Tables:
 
     @property
     def game_docs(self) -> DataFrame:
-        return self._get("game_docs")
+        docs = self._get("game_docs")
+        return docs if self.games is None else docs.join(self.games, "game_id", "left_semi")
 
     @property
     def league_seasons(self) -> DataFrame:

@@ -115,3 +115,25 @@ def test_landed_json_versions_feed_the_play_build(spark):
     current = documents.current_documents(landed).collect()
     assert len(current) == 1 and len(current[0].plays) == 5
     assert current[0].source_url.endswith("day2/10000001.json")
+
+
+def test_season_build_writes_what_it_reports(spark, data_dir):
+    from rinkflow import jobs
+    out = tempfile.mkdtemp(prefix="build-") + "/run"
+    report = jobs.season_build(spark, os.path.join(data_dir, "sf0.001"), out)
+    built = {r.game_id: r.plays for r in report.where("status = 'built'").collect()}
+    plays = spark.read.parquet(f"{out}/play_by_play").groupBy("game_id").count().collect()
+    assert {r.game_id: r["count"] for r in plays} == {g: n for g, n in built.items() if n}
+    teams = spark.read.parquet(f"{out}/team_games").select("game_id").distinct().collect()
+    assert {r.game_id for r in teams} == {g for g, n in built.items() if n}
+
+
+def test_published_players_keep_odd_names_and_order(spark):
+    from rinkflow.plans.landing import publish_player_seasons
+    rows = [("2017", 'Ann  "A", One ', "HOM", "F", 3, 1, 0, 0), ("2017", "Zoë\nTwo", None, "D", 2, 0, 0, 1),
+            ("2016", "Zoë", "AWY", None, 1, 0, 0, 0), ("2017", None, "HOM", "G", 1, 0, 0, 0)]
+    totals = spark.createDataFrame(
+        rows, "season string, player string, team string, position string, GP long, G long, A1 long, A2 long")
+    out = tempfile.mkdtemp(prefix="players-") + "/run"
+    found = publish_player_seasons(totals, out).orderBy("line").collect()
+    assert [tuple(r) for r in found] == [(k + 1, *rows[i]) for k, i in enumerate((2, 0, 1, 3))]
