@@ -280,6 +280,12 @@ def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
     return build(_plan(spark, root))
 
 
+def player_point_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, player, team and position: shares of the team's standings points."""
+    from rinkflow.operators.seasons import point_shares
+    return point_shares(player_season_totals(spark, root), team_season_standings(spark, root))
+
+
 def player_career_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per player id across seasons: games, seasons, goals, assists, PIM."""
     from rinkflow.plans.summaries import player_career_totals as build

@@ -148,3 +148,36 @@ def score_state_shots(ordered: DataFrame) -> DataFrame:
         count_if(F.col("d") > 0).alias("shots_leading"),
         count_if(F.col("d") == 0).alias("shots_tied"),
         count_if(F.col("d") < 0).alias("shots_trailing"))
+
+
+# What one game played weighs in a team's defence, by position.
+DEFENCE_WEIGHTS = {"F": 1.0, "D": 2.0, "G": 6.0}
+
+
+def point_shares(totals: DataFrame, standings: DataFrame) -> DataFrame:
+    """Share out each team's standings points (two a win, one a tie) among its players.
+
+    A team's points split into offence and defence by how its goals for and
+    against compare with the season's average team. Offensive points go to
+    players by goals and half their assists, defensive ones by games played,
+    weighted by position. The shares of a team's players add up to its points; a
+    team whose goals have no known scorer shares its offence by games played.
+    """
+    season = Window.partitionBy("season")
+    attack = F.try_divide(F.col("GF") / F.col("GP"), F.sum("GF").over(season) / F.sum("GP").over(season))
+    leaks = F.try_divide(F.col("GA") / F.col("GP"), F.sum("GA").over(season) / F.sum("GP").over(season))
+    # Goals kept out count like goals scored: an average team splits evenly.
+    defence = F.greatest(2 - F.coalesce(leaks, F.lit(1.0)), F.lit(0.1))
+    attack = F.greatest(F.coalesce(attack, F.lit(1.0)), F.lit(0.1))
+    teams = standings.select("season", "team", (2 * F.col("W") + F.col("T")).alias("_points"),
+                             (attack / (attack + defence)).alias("_attack"))
+    team = Window.partitionBy("season", "team")
+    created = F.col("G") + (F.col("A1") + F.col("A2")) / 2
+    guarded = F.col("GP") * F.coalesce(*[F.when(F.col("position") == p, w) for p, w in DEFENCE_WEIGHTS.items()],
+                                       F.lit(1.0))
+    offensive = F.col("_points") * F.col("_attack") * F.coalesce(
+        F.try_divide(created, F.sum(created).over(team)), F.col("GP") / F.sum("GP").over(team))
+    defensive = F.col("_points") * (1 - F.col("_attack")) * guarded / F.sum(guarded).over(team)
+    return totals.join(teams, ["season", "team"]).select(
+        "season", "player", "team", "position", "GP", "G", "A1", "A2",
+        offensive.alias("OPS"), defensive.alias("DPS"), (offensive + defensive).alias("PS"))

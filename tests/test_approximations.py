@@ -191,3 +191,25 @@ def test_goalies_against_shots_counted_one_by_one(spark, data_dir):
         assert (row.shots, row.goals_against) == (shots, goals)
         assert row.xg_against == pytest.approx(chance, rel=1e-6)
         assert row.goals_per_xg == pytest.approx(goals / chance, rel=1e-6)
+
+
+def test_point_shares_add_up_to_the_standings(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    table = jobs.team_season_standings(spark, root).toPandas().set_index(["season", "team"])
+    shares = jobs.player_point_shares(spark, root).toPandas()
+    assert len(shares) and (shares[["OPS", "DPS"]] >= 0).all().all()
+    sums = shares.groupby(["season", "team"])["PS"].sum()
+    np.testing.assert_allclose(sums, (2 * table["W"] + table["T"]).reindex(sums.index))
+
+
+def test_point_shares_follow_goals_and_games(spark):
+    from rinkflow.operators.seasons import point_shares
+    totals = spark.createDataFrame(
+        [("2017", "Ann", "HOM", "F", 4, 3, 0, 0), ("2017", "Bea", "HOM", "D", 4, 0, 1, 1),
+         ("2017", "Cal", "AWY", None, 4, 0, 0, 0)],
+        "season string, player string, team string, position string, GP long, G long, A1 long, A2 long")
+    standings = spark.createDataFrame([("2017", "HOM", 4, 2, 0, 2, 4, 4), ("2017", "AWY", 4, 0, 2, 2, 4, 4)],
+                                      "season string, team string, GP long, W long, L long, T long, GF long, GA long")
+    found = {r.player: (r.OPS, r.DPS) for r in point_shares(totals, standings).collect()}
+    assert found == {"Ann": pytest.approx((2.25, 1.0)), "Bea": pytest.approx((0.75, 2.0)),
+                     "Cal": pytest.approx((1.0, 1.0))}
