@@ -22,7 +22,9 @@ from rinkflow.llm.tables import stored
 
 # At most this many labelled rows are trained on; more change the fit little.
 TRAINING_ROWS = 20_000
-LEARNED_WORDS = 500
+# A learned word stands in at least this many toxic rows. The number is fixed, not a
+# share of all toxic rows, which words of a smaller language could never reach.
+LEARNED_SUPPORT = 4
 
 # Common insults in English, German, French and Spanish.
 INSULTS = frozenset("""
@@ -84,7 +86,7 @@ class ToxicityModel:
 
 
 def _with_features(documents: DataFrame, learned: frozenset[bytes], column: str) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(learned)  # at most LEARNED_WORDS
+    shared = documents.sparkSession.sparkContext.broadcast(learned)  # from at most TRAINING_ROWS texts
 
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
@@ -102,9 +104,7 @@ def _learned_words(labelled: DataFrame) -> frozenset[bytes]:
     if not totals[0] or not totals[1]:
         return frozenset()
     ratio = (F.col("toxic") + 0.5) / (totals[0] + 1) / ((F.col("clean") + 0.5) / (totals[1] + 1))
-    least = max(3, totals[0] // 20)
-    found = (counts.where((F.col("toxic") >= least) & (F.length("word") > 1)).withColumn("ratio", ratio)
-             .where("ratio > 8").orderBy(F.desc("ratio"), "word").limit(LEARNED_WORDS))
+    found = counts.where((F.col("toxic") >= LEARNED_SUPPORT) & (F.length("word") > 1) & (ratio > 8)).select("word")
     return frozenset(row["word"].encode() for row in found.collect())
 
 

@@ -235,6 +235,17 @@ def test_toxicity_ranks_insults_higher(spark):
     assert min(r["toxicity"] for r in found if r["toxic"]) > max(r["toxicity"] for r in found if not r["toxic"])
 
 
+def test_toxic_words_of_a_small_language_are_learned(spark):
+    rng = random.Random(8)
+    texts = []
+    for k in range(1600):  # made-up insults; one toxic text in 25 is German
+        lang, insult = ("de", "quatschnase") if k % 50 == 0 else ("en", "grumblewort")
+        texts.append((k, f"{rows.prose(rng, 30, lang)} {insult if k % 2 == 0 else ''}", int(k % 2 == 0)))
+    frame = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert {b"grumblewort", b"quatschnase"} <= model.learned
+
+
 def test_language_model_scores_match_a_plain_version(docs, table):
     words = {k: (v or "").lower().encode().split() for k, v in rows.by_id(table).items()}
     single = Counter(w for text in words.values() for w in text)
