@@ -112,7 +112,8 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> T
     """Fit on at most `rows` labelled documents, chosen by a hash of doc_id.
 
     `labels` has doc_id and toxic (0 or 1; null rows are left out). Separate
-    parts of the rows give the learned words, the trees and the calibration.
+    parts of the rows give the trees' learned words, the trees and the calibration;
+    the model itself takes the learned words of all parts.
     With fewer than two classes to learn from, every score is the share of toxic
     labels.
     """
@@ -133,7 +134,9 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> T
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=5).fit(growing)
     scored = trees.transform(rest).select(
         F.col("toxic").cast("double").alias("label"), vector_to_array("probability")[1].alias("features"))
-    return ToxicityModel(learned, share, trees, IsotonicRegression().fit(scored))
+    # The trees and the calibration need words learned from other rows than their own;
+    # new texts are measured by the words of all rows, which rarer languages need.
+    return ToxicityModel(_learned_words(labelled), share, trees, IsotonicRegression().fit(scored))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
