@@ -1,18 +1,21 @@
 """Stupid-backoff language-model scores, computed with joins.
 
-Word pairs of all documents are counted in a table partitioned by pair. A pair
+All words and word pairs of all documents are counted in a table partitioned by
+word and pair; no word is left out, so the table grows with the documents. A pair
 seen often enough scores count(pair) / count(first word); any other backs off to
-0.4 times the frequency of its second word. Every document starts from the sum
-it would have if all its pairs backed off; joining its pairs to the count table
-adds what the seen pairs change.
+0.4 times the frequency of its second word. The table holds what each word adds
+if it backs off, and what each seen pair changes; joining the documents' words and
+pairs to it and adding up gives the scores.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,115 +23,94 @@ from rinkflow.llm.tables import stored
 from rinkflow.llm.text import hash_words, in_chunks
 
 BACKOFF = 0.4
-# Words beyond the most frequent ones are one unknown word, as in any model with
-# a closed vocabulary. Its table (1 MB) goes to every task.
-VOCABULARY = 1 << 16
 SEEN = 2
+# Stands for the second word where a single word is meant.
+NO_WORD = 0
 
 
-def _words(chunk: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts in a row, and where each text ends."""
-    split = [text.lower().encode("utf-8", "replace").split() for text in chunk]
-    return hash_words([w for words in split for w in words]), np.cumsum([len(words) for words in split])
-
-
-class Vocabulary:
-    """Frequent words by hash, with the share of all words that each makes up."""
+class Grams(NamedTuple):
+    """The distinct words and pairs of some texts, and the texts that each occurs in.
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int):
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        unknown = max(1, total - int(counts.sum()))
-        self.counts = np.append(counts[order], unknown).astype(np.float64)
-        self.total = max(1, total)
+    Gram k is (first[k], second[k]) and occurs in texts[ends[k - 1]:ends[k]], which
+    repeats a text as often as the gram occurs there.
+    """
 
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word; len(self.hashes) for unknown ones."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, len(self.hashes))
+    first: np.ndarray
+    second: np.ndarray
+    ends: np.ndarray
+    texts: np.ndarray
+    sizes: np.ndarray  # words of each text
 
 
-def vocabulary(documents: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """The `size` most frequent words of all texts, ties by hash."""
+def grams(chunk: list[str]) -> Grams:
+    """Words are runs between blanks, lower-cased, and told apart by 64-bit hashes."""
+    split = [text.lower().encode("utf-8", "replace").split() for text in chunk]
+    sizes = np.array([len(words) for words in split], np.int64)
+    text = np.repeat(np.arange(len(chunk)), sizes)
+    words, ids = np.unique(hash_words([w for held in split for w in held]).view(np.int64), return_inverse=True)
+    at = np.flatnonzero(text[:-1] == text[1:])
+    base = len(words) + 1  # second words count from 1; 0 is NO_WORD
+    codes = np.concatenate([ids * base, ids[at] * base + ids[at + 1] + 1])
+    order = np.argsort(codes)
+    codes = codes[order]
+    ends = np.append(np.flatnonzero(codes[1:] != codes[:-1]) + 1, len(codes)) if len(codes) else np.empty(0, np.int64)
+    first, second = np.divmod(codes[ends - 1], base)
+    return Grams(words[first], np.append(NO_WORD, words)[second], ends, np.concatenate([text, text[at]])[order], sizes)
+
+
+def _values(documents: DataFrame, seen: int) -> DataFrame:
+    """Per word its log score when backing off, and per seen pair what it changes."""
     def count(batches):
         for batch in batches:
             for chunk in in_chunks(batch["text"]):
-                words, found = np.unique(_words(chunk)[0].view(np.int64), return_counts=True)
-                yield pd.DataFrame({"word": words, "n": found})
-
-    counted = stored(documents.select("text").mapInPandas(count, "word long, n long")
-                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    top = counted.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    return Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total)
-
-
-def scored(documents: DataFrame, size: int = VOCABULARY, seen: int = SEEN) -> DataFrame:
+                found = grams(chunk)
+                yield pd.DataFrame({"first": found.first, "second": found.second, "n": np.diff(found.ends, prepend=0)})
+
+    single = F.col("second") == NO_WORD
+    counts = stored(documents.select("text").mapInPandas(count, "first long, second long, n long")
+                    .groupBy("first", "second").agg(F.sum("n").alias("n"))
+                    .where(single | (F.col("n") >= seen)), "gram-counts")
+    words = counts.where(single)
+    total = words.agg(F.sum("n")).first()[0] or 1
+    alone = lambda n: F.log(BACKOFF * F.col(n) / total)
+    before = words.select("first", F.col("n").alias("n_first"))
+    after = words.select(F.col("first").alias("second"), F.col("n").alias("n_second"))
+    pairs = counts.where(~single).join(before, "first").join(after, "second")
+    return stored(words.select("first", "second", alone("n").alias("value")).union(pairs.select(
+        "first", "second", F.log(F.col("n") / F.col("n_first")) - alone("n_second"))), "gram-values")
+
+
+def scored(documents: DataFrame, seen: int = SEEN) -> DataFrame:
     """Per document: doc_id, n_words and `score`, the mean log score of its words.
 
     Words are runs between blanks, lower-cased. Pairs count as seen from `seen`
-    occurrences in all documents on. The first word and pairs with an unknown
-    word always back off. A text without words has no score (null). Rows that
-    repeat a doc_id count as one document with all their words; rows without a
-    doc_id are counted but not scored.
+    occurrences in all documents on. The first word always backs off. A text
+    without words has no score (null). Rows that repeat a doc_id count as one
+    document with all their words; rows without a doc_id are counted but not
+    scored.
     """
-    if size > VOCABULARY:
-        raise ValueError(f"at most {VOCABULARY} words can be numbered in pairs")
-    base = VOCABULARY
-    words = vocabulary(documents, size)
-    shared = documents.sparkSession.sparkContext.broadcast(words)
-
-    def numbered(texts: pd.Series):
-        """Per chunk: word ids, the text each belongs to, and where known pairs begin."""
-        known = shared.value
-        for chunk in in_chunks(texts):
-            hashes, ends = _words(chunk)
-            ids, sizes = known.ids(hashes), np.diff(ends, prepend=0)
-            text = np.repeat(np.arange(len(chunk)), sizes)
-            seen = ids < len(known.hashes)
-            yield ids, sizes, text, np.flatnonzero((text[:-1] == text[1:]) & seen[:-1] & seen[1:])
-
-    def count_pairs(batches):
-        for batch in batches:
-            found = [ids[at] * base + ids[at + 1] for ids, _, _, at in numbered(batch["text"])]
-            if found:
-                pairs, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"pair": pairs, "n": n})
-
     def take_apart(batches):
-        known = shared.value
-        single = np.log(BACKOFF * known.counts / known.total)
         for batch in batches:
             start = 0
-            for ids, sizes, text, at in numbered(batch["text"]):
-                docs = batch["doc_id"].iloc[start:start + len(sizes)].to_numpy()
-                start += len(sizes)
-                # One row per document with its words and the sum if all back off. Its
-                # negative pair number matches nothing and spreads these rows evenly.
-                yield pd.DataFrame({"doc_id": docs, "pair": -1 - len(ids) * 1000 - np.arange(len(sizes)),
-                                    "n": sizes, "base": np.bincount(text, single[ids], len(sizes))})
-                pairs, n = np.unique(text[at] * base ** 2 + ids[at] * base + ids[at + 1], return_counts=True)
-                yield pd.DataFrame({"doc_id": docs[pairs // base ** 2], "pair": pairs % base ** 2,
-                                    "n": n, "base": 0.0})
-
-    @F.pandas_udf("double")
-    def gain(pair: pd.Series, count: pd.Series) -> pd.Series:
-        known = shared.value
-        first, second = np.divmod(pair.to_numpy(), base)
-        return pd.Series(np.log(count.to_numpy() / known.counts[first])
-                         - np.log(BACKOFF * known.counts[second] / known.total))
-
-    counts = documents.select("text").mapInPandas(count_pairs, "pair long, n long")
-    table = stored(counts.groupBy("pair").agg(F.sum("n").alias("count")).where(F.col("count") >= seen)
-                   .select("pair", gain("pair", "count").alias("gain")), "pair-counts")
+            for chunk in in_chunks(batch["text"].to_pylist()):
+                found = grams(chunk)
+                docs = batch["doc_id"].slice(start, len(chunk))
+                start += len(chunk)
+                # Texts without words come under a gram that the table doesn't have.
+                empty = np.flatnonzero(found.sizes == 0)
+                ends = np.concatenate([[0], found.ends, [len(found.texts) + len(empty)]])
+                held = docs.take(pa.array(np.concatenate([found.texts, empty])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(found.first, NO_WORD)), pa.array(np.append(found.second, NO_WORD)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), held)], ["first", "second", "docs"])
+
     kind = documents.schema["doc_id"].dataType.simpleString()
-    pairs = (documents.where("doc_id is not null").select("doc_id", "text")
-             .mapInPandas(take_apart, f"doc_id {kind}, pair long, n long, base double"))
-    whole = F.col("pair") < 0
-    totals = (pairs.join(table.hint("shuffle_hash"), "pair", "left").groupBy("doc_id")
-              .agg(F.sum(F.when(whole, F.col("n")).otherwise(0)).alias("n_words"),
-                   F.sum(F.col("base") + F.coalesce(F.col("n") * F.col("gain"), F.lit(0.0))).alias("total")))
+    # One row per gram and chunk of texts, so that a common word isn't a row per document.
+    held = (documents.where("doc_id is not null").select("doc_id", "text")
+            .mapInArrow(take_apart, f"first long, second long, docs array<{kind}>"))
+    found = held.join(_values(documents, seen).hint("shuffle_hash"), ["first", "second"], "left")
+    totals = (found.select(F.explode("docs").alias("doc_id"), "value",
+                           ((F.col("second") == NO_WORD) & F.col("value").isNotNull()).cast("long").alias("word"))
+              .groupBy("doc_id").agg(F.sum("word").alias("n_words"), F.sum("value").alias("total")))
     score = (F.col("total") - math.log(BACKOFF)) / F.col("n_words")
     return totals.select("doc_id", "n_words", F.when(F.col("n_words") > 0, score).alias("score"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CHUNK_CHARS = 2_000_000
 
 
-def in_chunks(texts: pd.Series) -> Iterator[list[str]]:
+def in_chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """The texts in order, in lists of bounded total length; null becomes empty."""
     chunk, size = [], 0
     for text in texts:

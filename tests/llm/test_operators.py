@@ -247,7 +247,19 @@ def test_toxic_words_of_a_small_language_are_learned(spark):
 
 
 def test_language_model_scores_match_a_plain_version(docs, table):
-    words = {k: (v or "").lower().encode().split() for k, v in rows.by_id(table).items()}
+    _check_language_model(docs, rows.by_id(table))
+
+
+def test_language_model_counts_every_word_of_a_large_vocabulary(spark):
+    rng = random.Random(3)
+    texts = {k: " ".join(f"w{rng.randrange(100_000)} and w{k * 1000 + i} then" for i in range(1000)) for k in range(90)}
+    texts[90] = texts[89]  # its rare pairs are seen twice
+    assert len({w for text in texts.values() for w in text.split()}) > 1 << 16
+    _check_language_model(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
+
+
+def _check_language_model(docs, texts):
+    words = {k: (v or "").lower().encode().split() for k, v in texts.items()}
     single = Counter(w for text in words.values() for w in text)
     pairs = Counter(p for text in words.values() for p in zip(text, text[1:]))
     total = sum(single.values())
