@@ -16,8 +16,6 @@ from rinkflow.operators import (documents, feed, geometry, players, plays,
 from rinkflow.plans.games import GamePlan
 from rinkflow.sources.tables import Tables
 
-DEFAULT_SEASON = "20162017"
-DEFAULT_DAY = ("40825", 2015, 11, 6)
 
 
 def _plan(spark: SparkSession, root: str, only: DataFrame | None = None, **kw) -> GamePlan:
@@ -446,16 +444,16 @@ def page_game_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_schedule_ids(spark: SparkSession, root: str,
-                        season: str = DEFAULT_SEASON) -> DataFrame:
-    """Distinct game ids on a season's team schedule pages."""
+                        season: str | None = None) -> DataFrame:
+    """Per season: distinct game ids on its team schedule pages."""
     t = Tables(spark, root)
     return schedule.season_schedule_ids(t.schedule_pages, t.league_seasons, season)
 
 
-def day_schedule_ids(spark: SparkSession, root: str, league_id: str = DEFAULT_DAY[0],
-                     year: int = DEFAULT_DAY[1], month: int = DEFAULT_DAY[2],
-                     day: int = DEFAULT_DAY[3]) -> DataFrame:
-    """Game ids of one day schedule page in page order."""
+def day_schedule_ids(spark: SparkSession, root: str, league_id: str | None = None,
+                     year: int | None = None, month: int | None = None,
+                     day: int | None = None) -> DataFrame:
+    """Per day schedule page: its game ids in page order."""
     return schedule.day_schedule_ids(Tables(spark, root).schedule_pages,
                                      league_id, year, month, day)
 
@@ -491,8 +489,8 @@ def unlanded_scheduled_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_fetch_list(spark: SparkSession, root: str,
-                        season: str = DEFAULT_SEASON) -> DataFrame:
-    """Document URLs to fetch for a season's unlanded games."""
+                        season: str | None = None) -> DataFrame:
+    """Per season: document URLs to fetch for its unlanded games."""
     t = Tables(spark, root)
     return schedule.document_fetch_list(t.schedule_pages, t.league_seasons,
                                         t.game_docs, season)

@@ -42,27 +42,35 @@ def scheduled_games(pages: DataFrame, seasons: DataFrame, pattern: str = GAME_LI
     return ids.groupBy("season", "game_id").agg(F.count_distinct("url").alias("pages"))
 
 
-def season_schedule_ids(pages: DataFrame, seasons: DataFrame, season: str,
+def season_schedule_ids(pages: DataFrame, seasons: DataFrame, season: str | None = None,
                         pattern: str = GAME_LINK) -> DataFrame:
-    """The scheduled games of one season; an unknown season gives no rows."""
-    return scheduled_games(pages, seasons.where(F.col("season") == season), pattern).drop("season")
+    """The scheduled games of all seasons, or of one; an unknown season gives no rows."""
+    if season is not None:
+        seasons = seasons.where(F.col("season") == season)
+    return scheduled_games(pages, seasons, pattern)
 
 
-def day_schedule_ids(pages: DataFrame, league_id: str, year: int, month: int,
-                     day: int, pattern: str = GAME_LINK) -> DataFrame:
-    """Game ids on one day page in page order, duplicates kept.
+def day_schedule_ids(pages: DataFrame, league_id: str | None = None, year: int | None = None,
+                     month: int | None = None, day: int | None = None, pattern: str = GAME_LINK) -> DataFrame:
+    """Per day page: its game ids in page order, duplicates kept.
 
-    Of several fetches of the page, the latest (ties to highest page_id).
+    Of several fetches of a page, the latest (ties to highest page_id). By
+    default all pages; each argument keeps those that agree with it.
     """
-    path = f"/schedule/day/league_instance/{league_id}/{int(year)}/{int(month)}/{int(day)}"
-    day_pages = pages.where(
-        (F.col("kind") == "day") & (F.col("http_status") == 200)
-        & (F.regexp_extract("url", r"^[a-z]+://[^/]*(/[^?#]*)", 1) == path))
-    latest = day_pages.groupBy().agg(
+    path = r"^[a-z]+://[^/]*/schedule/day/league_instance/([^/?#]+)/(\d{4})/(\d{1,2})/(\d{1,2})(?:[?#]|$)"
+    part = lambda k: F.regexp_extract("url", path, k)
+    number = lambda k: F.when(part(k) != "", part(k)).cast("int")
+    found = pages.where((F.col("kind") == "day") & (F.col("http_status") == 200) & F.col("url").rlike(path)).select(
+        part(1).alias("league_id"), number(2).alias("year"), number(3).alias("month"), number(4).alias("day"),
+        "html", "fetched_at", "page_id")
+    for name, value in (("league_id", league_id), ("year", year), ("month", month), ("day", day)):
+        if value is not None:
+            found = found.where(F.col(name) == value)
+    latest = found.groupBy("league_id", "year", "month", "day").agg(
         F.max_by("html", F.struct("fetched_at", "page_id")).alias("html"))
-    return latest.where(F.col("html").isNotNull()).select(F.posexplode(
+    return latest.select("league_id", "year", "month", "day", F.posexplode(
         F.regexp_extract_all("html", F.lit(pattern), 0)).alias("pos", "game_id")) \
-        .select((F.col("pos") + 1).cast("int").alias("pos"), "game_id")
+        .withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 
 def schedule_crawl_frontier(teams: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -142,9 +150,9 @@ def unlanded_scheduled_games(pages: DataFrame, docs: DataFrame,
 
 
 def document_fetch_list(pages: DataFrame, seasons: DataFrame, docs: DataFrame,
-                        season: str) -> DataFrame:
-    """Scheduled games of a season not landed yet, with the URL to fetch."""
-    ids = season_schedule_ids(pages, seasons, season).select("game_id")
+                        season: str | None = None) -> DataFrame:
+    """Scheduled games of all seasons, or of one, not landed yet, with the URL to fetch."""
+    ids = season_schedule_ids(pages, seasons, season).select("season", "game_id")
     landed = docs.select("game_id").distinct()
     missing = ids.join(landed, "game_id", "left_anti")
-    return missing.select("game_id", F.concat(F.lit(DOCUMENT_URL), "game_id").alias("url"))
+    return missing.select("season", "game_id", F.concat(F.lit(DOCUMENT_URL), "game_id").alias("url"))

@@ -96,7 +96,10 @@ def test_day_page_lists_ids_of_its_latest_good_fetch_in_order(spark):
                            (url.format(3), "day", 200, ["10000002", "10000001", "10000002", "123456789"]),
                            (url.format(3), "day", 503, []), (url.format(30), "day", 200, ["10000005"])])
     found = schedule.day_schedule_ids(pages, "7", 2017, 10, 3).orderBy("pos").collect()
-    assert [tuple(r) for r in found] == [(1, "10000002"), (2, "10000001"), (3, "10000002")]
+    third = [("7", 2017, 10, 3, 1, "10000002"), ("7", 2017, 10, 3, 2, "10000001"), ("7", 2017, 10, 3, 3, "10000002")]
+    assert [tuple(r) for r in found] == third
+    every = schedule.day_schedule_ids(pages).orderBy("day", "pos").collect()
+    assert [tuple(r) for r in every] == [*third, ("7", 2017, 10, 30, 1, "10000005")]
     seasons = spark.createDataFrame([("9001", "20172018", "7", "regular"), ("9002", "20172018", "7", "playoffs"),
                                      ("9003", "summer", "7", "regular")], LEAGUE_SEASONS)
     left = {r.url for r in schedule.day_crawl_frontier(seasons, pages).collect()}
