@@ -192,6 +192,27 @@ def test_license_notices_are_found_in_long_texts(spark):
         assert [x["name"] for x in r["licenses"]] == ([expected] if expected else []), r["doc_id"]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Copyright 2020 A. Writer. All rights reserved.", ["proprietary"]),
+    ("All rights reserved", ["proprietary"]),
+    ("all rights are reserved", []),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+     "option) any later version.", ["LGPL-2.1-header"]),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+     "later version.", ["GPL-3.0-header"]),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met:", ["BSD-redistribution"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice", ["ISC-permission"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+])
+def test_usual_notices_are_found(spark, text, names):
+    found = licenses.with_licenses(spark.createDataFrame([(text,)], "text string")).first()
+    assert [x["name"] for x in found["licenses"]] == names
+
+
 # Made-up addresses and numbers; none of them belongs to anyone.
 PERSONAL = [
     "mail a.b@c-d.example.org, x@y, @z.de, p@q.r.s. and u@v.w_k@l.mn",
