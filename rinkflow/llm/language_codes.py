@@ -73,8 +73,9 @@ def fit(documents: DataFrame) -> LanguageCodes:
 
     Each task adds up the trigram counts per language, so what reaches the
     driver is one count vector per language, whatever the number of rows.
-    Half of the rows (by text hash) give the classifiers, the other half the
-    reliability of each bit. Without any usable row the model knows no language.
+    All rows give the classifiers. A bit's weight in decoding comes from how well it
+    separates these languages' profiles; it is not measured on further texts.
+    Without any usable row the model knows no language.
     """
     def add_up(batches):
         sums: dict[str, np.ndarray] = {}
