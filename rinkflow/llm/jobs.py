@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.llm import (decontamination, language_codes, language_model, licenses, mixing,
-                          near_duplicates, personal_data, quality, toxicity)
+                          near_duplicates, personal_data, quality, secret_scan, toxicity)
+from rinkflow.llm.collocations import collocations
 from rinkflow.llm.line_store import LineStore
 from rinkflow.llm.tables import read
 from rinkflow.llm.text import held_out
@@ -74,9 +75,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
-def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: counts and spans of personal data in its text."""
-    checked = tuple(personal_data.PATTERNS)
+def _counted_spans(found: DataFrame, checked: tuple[str, ...]) -> DataFrame:
+    """Counts per kind that has a pattern, the digest of their spans, and all spans as text."""
     spans = F.col("spans")
     count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
@@ -84,9 +84,25 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(held, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base = F.filter(spans, lambda s: s["kind"].isin(*checked))
-    return personal_data.personal_data(read(spark, root, "documents").select("doc_id", "text")).select(
-        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in checked],
-        F.sha2(joined(base), 256).alias("base_sha256"), joined(spans).alias("spans"))
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in checked],
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: counts and spans of personal data in its text."""
+    found = personal_data.personal_data(read(spark, root, "documents").select("doc_id", "text"))
+    return _counted_spans(found, tuple(personal_data.PATTERNS))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: counts and spans of passwords, keys and other random tokens in its text."""
+    found = secret_scan.secrets(read(spark, root, "documents").select("doc_id", "text"))
+    return _counted_spans(found, tuple(secret_scan.KINDS))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the phrases whose words belong together most, best first."""
+    return collocations(read(spark, root, "documents").select("text", "lang"))
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

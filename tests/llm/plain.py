@@ -112,3 +112,60 @@ def personal_spans(text: str | None) -> dict[str, list[tuple[int, int]]]:
 
 def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def collocations(rows: list[tuple[str | None, str | None]], least: int, top: int) -> list[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) of (text, lang) rows."""
+    counts, sizes = collections.defaultdict(collections.Counter), collections.Counter()
+    for text, lang in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            sizes[lang] += len(words)
+            for size in range(1, 5):
+                counts[lang].update(tuple(words[k:k + size]) for k in range(len(words) - size + 1))
+    result = []
+    for lang, found in counts.items():
+        frequent = {phrase: n for phrase, n in found.items() if len(phrase) > 1 and n >= least}
+        covered = collections.Counter()
+        for phrase, n in frequent.items():
+            for size in range(2, len(phrase)):
+                for k in range(len(phrase) - size + 1):
+                    covered[phrase[k:k + size]] = max(covered[phrase[k:k + size]], n)
+        ranked = []
+        for phrase, n in frequent.items():
+            if 100 * covered[phrase] < 80 * n:
+                parts = [(found[phrase[:k]], found[phrase[k:]]) for k in range(1, len(phrase))]
+                score, k = min((2_000_000 * n // sum(part), k) for k, part in enumerate(parts))
+                ranked.append((-score, -n, " ".join(phrase).encode(), parts[k]))
+        for rank, (score, n, phrase, part) in enumerate(sorted(ranked)[:top], 1):
+            result.append((lang, rank, phrase.decode(), -n, *part, sizes[lang], -score))
+    return sorted(result)
+
+
+def beginnings(turns: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """(conv_id, depth, parent, conversations, children, leaves, saved, ids that end there) per node."""
+    members = collections.defaultdict(list)
+    for conversation, held in turns.items():
+        for depth in range(len(held) + 1):
+            members[tuple(held[:depth])].append(conversation)
+    children = collections.Counter(node[:-1] for node in members if node)
+    leaves, saved = collections.Counter(), collections.Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1]) if node else 0
+            leaves[node[:depth]] += not children[node]
+    return sorted((min(ids), len(node), min(members[node[:-1]]) if node else -1, len(ids), children[node], leaves[node],
+                   saved[node], ",".join(str(c) for c in sorted(ids) if len(turns[c]) == len(node)))
+                  for node, ids in members.items())
+
+
+def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of the known forms, by start and then kind."""
+    name = "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in word)
+                    for word in ("password", "passwd", "secret", "token", "api_?key"))
+    kinds = [("assign", rf"""({name})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+             ("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), ("hex", r"[0-9a-f]+", lambda m: len(m[0]) >= 24)]
+    found = [(m.start(), k, kind, m.end()) for k, (kind, pattern, valid) in enumerate(kinds)
+             for m in re.finditer(pattern, text or "") if valid(m)]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
