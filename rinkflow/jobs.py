@@ -584,42 +584,49 @@ def live_play_by_play(spark: SparkSession, root: str) -> DataFrame:
     return live.read_live_pbp(spark, f"{base}/pbp")
 
 
-def play_table_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge documents into a flat play table batch by batch; final table."""
+def play_table_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge documents into the flat play table below ``out`` batch by batch; final table."""
     from rinkflow.plans.landing import run_merge
     from rinkflow.session import run_folder
-    base = run_folder(spark, "play_table_merge")
-    return run_merge(spark, Tables(spark, root).game_docs, base)
+    return run_merge(spark, Tables(spark, root).game_docs, out or run_folder(spark, "play_table_merge"))
 
 
 def season_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write per-season CSV files of plays, team games and player games; list them."""
+    """Write per-season CSV files of plays, team games and player games; list them.
+
+    Files lie below ``out`` (by default a new folder); a rerun replaces what its
+    readers see (``plans.landing.latest_folder``).
+    """
     from rinkflow.plans import landing, pbp, summaries
-    from rinkflow.session import run_folder
-    plan = _plan(spark, root)
-    return landing.season_csv_export({
+    folder, commit = landing.new_version(spark, out, "season_csv_export")
+    plan = _plan(spark, root).store(f"{folder}/enriched")
+    listed = landing.season_csv_export({
         "play_by_play": pbp.play_by_play(plan),
         "team_games": summaries.team_game_summary(plan),
         "player_games": summaries.player_game_summary(plan),
-    }, out or run_folder(spark, "season_csv_export"))
+    }, folder)
+    commit()
+    return listed
 
 
 def season_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build all scheduled games of every season and report what became of each.
 
-    Writes play-by-play, player games and team games by season to ``out`` (by
-    default a new folder per run, which must not exist yet).
+    Writes play-by-play, player games and team games by season below ``out`` (by
+    default a new folder); a rerun replaces the tables for their readers
+    (``plans.landing.latest_folder``).
     """
     from rinkflow.plans import landing, pbp, summaries
-    from rinkflow.session import run_folder
     t = Tables(spark, root)
     scheduled = schedule.scheduled_games(t.schedule_pages, t.league_seasons).drop("pages")
-    plan = _plan(spark, root, only=scheduled)
+    folder, commit = landing.new_version(spark, out, "season_build")
+    plan = _plan(spark, root, only=scheduled).store(f"{folder}/enriched")
     landing.write_seasons({
         "play_by_play": pbp.play_by_play(plan),
         "player_games": summaries.player_game_summary(plan),
         "team_games": summaries.team_game_summary(plan),
-    }, out or run_folder(spark, "season_build"))
+    }, folder)
+    commit()
     counts = teams.team_game_counts(plan.simple_kept, ("game_id", "home_team", "away_team"))
     return landing.build_report(scheduled, t.game_docs, counts)
 
@@ -627,10 +634,40 @@ def season_build(spark: SparkSession, root: str, out: str | None = None) -> Data
 def published_season_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish play-by-play per season and the player-season table as CSV; the latter's lines.
 
-    Writes to ``out`` (by default a new folder per run, which must not exist yet).
+    Files lie below ``out`` (by default a new folder); a rerun replaces them for
+    their readers (``plans.landing.latest_folder``).
     """
     from rinkflow.plans import landing, pbp
+    from rinkflow.plans.summaries import player_season_totals as totals
+    folder, commit = landing.new_version(spark, out, "published_season_files")
+    plan = _plan(spark, root).store(f"{folder}/enriched")
+    landing.season_csv_export({"play_by_play": pbp.play_by_play(plan)}, folder)
+    lines = landing.publish_player_seasons(totals(plan), f"{folder}/player_seasons")
+    commit()
+    return lines
+
+
+def season_releases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the season files month by month as documents land; what every release changed.
+
+    Releases lie below ``out`` (by default a new folder), where a later run goes
+    on with the months that have come since (``plans.releases``).
+    """
+    from rinkflow.plans.releases import publish_releases
+    from rinkflow.session import run_folder
+    t = Tables(spark, root)
+    return publish_releases(spark, t.game_docs, t.league_seasons, out or run_folder(spark, "season_releases"))
+
+
+def standings_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How each landed document changed the standings: the figures of its teams after it.
+
+    The standings lie below ``out`` (by default a new folder), where a later run
+    goes on with the documents that have landed since (``plans.standings``).
+    """
+    from rinkflow.plans.standings import Standings
     from rinkflow.session import run_folder
-    out = out or run_folder(spark, "published_season_files")
-    landing.season_csv_export({"play_by_play": pbp.play_by_play(_plan(spark, root))}, out)
-    return landing.publish_player_seasons(player_season_totals(spark, root), f"{out}/player_seasons")
+    t = Tables(spark, root)
+    standings = Standings(spark, out or run_folder(spark, "standings_history"))
+    standings.apply(t.game_docs, t.league_seasons)
+    return standings.history()

@@ -29,6 +29,16 @@ def current_documents(docs: DataFrame) -> DataFrame:
             .where("_rank = 1").drop("_rank"))
 
 
+def with_season_label(docs: DataFrame, seasons: DataFrame, column: str) -> DataFrame:
+    """Add the season label of each document's first play with a known sub-season; null if none."""
+    labels = seasons.agg(F.map_from_entries(F.collect_list(F.struct(
+        "subseason_id", F.substring("season", 1, 4)))).alias("_labels"))
+    # The season table has a few rows per year; each document looks its plays up in it.
+    known = F.transform("plays.play_actions.subseason_id", lambda i: F.try_element_at("_labels", i))
+    first = F.get(F.filter(known, lambda label: label.isNotNull()), 0)
+    return docs.join(F.broadcast(labels)).withColumn(column, first).drop("_labels")
+
+
 def document_versions(docs: DataFrame) -> DataFrame:
     """Per game: the current document's metadata and the number of versions."""
     w = Window.partitionBy("game_id")

@@ -175,10 +175,10 @@ def team_mirror_check(rows: DataFrame) -> DataFrame:
     return g.select("game_id", broken.cast("int").alias("broken")).where("broken > 0")
 
 
-def team_season_standings(counts: DataFrame) -> DataFrame:
+def team_season_standings(counts: DataFrame, keys=("season", "team")) -> DataFrame:
     """Per season and team: games, wins, losses, ties, goals for/against."""
     gf, ga = F.col("GF"), F.col("GA")
-    return counts.groupBy("season", "team").agg(
+    return counts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("GP"),
         F.count(F.when(gf > ga, 1)).alias("W"),
         F.count(F.when(gf < ga, 1)).alias("L"),

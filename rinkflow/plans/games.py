@@ -37,6 +37,13 @@ class GamePlan:
         self.period_seconds = period_seconds
         self.penalty_minutes = penalty_minutes
 
+    def store(self, folder: str) -> GamePlan:
+        """Write the enriched plays once; every later stage of this plan reads them back."""
+        self.seasoned.write.parquet(folder)
+        back = self.tables.league_seasons.sparkSession.read.schema(self.seasoned.schema).parquet(folder)
+        self.seasoned = self.simple = back
+        return self
+
     @cached_property
     def current(self) -> DataFrame:
         return documents.current_documents(self.tables.game_docs)

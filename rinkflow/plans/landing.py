@@ -1,18 +1,23 @@
 """Writing jobs: current documents, the merged play table and CSV exports.
 
 Every run writes to folders of its own below the one the caller names (on a
-cluster, a shared file system) and replaces nothing; the same input gives the
-same content.
+cluster, a shared file system) and deletes nothing. Tables that a rerun replaces
+are read through the manifest of the latest run; the same input gives the same
+content.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkflow.functions.columns import kept_type
 from rinkflow.operators import documents
 from rinkflow.plans.summaries import PUBLISHED_NAMES
+from rinkflow.session import run_folder
+from rinkflow.sources.versions import Versions
 
 
 def land_documents(docs: DataFrame, seasons: DataFrame, out: str) -> None:
@@ -23,14 +28,8 @@ def land_documents(docs: DataFrame, seasons: DataFrame, out: str) -> None:
     none). ``<out>/quarantine``: the games without plays and why, read from the
     written documents. ``out`` must not exist yet.
     """
-    current = documents.document_versions(docs)
-    labels = seasons.select(F.collect_list(F.struct(
-        F.col("subseason_id").alias("id"), F.substring("season", 1, 4).alias("label"))).alias("_labels"))
-    # The season table has a few rows per year; each document looks its plays up in it.
-    known = F.transform("plays", lambda p: F.get(F.filter(
-        "_labels", lambda s: s["id"] == p["play_actions"]["subseason_id"]), 0)["label"])
-    first = F.get(F.filter(known, lambda label: label.isNotNull()), 0)
-    keyed = current.join(labels).withColumn("season", F.coalesce(first, F.lit("unknown"))).drop("_labels")
+    current = documents.with_season_label(documents.document_versions(docs), seasons, "season")
+    keyed = current.withColumn("season", F.coalesce("season", F.lit("unknown")))
     # Spread each season over many tasks (a season can be most of the data);
     # sorting within tasks keeps one open file per task at a time.
     (keyed.repartition("season", "game_id").sortWithinPartitions("season")
@@ -50,53 +49,85 @@ def flatten_for_merge(docs: DataFrame) -> DataFrame:
                     F.col("p.team_id").alias("team_id"), "doc_id", "landed_at")
 
 
+def new_version(spark: SparkSession, out: str | None, job: str) -> tuple[str, Callable[[], None]]:
+    """A folder for a run's tables below ``out``, and what makes them the version that readers see."""
+    store = Versions(spark, out or run_folder(spark, job))
+    folder = store.new_folder()
+    return folder, lambda: store.commit({"folder": folder})
+
+
+def latest_folder(spark: SparkSession, out: str) -> str:
+    """The folder with the tables of the latest complete run below ``out``."""
+    found = Versions(spark, out).latest()
+    if found is None:
+        raise FileNotFoundError(f"no complete run below {out}")
+    return found["folder"]
+
+
 VERSION = "game_id string, doc_id bigint, landed_at timestamp"
 
 
 class PlayTable:
-    """A flat play table that follows re-landed documents.
+    """A flat play table that follows re-landed documents, also from one run to the next.
 
     Each batch appends the plays of the versions it brings and a row per version,
     so a batch never rewrites what is stored. Readers take, per game, the plays
     of its latest version; a latest version without plays leaves none. Versions
-    that are stored already or are older than the stored one are passed over.
+    that are stored already or are older than the stored one are passed over. A
+    batch that dies halfway changes nothing and can be applied again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self.batches = 0
+        self.store = Versions(spark, path)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        paths = [f"{self.path}/{name}/{k}" for k in range(self.batches)]
+    def batches(self) -> list[str]:
+        """The folders of the batches that make up the table."""
+        return (self.store.latest() or {"batches": []})["batches"]
+
+    def _read(self, batches: list[str], name: str, schema: str) -> DataFrame:
+        paths = [f"{batch}/{name}" for batch in batches]
         return (self.spark.read.schema(schema).parquet(*paths) if paths
                 else self.spark.createDataFrame([], schema))
 
-    def versions(self) -> DataFrame:
-        """The latest stored version of every game."""
+    def _versions(self, batches: list[str]) -> DataFrame:
         newest = F.max(F.struct("landed_at", "doc_id")).alias("v")
-        return self._read("versions", VERSION).groupBy("game_id").agg(newest).select(
+        return self._read(batches, "versions", VERSION).groupBy("game_id").agg(newest).select(
             "game_id", "v.doc_id", "v.landed_at")
 
+    def versions(self) -> DataFrame:
+        """The latest stored version of every game."""
+        return self._versions(self.batches())
+
     def apply(self, docs: DataFrame) -> None:
         """Merge one batch of landed documents."""
-        stored = self.versions().select("game_id", F.struct("landed_at", "doc_id").alias("_stored"))
+        batches, folder = self.batches(), self.store.new_folder()
+        stored = self._versions(batches).select("game_id", F.struct("landed_at", "doc_id").alias("_stored"))
         newer = (documents.current_documents(docs).join(stored, "game_id", "left")
                  .where(F.col("_stored").isNull() | (F.struct("landed_at", "doc_id") > F.col("_stored")))
                  .drop("_stored"))
-        versions = f"{self.path}/versions/{self.batches}"
-        newer.select("game_id", "doc_id", "landed_at").write.parquet(versions)
+        newer.select("game_id", "doc_id", "landed_at").write.parquet(f"{folder}/versions")
         # The plays of exactly the versions just written.
-        chosen = self.spark.read.schema(VERSION).parquet(versions).select("game_id", "doc_id")
-        flatten_for_merge(docs.join(chosen, ["game_id", "doc_id"], "left_semi")).write.parquet(
-            f"{self.path}/plays/{self.batches}")
-        self.batches += 1
+        chosen = self.spark.read.schema(VERSION).parquet(f"{folder}/versions").select("game_id", "doc_id")
+        flatten_for_merge(docs.join(chosen, ["game_id", "doc_id"], "left_semi")).write.parquet(f"{folder}/plays")
+        self.store.commit({"batches": [*batches, folder]})
+
+    def compact(self) -> None:
+        """Write the current content as a single batch; readers see the same rows, from fewer files."""
+        batches, folder = self.batches(), self.store.new_folder()
+        self._versions(batches).write.parquet(f"{folder}/versions")
+        self._plays(batches).write.parquet(f"{folder}/plays")
+        self.store.commit({"batches": [folder]})
+
+    def _plays(self, batches: list[str]) -> DataFrame:
+        rows = self._read(batches, "plays", VERSION + ", source_pos int, play_index string, play_type string, team_id string")
+        current = self._versions(batches).select("game_id", "doc_id")
+        return rows.join(current, ["game_id", "doc_id"], "left_semi").select(
+            "game_id", "source_pos", "play_index", "play_type", "team_id", "doc_id", "landed_at")
 
     def plays(self) -> DataFrame:
         """All plays of every game's latest version."""
-        rows = self._read("plays", VERSION + ", source_pos int, play_index string, play_type string, team_id string")
-        return rows.join(self.versions().select("game_id", "doc_id"), ["game_id", "doc_id"], "left_semi").select(
-            "game_id", "source_pos", "play_index", "play_type", "team_id", "doc_id", "landed_at")
+        return self._plays(self.batches())
 
 
 def run_merge(spark: SparkSession, docs: DataFrame, out: str, batches: int = 4) -> DataFrame:
@@ -149,10 +180,8 @@ def publish_player_seasons(totals: DataFrame, out: str) -> DataFrame:
     place. ``out`` must not exist yet.
     """
     order = [F.col(c).asc_nulls_last() for c in PUBLISHED_ORDER]
-    options = {"header": True, "nullValue": "NA", "escape": '"', "multiLine": True,
-               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    totals.orderBy(*order).write.options(**options).csv(out)
-    back = totals.sparkSession.read.schema(totals.schema).options(**options).csv(out)
+    totals.orderBy(*order).write.options(**CSV).csv(out)
+    back = totals.sparkSession.read.schema(totals.schema).options(**CSV).csv(out)
     # A row's line is its place in its season after all rows of earlier seasons.
     sizes = back.groupBy("season").agg(F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy(F.col("season").asc_nulls_last())
@@ -163,6 +192,20 @@ def publish_player_seasons(totals: DataFrame, out: str) -> DataFrame:
             .select((F.col("_before") + F.col("_place")).alias("line"), *totals.columns))
 
 
+# Texts come back from these files exactly as they went in; a null is written NA.
+CSV = {"header": True, "nullValue": "NA", "escape": '"', "multiLine": True,
+       "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str, folders: tuple[str, ...]) -> None:
+    """Write a table with the published column names, in the order of its games, one folder per value."""
+    order = [c for c in ("game_id", "game_seconds", "Team", "Player") if c in df.columns]
+    # Ranges of games keep the files of a season in order, whatever their number.
+    (df.repartitionByRange(*folders, "game_id").sortWithinPartitions(*folders, *order)
+     .withColumnsRenamed({k: v for k, v in PUBLISHED_NAMES.items() if k in df.columns})
+     .write.options(**CSV).partitionBy(*folders).csv(path))
+
+
 def season_csv_export(tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Write tables as CSV, one folder per season, and list what was written.
 
@@ -173,17 +216,12 @@ def season_csv_export(tables: dict[str, DataFrame], out: str) -> DataFrame:
     """
     listed = None
     for name, df in tables.items():
-        order = [c for c in ("game_id", "game_seconds", "Team", "Player") if c in df.columns]
-        renamed = df.withColumn("of_season", F.coalesce(F.col("Season").cast("string"), F.lit("NA")))
-        # Ranges of games keep the files of a season in order, whatever their number.
-        (renamed.repartitionByRange("of_season", "game_id").sortWithinPartitions("of_season", *order)
-         .withColumnsRenamed({k: v for k, v in PUBLISHED_NAMES.items() if k in df.columns})
-         .write.option("header", True).option("nullValue", "NA").option("escape", '"')
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .partitionBy("of_season").csv(f"{out}/{name}"))
-        back = (df.sparkSession.read.option("header", True).option("escape", '"').option("basePath", f"{out}/{name}")
+        write_csv(df.withColumn("of_season", F.coalesce(F.col("Season").cast("string"), F.lit("NA"))),
+                  f"{out}/{name}", ("of_season",))
+        # Parsing a column keeps a line break within a text from counting as a row.
+        back = (df.sparkSession.read.options(**CSV).option("basePath", f"{out}/{name}")
                 .schema("first string, of_season string").csv(f"{out}/{name}"))
-        rows = back.groupBy(F.col("of_season").alias("season")).agg(F.count("*").alias("rows")).select(
+        rows = back.groupBy(F.col("of_season").alias("season")).agg(F.count("first").alias("_"), F.count("*").alias("rows")).select(
             F.lit(name).alias("table"), "season",
             F.concat(F.lit(f"{out}/{name}/of_season="), "season").alias("path"), "rows")
         listed = rows if listed is None else listed.union(rows)

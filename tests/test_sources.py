@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from rinkflow.operators import schedule
 from rinkflow.plans import summaries
 from rinkflow.plans.games import GamePlan
-from rinkflow.plans.landing import season_csv_export
+from rinkflow.plans.landing import latest_folder, season_csv_export
 from rinkflow.plans.pbp import play_by_play
 from rinkflow.sources.tables import (PLAYER_SEASON_CSV, TEAM_GAME_CSV, read_game_json, read_published_csv,
                                      read_schedule_html)
@@ -121,6 +121,7 @@ def test_season_build_writes_what_it_reports(spark, data_dir):
     from rinkflow import jobs
     out = tempfile.mkdtemp(prefix="build-") + "/run"
     report = jobs.season_build(spark, os.path.join(data_dir, "sf0.001"), out)
+    out = latest_folder(spark, out)
     built = {r.game_id: r.plays for r in report.where("status = 'built'").collect()}
     plays = spark.read.parquet(f"{out}/play_by_play").groupBy("game_id").count().collect()
     assert {r.game_id: r["count"] for r in plays} == {g: n for g, n in built.items() if n}
