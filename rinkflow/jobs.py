@@ -584,6 +584,15 @@ def live_play_by_play(spark: SparkSession, root: str) -> DataFrame:
     return live.read_live_pbp(spark, f"{base}/pbp")
 
 
+def live_power_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Every power play of the live feed with its seconds, shots and goals."""
+    from rinkflow.session import run_folder
+    from rinkflow.streaming import power_plays
+    base = run_folder(spark, "live_power_plays")
+    power_plays.run_power_plays(spark, _source(root, "play_feed"), f"{base}/out", f"{base}/checkpoint")
+    return power_plays.read_power_plays(spark, f"{base}/out")
+
+
 def play_table_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge documents into the flat play table below ``out`` batch by batch; final table."""
     from rinkflow.plans.landing import run_merge
