@@ -436,6 +436,30 @@ def win_probability_table(spark: SparkSession, root: str) -> DataFrame:
     return teams.win_probability_table(_plan(spark, root).frame)
 
 
+def player_share_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, measure, player and team: the share made, and an estimate of the true one."""
+    from rinkflow.operators.estimates import player_shares, shrunken_shares
+    return shrunken_shares(player_shares(_plan(spark, root).kept))
+
+
+def team_ratio_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, team and ratio: its value and how certain it is (95% interval)."""
+    from rinkflow.operators.estimates import team_ratio_intervals as build
+    return build(_plan(spark, root).kept)
+
+
+def adjusted_plus_minus(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and player: goals on the ice and a rating adjusted for team-mates and opponents."""
+    from rinkflow.operators.ratings import adjusted_plus_minus as build
+    return build(_plan(spark, root).simple, roster_latest(spark, root))
+
+
+def goal_play_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Patterns of plays after a faceoff, how frequent they are and the goals that followed."""
+    from rinkflow.operators.patterns import faceoff_sequences, goal_patterns
+    return goal_patterns(faceoff_sequences(_plan(spark, root).ordered.where(kept_type("play_type"))))
+
+
 # ---------------------------------------------------------------- schedule
 
 def page_game_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,46 @@ def team_ratings(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         (F.sum("pair_diff").over(team) / games_played).alias("mov"))
     return matrix.groupBy("season").applyInPandas(_solve(iterations), RATING_SCHEMA)
 
+
+
+ON_ICE_WEIGHT = 10.0
+
+
+def adjusted_plus_minus(plays: DataFrame, names: DataFrame, weight: float = ON_ICE_WEIGHT) -> DataFrame:
+    """Per season and player: goals for and against while on the ice, and a rating adjusted for the others there.
+
+    A goal is worth 1, the sum of the ratings of the players on the ice for it
+    less that of those against it; the ratings fit all goals of a season best,
+    with `weight` times their squares holding them near zero (ridge regression).
+    Spark adds up how often players were on the ice with and against each other;
+    a season's equations, as many as it has players, are then solved directly.
+    Ids listed on both sides of a goal are left out of it. `names` has player_id
+    and player_name.
+    """
+    ids = lambda side: F.array_distinct(F.filter(
+        F.array(*[F.col(f"{side}_player_{k}_id") for k in range(1, 7)]), lambda i: i.isNotNull() & (i != "")))
+    goals = plays.where("play_type = 'Goal' and game_season is not null").select(
+        F.col("game_season").alias("season"), ids("plus").alias("for"), ids("minus").alias("against"))
+    signed = lambda one, other, sign: F.transform(F.array_except(one, other), lambda i: F.struct(i.alias("id"), F.lit(sign).alias("sign")))
+    sides = goals.select("season", F.concat(signed("for", "against", 1), signed("against", "for", -1)).alias("on"))
+    # At most twelve players a goal, so at most 144 pairs.
+    pairs = sides.select("season", "on", F.explode("on").alias("a")).select("season", "a", F.explode("on").alias("b"))
+    same = F.col("a.id") == F.col("b.id")
+    met = pairs.groupBy("season", F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
+        F.sum(F.col("a.sign") * F.col("b.sign")).alias("n"),
+        F.count_if(same & (F.col("a.sign") > 0)).alias("goals_for"), F.count_if(same & (F.col("a.sign") < 0)).alias("goals_against"))
+
+    def solve(met: pd.DataFrame) -> pd.DataFrame:
+        own = met[met["a"] == met["b"]].sort_values("a")
+        place = pd.Series(np.arange(len(own)), index=own["a"])
+        equations = np.zeros((len(own), len(own)))
+        equations[place[met["a"]], place[met["b"]]] = met["n"]
+        equations[np.diag_indices(len(own))] += weight
+        wanted = (own["goals_for"] - own["goals_against"]).to_numpy(float)
+        return own.assign(player_id=own["a"], rating=np.linalg.solve(equations, wanted))[
+            ["season", "player_id", "goals_for", "goals_against", "rating"]]
+
+    rated = met.groupBy("season").applyInPandas(
+        solve, "season string, player_id string, goals_for long, goals_against long, rating double")
+    return rated.join(names.select("player_id", F.col("player_name").alias("player")), "player_id", "left").select(
+        "season", "player_id", "player", "goals_for", "goals_against", "rating")

@@ -120,6 +120,11 @@ def team_game_5v5(kept: DataFrame, keys=("game_id",), strict: bool = True) -> Da
     return _per_game(kept, keys, [_five_aggs(strict)])
 
 
+def team_game_ratio_counts(kept: DataFrame, keys=("game_id",)) -> DataFrame:
+    """The counts behind the ratios: goals and shots, overall and with five skaters a side."""
+    return _per_game(kept, keys, [_count_aggs(), _five_aggs()])
+
+
 def team_game_special_teams(kept: DataFrame, keys=("game_id",),
                             own_view: bool = False, strict: bool = True) -> DataFrame:
     """Power-play and short-handed goals for and against.
@@ -143,7 +148,7 @@ def _ratios(df: DataFrame) -> DataFrame:
 
 def team_game_ratios(kept: DataFrame, keys=("game_id",)) -> DataFrame:
     """Shooting and save percentages, PDO and shot shares, two places."""
-    rows = _ratios(_per_game(kept, keys, [_count_aggs(), _five_aggs()]))
+    rows = _ratios(team_game_ratio_counts(kept, keys))
     return rows.select(*keys, "side", "Sh_pct", "Sv_pct", "PDO", "SF_pct", "SF_5v5_pct")
 
 
