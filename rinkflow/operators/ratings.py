@@ -1,14 +1,14 @@
-"""Iterative team ratings from goal differential and strength of schedule.
+"""Ratings of teams by strength of schedule, and of players by who is on the ice with them.
 
-A simple rating system: a team's rating is its average goal differential
-plus the average rating of the opponents it faced, solved by fixed-point
-iteration per season and centred so the ratings of a season average zero.
+A simple rating system for teams: a rating is the average goal differential
+plus the average rating of the opponents faced, centred so the ratings of a
+season average zero.
 
-The games are reduced in Spark to what the iteration needs: per season and
+The games are reduced in Spark to what the equations need: per season and
 team the games and average differential, and per season and pair of teams
 the number of games between them. That schedule matrix is bounded by the
 square of the number of teams in a season, whatever the number of games, so
-each season's iteration runs on its own small matrix in one task
+each season's own small system is solved in one task
 (``applyInPandas`` over the season group).
 """
 
@@ -19,41 +19,31 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The iteration stops once no rating moves any more, after this many steps at most.
-ITERATIONS = 10_000
-SETTLED = 1e-12
-
 RATING_SCHEMA = ("season string, team string, games bigint, goal_diff_per_game double, "
                  "schedule_strength double, rating double")
 
 
-def _solve(iterations: int):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        base = pdf.drop_duplicates("team").set_index("team").sort_index()
-        teams = base.index.to_list()
-        pos = {t: i for i, t in enumerate(teams)}
-        n = np.zeros((len(teams), len(teams)))
-        for team, opp, games in pdf[["team", "opp", "pair_games"]].itertuples(index=False):
-            n[pos[team], pos[opp]] += games
-        mov = base["mov"].to_numpy(dtype=float)
-        share = n / n.sum(axis=1, keepdims=True)
-        rating = mov.copy()
-        for _ in range(iterations):
-            # Half steps settle also where two groups of teams only play each other.
-            step = (rating + mov + share @ rating) / 2
-            step -= step.mean()
-            moved = np.abs(step - rating).max()
-            rating = step
-            if moved < SETTLED:
-                break
-        return pd.DataFrame({
-            "season": pdf["season"].iloc[0], "team": teams,
-            "games": base["games"].to_numpy(dtype="int64"), "goal_diff_per_game": mov,
-            "schedule_strength": share @ rating, "rating": rating})
-    return solve
-
-
-def team_ratings(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    base = pdf.drop_duplicates("team").set_index("team").sort_index()
+    teams = base.index.to_list()
+    pos = {t: i for i, t in enumerate(teams)}
+    n = np.zeros((len(teams), len(teams)))
+    for team, opp, games in pdf[["team", "opp", "pair_games"]].itertuples(index=False):
+        n[pos[team], pos[opp]] += games
+    mov = base["mov"].to_numpy(dtype=float)
+    share = n / n.sum(axis=1, keepdims=True)
+    # Where half steps of the schedule lead in the end: the average over all teams that
+    # are linked by games. It settles the ratings of groups that never meet, too.
+    linked = np.linalg.matrix_power((np.eye(len(teams)) + share) / 2, 1 << 40)
+    rating = np.linalg.solve(np.eye(len(teams)) - share + linked, mov)
+    rating -= rating.mean()
+    return pd.DataFrame({
+        "season": pdf["season"].iloc[0], "team": teams,
+        "games": base["games"].to_numpy(dtype="int64"), "goal_diff_per_game": mov,
+        "schedule_strength": share @ rating, "rating": rating})
+
+
+def team_ratings(results: DataFrame) -> DataFrame:
     """Per season and team: games, average goal differential and rating.
 
     ``results`` holds one row per game (game_season, home, away, GF, GA of
@@ -77,7 +67,7 @@ def team_ratings(results: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     matrix = pairs.select(
         "season", "team", "opp", "pair_games", games_played.alias("games"),
         (F.sum("pair_diff").over(team) / games_played).alias("mov"))
-    return matrix.groupBy("season").applyInPandas(_solve(iterations), RATING_SCHEMA)
+    return matrix.groupBy("season").applyInPandas(_solve, RATING_SCHEMA)
 
 
 

@@ -167,9 +167,17 @@ def test_two_teams_get_opposite_ratings(spark):
     from rinkflow.operators.ratings import team_ratings
     games = [("2017", "AAA", "BBB", 3, 1), ("2017", "BBB", "AAA", 0, 2)]
     frame = spark.createDataFrame(games, "game_season string, home string, away string, GF long, GA long")
-    for steps in (400, 401):
-        found = {r.team: r.rating for r in team_ratings(frame, steps).collect()}
-        assert found == pytest.approx({"AAA": 1.0, "BBB": -1.0})
+    found = {r.team: r.rating for r in team_ratings(frame).collect()}
+    assert found == pytest.approx({"AAA": 1.0, "BBB": -1.0})
+
+
+def test_ratings_settle_in_long_chains_and_apart_groups(spark):
+    from rinkflow.operators.ratings import team_ratings
+    games = [("2017", f"t{k:02}", f"t{k + 1:02}", 1 + k % 2, 0) for k in range(39)] + [("2017", "x", "y", 4, 0)]
+    frame = spark.createDataFrame(games, "game_season string, home string, away string, GF long, GA long")
+    found = {r.team: r for r in team_ratings(frame).collect()}
+    gap = [r.rating - r.goal_diff_per_game - r.schedule_strength for r in found.values()]
+    assert gap == pytest.approx([gap[0]] * 42, abs=1e-9) and sum(r.rating for r in found.values()) == pytest.approx(0)
 
 
 def test_goalies_against_shots_counted_one_by_one(spark, data_dir):
