@@ -13,7 +13,8 @@ class CuckooFilter:
 
     A key fits one of two buckets; a full pair pushes out another fingerprint.
     When a table is full, a larger one is added, so an insert never fails. A key
-    may be deleted only if it was inserted before.
+    may be deleted only if it was inserted before, and only while there is one
+    table: in several, an equal fingerprint may be another key's.
     """
 
     def __init__(self, tables: list[bytes] | None = None, expected: int = 64):

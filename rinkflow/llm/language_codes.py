@@ -9,7 +9,6 @@ logistic loss against the predicted margins, so a few wrong bits are corrected.
 from __future__ import annotations
 
 import itertools
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,6 @@ SMOOTHING = 0.5
 AMBIGUOUS_MARGIN = 0.02
 
 _NOT_LETTERS = bytes(c if chr(c).isalpha() or c >= 0x80 else 0x20 for c in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -139,7 +137,7 @@ def with_language(documents: DataFrame, model: LanguageCodes,
         known = shared.value
         found = []
         for text in texts:
-            if not text or not known.languages or not _LETTER.search(text):
+            if not text or not known.languages or not any(map(str.isalpha, text)):
                 found.append((UNDETERMINED, 0.0, True))
                 continue
             counts = trigram_counts(text)

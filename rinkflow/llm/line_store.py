@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.llm.cuckoo import CuckooFilter
 from rinkflow.session import run_folder
+from rinkflow.sources.versions import Versions
 
 MIN_DOCUMENTS = 3
 MIN_LENGTH = 20
@@ -41,7 +42,8 @@ class LineStore:
     A key is dropped from all documents but the one with the largest doc_id when
     at least `min_documents` documents hold it. Shorter lines are never dropped.
     Rows without a doc_id are not stored and keep their lines; rows that repeat
-    a doc_id count as one document. `shards` bounds what one filter holds and
+    a doc_id count as one document. A store opened on the path of an earlier one
+    goes on with what that holds. `shards` bounds what one filter holds and
     should grow with the corpus (a few million shared lines per shard).
     """
 
@@ -49,27 +51,26 @@ class LineStore:
                  min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH,
                  shards: int = SHARDS):
         self.spark = spark
-        self.path = path or run_folder(spark, "line-store")
+        self.store = Versions(spark, path or run_folder(spark, "line-store"))
         self.min_documents = min_documents
         self.min_length = min_length
         self.shards = shards
-        self.changes = 0
+        # What earlier runs put below the path: folders of references, and the latest filters.
+        self.held = self.store.latest() or {"references": [], "filters": []}
 
-    def _log(self) -> DataFrame:
-        paths = [f"{self.path}/references/{k}" for k in range(self.changes)]
-        if not paths:
-            return self.spark.createDataFrame([], _REFERENCES)
-        return self.spark.read.schema(_REFERENCES).parquet(*paths)
+    def _read(self, paths: list[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def _filters(self) -> DataFrame:
-        if not self.changes:
-            return self.spark.createDataFrame([], _FILTERS)
-        return self.spark.read.schema(_FILTERS).parquet(f"{self.path}/filters/{self.changes - 1}")
+        return self._read(self.held["filters"], _FILTERS)
 
     def references(self) -> DataFrame:
         """The current (shard, key, doc_id) rows: what was inserted and not deleted."""
-        log = self._log()
-        if self.changes == 1:
+        return self._current(self.held["references"])
+
+    def _current(self, changes: list[str]) -> DataFrame:
+        log = self._read(changes, _REFERENCES)
+        if len(changes) == 1:
             return log.drop("added")
         return (log.groupBy("shard", "key", "doc_id").agg(F.sum("added").alias("added"))
                 .where("added > 0").drop("added"))
@@ -89,7 +90,7 @@ class LineStore:
                  .select(F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard"),
                          "key", "doc_id"))
         found = found.dropDuplicates(["key", "doc_id"])
-        if self.changes:
+        if self.held["references"]:
             found = found.join(self.references().select("key", "doc_id"), ["key", "doc_id"], "left_anti")
         self._apply(found.select("shard", "key", "doc_id", F.lit(1).alias("added")))
 
@@ -101,18 +102,27 @@ class LineStore:
 
     def _apply(self, change: DataFrame) -> None:
         """Append the change to the exact table and move keys that cross the limit."""
-        written = f"{self.path}/references/{self.changes}"
+        folder, limit = self.store.new_folder(), self.min_documents
+        written = f"{folder}/references"
         change.write.parquet(written)
-        delta = (self.spark.read.schema(_REFERENCES).parquet(written)
-                 .groupBy("shard", "key").agg(F.sum("added").alias("delta")))
-        if self.changes:
+        delta = (self._read([written], _REFERENCES).groupBy("shard", "key").agg(F.sum("added").alias("delta")))
+        if self.held["references"]:
             before = self.references().join(delta.select("key"), "key", "left_semi")
             delta = (delta.join(before.groupBy("key").agg(F.count("*").alias("held")), "key", "left")
                      .select("shard", "key", "delta", F.coalesce("held", F.lit(0)).alias("held")))
         else:
             delta = delta.withColumn("held", F.lit(0).cast("long"))
-        limit = self.min_documents
-        crossing = delta.where((F.col("held") >= limit) != (F.col("held") + F.col("delta") >= limit))
+        crossing = delta.where((F.col("held") >= limit) != (F.col("held") + F.col("delta") >= limit)).select(
+            "shard", "key", "delta")
+        filters, changes = self._filters(), [*self.held["references"], written]
+        if self.held["filters"]:
+            # A filter that has grown can't tell whose fingerprint a lost key has, so it is built anew.
+            grown = filters.where(F.size("tables") > 1).select("shard")
+            anew = crossing.where("delta < 0").select("shard").distinct().join(grown, "shard", "left_semi")
+            shared = (self._current(changes).join(anew, "shard", "left_semi").groupBy("shard", "key")
+                      .agg(F.count("*").alias("delta")).where(F.col("delta") >= limit))
+            crossing = crossing.join(anew, "shard", "left_anti").select("shard", "key", "delta").union(shared)
+            filters = filters.join(anew, "shard", "left_anti")
 
         def move(changed: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
             shard = (changed if len(changed) else held)["shard"].iloc[0]
@@ -124,10 +134,10 @@ class LineStore:
                     shared.delete(key)
             return pd.DataFrame({"shard": [shard], "tables": [shared.to_bytes()]})
 
-        filters = (crossing.select("shard", "key", "delta").groupBy("shard")
-                   .cogroup(self._filters().groupBy("shard")).applyInPandas(move, _FILTERS))
-        filters.write.parquet(f"{self.path}/filters/{self.changes}")
-        self.changes += 1
+        (crossing.groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(move, _FILTERS)
+         .write.parquet(f"{folder}/filters"))
+        self.held = {"references": changes, "filters": [f"{folder}/filters"]}
+        self.store.commit(self.held)
 
     def shared_lines(self) -> DataFrame:
         """Keys that enough documents hold, with their count and largest doc_id."""
@@ -137,11 +147,12 @@ class LineStore:
             shared = CuckooFilter(list(held["tables"].iloc[0]))
             return pd.DataFrame({"key": [key for key in keys["key"] if key in shared]})
 
-        references = self.references()
-        likely = (references.select("shard", "key").distinct().groupBy("shard")
+        # Counts are added up on each executor, so a line that most documents hold is few rows here.
+        counted = self.references().groupBy("shard", "key").agg(
+            F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        likely = (counted.select("shard", "key").groupBy("shard")
                   .cogroup(self._filters().groupBy("shard")).applyInPandas(screen, "key binary"))
-        return (references.join(likely, "key", "left_semi").groupBy("key")
-                .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        return (counted.join(likely, "key", "left_semi").select("key", "documents", "keeper")
                 .where(F.col("documents") >= self.min_documents))
 
     def clean(self, documents: DataFrame, column: str = "lines") -> DataFrame:

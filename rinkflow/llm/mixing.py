@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkflow.llm.tables import stored
+from rinkflow.llm.tables import own_columns, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # A source's documents are summed in 2^12 hash ranges, so that even a source with
@@ -92,12 +92,13 @@ def mixed(documents: DataFrame, volume: float = 1.5, most_repeats: float = 2.0,
         "__source", "__part",
         (F.sum("words").over(of_source.orderBy("__part")) - F.col("words")).alias("__before"))
     targets = source_targets(totals, volume, most_repeats, weights, tilts).select(
-        F.col("source").alias("__owner"), "source_size", "tilt", "target")
+        F.col("source").alias("__owner"), F.col("source_size").alias("__source_size"),
+        F.col("tilt").alias("__tilt"), F.col("target").alias("__target"))
     placed = (sized.join(ranges, F.col("source").eqNullSafe(F.col("__source"))
                          & (F.col("__range") == F.col("__part")))
               .join(targets, F.col("source").eqNullSafe(F.col("__owner"))))
     in_range = Window.partitionBy("__source", "__part").orderBy("__place", "doc_id")
-    size, total, target = F.col("__size"), F.col("source_size"), F.col("target")
+    size, total, target = F.col("__size"), F.col("__source_size"), F.col("__target")
     words = F.round(target).cast("long")
     start = (F.col("__before") + F.sum("__size").over(
         in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size)
@@ -108,9 +109,9 @@ def mixed(documents: DataFrame, volume: float = 1.5, most_repeats: float = 2.0,
     return placed.withColumn(column, F.struct(
         size.alias("size"), total.alias("source_size"), target.alias("target"),
         taken.cast("long").alias("taken"),
-        F.when(taken > 0, due(F.col("__start") / target, F.col("tilt"))).alias("position"),
-        F.when(taken > 0, due((F.col("__start") + total) / target, F.col("tilt"))).alias("again"),
-    )).select(*[c for c in documents.columns if c != column], column)
+        F.when(taken > 0, due(F.col("__start") / target, F.col("__tilt"))).alias("position"),
+        F.when(taken > 0, due((F.col("__start") + total) / target, F.col("__tilt"))).alias("again"),
+    )).select(*own_columns(documents, column), column)
 
 
 def training_order(documents: DataFrame, column: str = "mix") -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.llm.components import connected_components
-from rinkflow.llm.tables import stored
+from rinkflow.llm.tables import own_columns, stored
 from rinkflow.llm.text import hash_words, in_chunks, mix, window_hashes
 
 SHINGLE_WORDS = 5
@@ -260,4 +260,4 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_W
     """The documents without those that near_duplicate_groups doesn't keep, with their own columns."""
     groups = near_duplicate_groups(documents.select("doc_id", "text"), shingle_words, similarity)
     return documents.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(
-        *documents.columns)
+        *own_columns(documents))

@@ -35,6 +35,7 @@ CANDIDATES: dict[str, str] = {
     "account": PATTERNS["card"],
 }
 CONTEXT_CHARS = 24
+BLOCK = 256
 
 # Labelers that look at the token itself, at known beginnings, and at the words before it.
 REGEX_LABELER = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]{24,}$|^[0-9]{4}([ -]?[0-9]{4}){3}$"
@@ -49,22 +50,38 @@ _SPANS = "array<struct<start:bigint,end:bigint,found:string,before:string>>"
 
 
 def _spans(found: str, pattern: str, context: int = 0) -> Column:
-    """Code-point spans of the matches held in a column, with the text before each."""
+    """Code-point spans of the matches held in a column, with the text before each.
+
+    Ends are running sums over the matches and the text between them. Every step
+    of a running sum copies what it has so far, so blocks of matches are summed
+    each on its own and then moved to their place.
+    """
     gaps = F.slice(F.split("text", pattern, -1), F.lit(1), F.size(found))
-    pairs = F.arrays_zip(gaps.alias("gap"), F.col(found).alias("match"))
+    empty, origin = F.array().cast(_SPANS), F.lit(0).cast("long")
 
     def step(seen: Column, pair: Column) -> Column:
         start = seen["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         before = F.right(pair["gap"], F.lit(context)) if context else F.lit("")
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair["match"].alias("found"),
-            before.alias("before")))).alias("spans"))
-
-    empty = F.array().cast(_SPANS)
-    walked = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")),
-                         step, lambda seen: seen["spans"])
-    return F.coalesce(F.when(F.size(found) > 0, walked), empty)
+        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(_span(start, end, pair["match"], before))).alias("spans"))
+
+    def in_blocks(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")), lambda k: F.aggregate(
+            F.slice(pairs, k * BLOCK + 1, F.lit(BLOCK)), F.struct(origin.alias("at"), empty.alias("spans")), step))
+
+    def place(seen: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: _span(seen["at"] + s["start"], seen["at"] + s["end"], s["found"], s["before"]))
+        return F.struct((seen["at"] + block["at"]).alias("at"), F.concat(seen["blocks"], F.array(moved)).alias("blocks"))
+
+    # The array of one makes the text be split once, not once per block.
+    blocks = F.transform(F.array(F.arrays_zip(gaps.alias("gap"), F.col(found).alias("match"))), in_blocks)[0]
+    none = F.array().cast(f"array<{_SPANS}>")
+    placed = F.aggregate(blocks, F.struct(origin.alias("at"), none.alias("blocks")), place, lambda seen: F.flatten(seen["blocks"]))
+    return F.coalesce(F.when(F.size(found) > 0, placed), empty)
+
+
+def _span(start: Column, end: Column, found: Column, before: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), found.alias("found"), before.alias("before"))
 
 
 def _valid(kind: str, found: Column) -> Column:

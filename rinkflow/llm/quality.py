@@ -38,10 +38,8 @@ def bits(rules: tuple[str, ...]) -> int:
 def _repeated_words(documents: DataFrame) -> DataFrame:
     """Add n_repeat_words: words lying in three-word windows that occur more than once.
 
-    Most texts repeat no window and stop there. In the others each window
-    becomes one long: the high bits of its hash, then its position, which takes
-    only the bits that the text's length needs. Sorting puts equal windows side
-    by side.
+    Most texts repeat no window and stop there. In the others, sorting the windows
+    by hash and position puts equal ones side by side.
     """
     word = lambda i: F.get("__words", i)
     at = F.when(F.size("__words") >= 3, F.sequence(F.lit(0), F.size("__words") - 3)).otherwise(
@@ -49,18 +47,14 @@ def _repeated_words(documents: DataFrame) -> DataFrame:
     hashed = documents.withColumn("__hashes", F.transform(
         at, lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2))))
     repeats = F.size("__hashes") > F.size(F.array_distinct("__hashes"))
-    room = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size("__hashes"))))
-    placed = hashed.withColumn("__room", F.when(repeats, room)).withColumn("__windows", F.when(
-        F.col("__room").isNotNull(), F.sort_array(F.transform("__hashes", lambda value, i: value.bitwiseAND(
-            -F.col("__room")).bitwiseOR(i.cast("long"))))))
-
-    def paired(value: Column, k: Column) -> Column:
-        same = lambda other: value.bitwiseXOR(other).bitwiseAND(-F.col("__room")) == 0
-        return (F.coalesce(same(F.get("__windows", k - 1)), F.lit(False))
-                | F.coalesce(same(F.get("__windows", k + 1)), F.lit(False)))
-
-    starts = F.sort_array(F.transform(
-        F.filter("__windows", paired), lambda value: value.bitwiseAND(F.col("__room") - 1)))
+    placed = hashed.withColumn("__windows", F.when(repeats, F.sort_array(F.transform(
+        "__hashes", lambda value, i: F.struct(value.alias("hash"), i.cast("long").alias("at"))))))
+
+    def paired(window: Column, k: Column) -> Column:
+        same = lambda other: F.coalesce(window["hash"] == F.get("__windows", other)["hash"], F.lit(False))
+        return same(k - 1) | same(k + 1)
+
+    starts = F.sort_array(F.transform(F.filter("__windows", paired), lambda window: window["at"]))
     # Starts come in order; each adds the words that the one before didn't cover.
     three, none = F.lit(3).cast("long"), F.lit(0).cast("long")
     covered = F.aggregate(
@@ -68,8 +62,7 @@ def _repeated_words(documents: DataFrame) -> DataFrame:
         lambda seen, start: F.struct(start.alias("last"), (
             seen["words"] + F.least(three, start - seen["last"])).alias("words")),
         lambda seen: seen["words"])
-    return placed.withColumn("n_repeat_words", F.coalesce(F.when(F.col("__room").isNotNull(), covered), none)).drop(
-        "__words", "__hashes", "__windows", "__room")
+    return placed.withColumn("n_repeat_words", F.coalesce(covered, none)).drop("__words", "__hashes", "__windows")
 
 
 def ledger(documents: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkflow.session import run_folder
 
@@ -20,3 +21,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def own_columns(df: DataFrame, *without: str) -> list[Column]:
+    """The columns of a table by name, whatever characters the names have."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns if name not in without]
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python that many rows at a time: whole texts and signatures are long rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)

@@ -17,7 +17,8 @@ from rinkflow.llm.line_store import LineStore
 from tests.llm import plain, rows
 
 # Columns that users may have; their names are also used inside the operators.
-CLASHES = ("key", "id", "words", "size", "score", "component", "prediction", "features", "spans", "a", "b")
+CLASHES = ("key", "id", "words", "size", "score", "component", "prediction", "features", "spans", "a", "b",
+           "target", "tilt", "source_size", "meta.id", "position", "lines", "hash")
 
 
 @pytest.fixture(scope="module")
@@ -60,10 +61,29 @@ def test_deleting_documents_reverses_their_insertion(spark, docs, table):
     assert store.references().join(late, "doc_id").count() == 0
 
 
+def test_a_reopened_store_goes_on(spark, docs, table):
+    first = LineStore(spark, shards=1)
+    first.insert(docs.where("doc_id % 2 = 0"))
+    LineStore(spark, first.store.path, shards=1).insert(docs.where("doc_id % 2 = 1"))
+    again = LineStore(spark, first.store.path, shards=1)
+    expected = {k: v[2] for k, v in plain.kept_lines(rows.by_id(table)).items()}
+    assert {r["doc_id"]: r["text"] for r in again.clean(docs).collect()} == expected
+
+
+def test_a_grown_filter_loses_no_key_when_documents_go(spark):
+    line = lambda k: f"line number {k} that many documents hold"
+    page = lambda doc, start: (doc, "\n".join(line(k) for k in range(start, start + 3000)))
+    store = LineStore(spark, min_documents=1, shards=1)
+    for start in (0, 3000, 6000):  # the filter grows with each insert
+        store.insert(spark.createDataFrame([page(start + d, start) for d in range(2)], "doc_id long, text string"))
+    store.delete(spark.createDataFrame([(0,), (1,)], "doc_id long"))
+    assert store.shared_lines().count() == 6000
+
+
 def test_cuckoo_filter_forgets_only_what_is_deleted():
     rng = random.Random(1)
     keys = [rng.randbytes(16) for _ in range(5000)]
-    held = CuckooFilter(expected=100)  # grows several times
+    held = CuckooFilter(expected=5000)
     for key in keys:
         held.insert(key)
     for key in keys[:2500]:
@@ -109,6 +129,12 @@ def test_language_is_found_on_held_out_texts(spark, docs):
     assert sum(r["language"]["lang"] == r["lang"] for r in found) >= 58
 
 
+def test_numerals_are_no_letters(spark, docs):
+    model = language_codes.fit(docs)
+    frame = spark.createDataFrame([("½",), ("²³",), ("①",), ("½ ok",)], "text string")
+    assert [r["language"]["lang"] == "und" for r in language_codes.with_language(frame, model).collect()] == [True] * 3 + [False]
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     texts = spark.createDataFrame([(None,), ("",), ("12 34 !!",), ("\U0001F600",)], "text string")
     found = language_codes.with_language(texts, language_codes.fit(docs)).collect()
@@ -231,6 +257,19 @@ def test_checked_personal_data_matches_a_plain_version(spark):
         assert [tuple(s) for s in found[k] if s["kind"] in personal_data.PATTERNS] == expected
 
 
+def test_a_text_with_very_many_addresses(spark):
+    text = "é a@b.cc" * 100_000  # made-up addresses
+    spans = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["spans"]
+    assert [(s["start"], s["end"]) for s in spans] == plain.personal_spans(text)["email"]
+
+
+def test_repeated_words_of_a_long_text(spark):
+    words = [str(k) for k in range(300_000)]
+    text = " ".join(words + words[1000:1004])
+    row = quality.ledger(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["n_repeat_words"] == 8
+
+
 def test_labelers_find_secrets_but_not_long_words(spark):
     rng = random.Random(4)
     texts = [f"the token = \"{rng.randbytes(20).hex()}\" is here" for _ in range(30)]  # made-up tokens
