@@ -1,11 +1,11 @@
 """Phrases whose words occur together more often than apart, mined with stripes.
 
-A stripe belongs to a run of words, its prefix, and counts the words that follow
-it. Each task builds the stripes of its texts; stripes of one prefix meet after a
-single shuffle and are added up entry by entry. The merged stripes of one-word,
-two-word and three-word prefixes hold the counts of all phrases of two to four
-words: an entry is the count of its prefix with one more word, and the largest
-entry says whether a longer phrase stands in for the prefix.
+A stripe belongs to a word and counts what follows it: the next word, in later
+passes the next two and three. Each task builds the stripes of its texts; stripes
+of one word meet after a single shuffle and are added up entry by entry. The
+merged stripes hold the counts of all phrases of two to four words: what a phrase
+can be extended by, how frequent its beginnings are, and whether a longer phrase
+stands in for it.
 
 A phrase can only be frequent if its first and its last words are, so each pass
 leaves out what the pass before has ruled out. It asks a bitmap of fixed size,
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +32,13 @@ COVERED = 80  # percent of a phrase's occurrences inside one longer phrase
 TOP = 2000
 
 BITS = 1 << 27
-# Prefixes with more than this share of all words have their stripes cut in parts.
+# Words with more than a thousandth of all occurrences have their stripes cut in parts.
 HEAVY_SHARE = 1000
 PARTS = 64
 
+# Texts are taken apart and counted in stretches of about this size.
 SLICE_BYTES = 1 << 21
-WORDS_AT_ONCE = 3_000_000
+WORDS_AT_ONCE = 1_500_000
 
 _WORD, _BLANK, _BREAK = range(3)
 _KIND = np.zeros(256, np.uint8)
@@ -98,9 +100,8 @@ def split_words(texts: pa.Array, seeds: np.ndarray) -> Words:
     edge[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    breaks = np.cumsum(kind == _BREAK, dtype=np.int64)
     rows = np.searchsorted(bounds, starts, "right") - 1
-    pieces = (breaks[starts] if len(starts) else starts) + rows
+    pieces = np.searchsorted(np.flatnonzero(kind == _BREAK), starts) + rows
     return Words(mix(_hashes(data, starts, ends) ^ seeds[rows]), pieces, rows, starts, ends, data)
 
 
@@ -129,10 +130,21 @@ def _pair_column(words: list[str]) -> Column:
     return joined
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in batches of bounded total text; a longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < len(ends):
+            upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes and piece numbers of many words at once; texts aren't cut."""
     ids, pieces, held, last = [], [], 0, 0
-    for batch in batches:
+    for batch in _slices(batches):
         words = split_words(batch.column("text"), _language_seeds(batch.column("lang"))[0])
         ids.append(words.ids)
         pieces.append(words.pieces + last)
@@ -148,7 +160,7 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
 def dictionary(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Frequent words with their language and hash, and per language a row without word for all words."""
     def count(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             seeds, languages, names = _language_seeds(batch.column("lang"))
             words = split_words(batch.column("text"), seeds)
             ids, first, n = np.unique(words.ids, return_index=True, return_counts=True)
@@ -177,18 +189,19 @@ def _bitmap(frequent: DataFrame, words: list[str]) -> bytes:
     return bytes(held)
 
 
-def stripes(documents: DataFrame, frequent: DataFrame, order: int, total: int) -> DataFrame:
-    """Per prefix of `order` - 1 words (w0, w1, ...) and part: the words that follow and how often.
+def heavy_words(words: DataFrame, total: int) -> np.ndarray:
+    """The words that hold more than 1 in HEAVY_SHARE of all occurrences, so at most that many."""
+    rows = words.where(F.col("n") > F.lit(total / HEAVY_SHARE)).select("w0").collect()
+    return np.array([row["w0"] for row in rows], np.int64).view(np.uint64)
+
+
+def stripes(documents: DataFrame, frequent: DataFrame, order: int, heavy: np.ndarray) -> DataFrame:
+    """Per word (w0) and part: the `order` - 1 words that follow (w1, w2, ...) and how often.
 
-    `frequent` has the phrases one word shorter. Rows of one prefix come from many
+    `frequent` has the phrases one word shorter. Rows of one word come from many
     tasks and still have to be added up.
     """
-    prefix = [f"w{k}" for k in range(order - 1)]
-    sc = documents.sparkSession.sparkContext
-    known = sc.broadcast(_bitmap(frequent, prefix))
-    # At most HEAVY_SHARE rows, as each holds that part of all words.
-    heavy = np.array([row[0] for row in frequent.where(F.col("n") > F.lit(total / HEAVY_SHARE))
-                      .select(_pair_column(prefix)).collect()], np.int64).view(np.uint64)
+    known = documents.sparkSession.sparkContext.broadcast(_bitmap(frequent, [f"w{k}" for k in range(order - 1)]))
 
     def build(batches):
         bits = np.frombuffer(known.value, np.uint8)
@@ -203,33 +216,35 @@ def stripes(documents: DataFrame, frequent: DataFrame, order: int, total: int) -
             frequent = bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
             at = np.flatnonzero(frequent[:windows] & frequent[1:windows + 1]
                                 & (pieces[:windows] == pieces[order - 1:]))
-            following = ids[at + order - 1]
-            part = np.where(np.isin(joined[at], heavy), following % np.uint64(PARTS), np.uint64(0))
-            sort = np.lexsort((following, mix(joined[at] + part)))
-            at, following, part = at[sort], following[sort], part[sort]
-            words = [ids[at + k] for k in range(order - 1)]
-            # The words themselves are compared, so equal hashes of different prefixes do no harm.
+            after = mix(joined[at + 1])
+            part = np.where(np.isin(ids[at], heavy), after % np.uint64(PARTS), np.uint64(0))
+            sort = np.lexsort((after, mix(ids[at] + part)))
+            at, part = at[sort], part[sort]
+            words = [ids[at + k] for k in range(order)]
+            # The words themselves are compared, so equal hashes of different phrases do no harm.
+            changed = lambda columns: np.any([c[1:] != c[:-1] for c in columns], axis=0)
             new_stripe = np.ones(len(at), bool)
-            new_stripe[1:] = np.any([w[1:] != w[:-1] for w in (*words, part)], axis=0)
+            new_stripe[1:] = changed([words[0], part])
             new_entry = new_stripe.copy()
-            new_entry[1:] |= following[1:] != following[:-1]
+            new_entry[1:] |= changed(words)
             entries, begins = np.flatnonzero(new_entry), np.flatnonzero(new_stripe)
             offsets = pa.array(np.searchsorted(entries, np.append(begins, len(at))), pa.int32())
+            listed = lambda values: pa.ListArray.from_arrays(offsets, pa.array(values))
             yield pa.RecordBatch.from_arrays([
-                *[pa.array(w[begins].view(np.int64)) for w in words], pa.array(part[begins].astype(np.int32)),
-                pa.ListArray.from_arrays(offsets, pa.array(following[entries].view(np.int64))),
-                pa.ListArray.from_arrays(offsets, pa.array(np.diff(np.append(entries, len(at))).astype(np.int32)))],
-                [*prefix, "part", "next", "n"])
+                pa.array(words[0][begins].view(np.int64)), pa.array(part[begins].astype(np.int32)),
+                *[listed(w[entries].view(np.int64)) for w in words[1:]],
+                listed(np.diff(np.append(entries, len(at))).astype(np.int32))],
+                ["w0", "part", *[f"w{k}" for k in range(1, order)], "n"])
 
-    columns = ", ".join(f"{w} long" for w in prefix)
-    return documents.mapInArrow(build, f"{columns}, part int, next array<long>, n array<int>")
+    following = ", ".join(f"w{k} array<long>" for k in range(1, order))
+    return documents.mapInArrow(build, f"w0 long, part int, {following}, n array<int>")
 
 
 def merged(built: DataFrame, order: int, min_count: int = MIN_COUNT) -> DataFrame:
     """Stripes added up entry by entry: the frequent phrases (w0, w1, ...) with their counts."""
-    prefix = [f"w{k}" for k in range(order - 1)]
-    met = built.repartition(*prefix, "part").select(*prefix, "part", F.inline(F.arrays_zip("next", "n")))
-    return (met.groupBy(*prefix, "part", F.col("next").alias(f"w{order - 1}")).agg(F.sum("n").alias("n"))
+    following = [f"w{k}" for k in range(1, order)]
+    met = built.repartition("w0", "part").select("w0", "part", F.inline(F.arrays_zip(*following, "n")))
+    return (met.groupBy("w0", "part", *following).agg(F.sum("n").alias("n"))
             .where(F.col("n") >= min_count).drop("part"))
 
 
@@ -282,8 +297,9 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TO
     none = F.array().cast("array<bigint>")
     levels = [counted.where("word is not null").select(
         "w0", "lang", F.array("word").alias("text"), none.alias("heads"), none.alias("tails"), "n")]
+    heavy = heavy_words(levels[0], total)
     for order in range(2, LONGEST + 1):
-        found = stored(merged(stripes(documents, levels[-1], order, total), order, min_count), "stripes")
+        found = stored(merged(stripes(documents, levels[-1], order, heavy), order, min_count), "stripes")
         levels.append(stored(_longer(levels[-1], found, order), "phrases"))
 
     candidates = None
