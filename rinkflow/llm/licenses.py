@@ -71,8 +71,17 @@ TEMPLATES: dict[str, str] = {
                        "applications, and to alter it and redistribute it freely",
     "BSL-1.0": "Boost Software License - Version 1.0",
     "CC0-1.0": "CC0 1.0 Universal",
+    "MIT-licensed": "Licensed under the MIT License.",
+    "Apache-2.0-name": "Apache License 2.0",
+    "EPL-2.0": "Eclipse Public License 2.0",
+    "EPL-2.0-text": "Eclipse Public License - v 2.0",
 }
 
+# Licenses whose machine-readable tags are found; a tag may go on, as in GPL-2.0-or-later.
+TAGGED = ("MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "BSD-2-Clause",
+          "BSD-3-Clause", "ISC", "EPL-2.0", "Unlicense", "Zlib", "BSL-1.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0")
+TEMPLATES |= {f"{name}-tag": f"SPDX-License-Identifier: {name}" for name in TAGGED}
+
 # One random mask per band; the smallest masked hash of a window is its minimum.
 BANDS = [(k * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64) - (1 << 63) for k in range(12)]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -233,12 +234,40 @@ def test_license_notices_are_found_in_long_texts(spark):
     ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
      "granted, provided that the above copyright notice", ["ISC-permission"]),
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("Licensed under the MIT license", ["MIT-licensed"]),
+    ("// SPDX-License-Identifier: MIT", ["MIT-tag"]),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-tag"]),
+    ("It comes with the Apache License 2.0.", ["Apache-2.0-name"]),
+    ("Eclipse Public License 2.0", ["EPL-2.0"]),
+    ("The identifier of a license is MIT", []),
 ])
 def test_usual_notices_are_found(spark, text, names):
     found = licenses.with_licenses(spark.createDataFrame([(text,)], "text string")).first()
     assert [x["name"] for x in found["licenses"]] == names
 
 
+def test_changed_notices_count_by_the_shingles_they_keep(spark):
+    rng = random.Random(5)
+    split = lambda text: re.findall(r"[^\W_]+", text.lower())
+    runs = lambda words, size: {tuple(words[k:k + size]) for k in range(len(words) - size + 1)}
+    texts = []
+    for notice in licenses.TEMPLATES.values():
+        for changes in range(3):
+            words = notice.split()
+            for _ in range(changes):
+                words[rng.randrange(len(words))] = "changed"
+            texts.append(" ".join([rows.prose(rng, 20), *words, rows.prose(rng, 20)]))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in licenses.with_licenses(frame, containment=0.6).collect():
+        expected = {}
+        for name, notice in licenses.TEMPLATES.items():
+            size = min(5, len(split(notice)))
+            wanted = runs(split(notice), size)
+            expected[name] = len(wanted & runs(split(texts[r["doc_id"]]), size)) / len(wanted)
+        assert {x["name"]: x["containment"] for x in r["licenses"]} == {
+            name: share for name, share in expected.items() if share >= 0.6}, texts[r["doc_id"]]
+
+
 # Made-up addresses and numbers; none of them belongs to anyone.
 PERSONAL = [
     "mail a.b@c-d.example.org, x@y, @z.de, p@q.r.s. and u@v.w_k@l.mn",
