@@ -11,8 +11,9 @@ import tempfile
 
 import pytest
 
+from rinkflow import jobs
 from rinkflow.operators.feed import live_scoreboard, parse_payload, parsed_messages
-from rinkflow.sources.schemas import PLAY_FEED
+from rinkflow.sources.schemas import PLAY_FEED, TABLE_SCHEMAS
 from rinkflow.streaming.power_plays import read_power_plays, run_power_plays
 
 START = dt.datetime(2018, 1, 1, 20, tzinfo=dt.timezone.utc)
@@ -71,3 +72,14 @@ def test_power_plays_follow_late_plays_corrections_and_restarts(spark):
     # A correction takes the penalties back, and a third team makes the game unreadable.
     assert follow(4, [sent(9, k, "Shot", "A", 1, revision=3) for k in (1, 4, 6)]) == []
     assert follow(5, [sent(20, 9, "Penalty", "A", 10, penalty="Major"), sent(21, 10, "Hit", "C", 9)]) == []
+
+
+@pytest.mark.parametrize(("job", "rows"), [(jobs.feed_parse_quarantine, 8)])
+def test_a_feed_stored_in_several_files_is_followed_whole(spark, job, rows):
+    root = tempfile.mkdtemp(prefix="feed-")
+    plays = [play for k in range(4) for play in (
+        sent(2 * k, 1, "Penalty", "A", 100, penalty="Minor", game=f"1000000{k}"), sent(2 * k + 1, 2, "Shot", "B", 150, game=f"1000000{k}"))]
+    spark.createDataFrame(plays, PLAY_FEED).repartition(3).write.parquet(f"{root}/play_feed.parquet")
+    for table in ("game_docs", "league_seasons"):
+        spark.createDataFrame([], TABLE_SCHEMAS[table]).write.parquet(f"{root}/{table}.parquet")
+    assert job(spark, root).count() == rows
