@@ -74,7 +74,8 @@ def test_power_plays_follow_late_plays_corrections_and_restarts(spark):
     assert follow(5, [sent(20, 9, "Penalty", "A", 10, penalty="Major"), sent(21, 10, "Hit", "C", 9)]) == []
 
 
-@pytest.mark.parametrize(("job", "rows"), [(jobs.feed_parse_quarantine, 8)])
+@pytest.mark.parametrize(("job", "rows"), [
+    (jobs.feed_parse_quarantine, 8), (jobs.feed_play_state, 8)])
 def test_a_feed_stored_in_several_files_is_followed_whole(spark, job, rows):
     root = tempfile.mkdtemp(prefix="feed-")
     plays = [play for k in range(4) for play in (
