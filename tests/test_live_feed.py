@@ -75,7 +75,7 @@ def test_power_plays_follow_late_plays_corrections_and_restarts(spark):
 
 
 @pytest.mark.parametrize(("job", "rows"), [
-    (jobs.feed_parse_quarantine, 8), (jobs.feed_play_state, 8), (jobs.live_play_by_play, 8)])
+    (jobs.feed_parse_quarantine, 8), (jobs.feed_play_state, 8), (jobs.live_play_by_play, 8), (jobs.live_power_plays, 4)])
 def test_a_feed_stored_in_several_files_is_followed_whole(spark, job, rows):
     root = tempfile.mkdtemp(prefix="feed-")
     plays = [play for k in range(4) for play in (
