@@ -22,6 +22,14 @@ from rinkflow.functions.columns import kept_type
 from rinkflow.operators import documents, plays, strength
 from rinkflow.sources.tables import Tables
 
+# A document's plays take about a megabyte while they are sorted.
+DOCUMENTS_PER_TASK = 200
+
+# What event order, skaters and seasons are found from.
+READ_BY_STEPS = ["game_id", "source_pos", "play_type", "game_seconds", "period", "team_id", "home_team_id",
+                 "away_team_id", "home_team", "created_epoch", "penalty_minutes", "penalty_type",
+                 "infraction_type", "home_goalie_id", "away_goalie_id", "subseason_id"]
+
 
 class GamePlan:
     """Stages of the play-by-play build over one set of landed tables."""
@@ -38,12 +46,30 @@ class GamePlan:
         self.penalty_minutes = penalty_minutes
 
     def store(self, folder: str) -> GamePlan:
-        """Write the enriched plays once; every later stage of this plan reads them back."""
-        self.seasoned.write.parquet(folder)
-        back = self.tables.league_seasons.sparkSession.read.schema(self.seasoned.schema).parquet(folder)
+        """Write the enriched plays once; every later stage of this plan reads them back.
+
+        The number of tasks follows the number of documents, so that what a task
+        sorts stays the same however many there are.
+        """
+        enriched = self.enriched(self.tables.game_docs.count() // DOCUMENTS_PER_TASK + 1)
+        enriched.write.parquet(folder)
+        back = enriched.sparkSession.read.schema(enriched.schema).parquet(folder)
         self.seasoned = self.simple = back
         return self
 
+    def enriched(self, tasks: int) -> DataFrame:
+        """The rows of ``seasoned`` with all their columns, built by a number of tasks.
+
+        Columns that no step between reads are carried through the sorts and windows
+        as one, which copies a row several times faster than column by column.
+        """
+        build = GamePlan(self.tables, self.release_on_goal, self.period_seconds, self.penalty_minutes)
+        split = documents.split_plays(self.tables.game_docs)
+        build.current_split = documents.current_documents(split.repartition(tasks, "game_id"))
+        carried = [c for c in build.frame.columns if c not in READ_BY_STEPS]
+        build.frame = build.frame.select(*READ_BY_STEPS, F.struct(*carried).alias("_carried"))
+        return build.seasoned.select("*", "_carried.*").drop("_carried")
+
     @cached_property
     def current(self) -> DataFrame:
         return documents.current_documents(self.tables.game_docs)

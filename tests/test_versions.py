@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rinkflow import jobs
 from rinkflow.operators import teams
-from rinkflow.plans import landing, releases
+from rinkflow.plans import games as game_plans, landing, releases
 from rinkflow.plans.games import GamePlan
 from rinkflow.plans.landing import PlayTable
 from rinkflow.plans.standings import FIGURES, Standings
@@ -138,3 +138,20 @@ def test_listed_rows_hold_with_line_breaks_in_texts(spark):
     rows = [(2017, "10000001", "a\nb"), (2017, "10000002", 'say "x",\n\n'), (None, "10000003", None)]
     listed = landing.season_csv_export({"notes": spark.createDataFrame(rows, "Season int, game_id string, note string")}, new_folder())
     assert sorted((r.season, r.rows) for r in listed.collect()) == [("2017", 2), ("NA", 1)]
+
+
+@pytest.mark.parametrize("job", [jobs.published_season_files])
+def test_tasks_of_a_season_build_follow_its_documents(spark, monkeypatch, job):
+    monkeypatch.setattr(game_plans, "DOCUMENTS_PER_TASK", 1, raising=False)
+    plays = [play(10, "Faceoff"), play(30, "Penalty", penalty="Minor"), play(50, "Goal", AWAY), play(None, "Hit")]
+    tables = FrameTables(spark, [doc(plays, game_id=str(10_000_000 + k), doc_id=k) for k in range(20)])
+    root, out = new_folder(), new_folder()
+    for name in ("game_docs", "league_seasons"):
+        getattr(tables, name).write.parquet(f"{root}/{name}.parquet")
+    job(spark, root, out)
+    folder = f"{landing.latest_folder(spark, out)}/enriched"
+    # The session of the tests has four shuffle partitions.
+    assert len(spark.read.parquet(folder).inputFiles()) > 4
+    expected = GamePlan(tables).seasoned
+    stored = spark.read.schema(expected.schema).parquet(folder)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
