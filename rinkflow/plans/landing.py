@@ -197,11 +197,15 @@ CSV = {"header": True, "nullValue": "NA", "escape": '"', "multiLine": True,
        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(df: DataFrame, path: str, folders: tuple[str, ...]) -> None:
-    """Write a table with the published column names, in the order of its games, one folder per value."""
+def write_csv(df: DataFrame, path: str, folders: tuple[str, ...], tasks: int | None = None) -> None:
+    """Write a table with the published column names, in the order of its games, one folder per value.
+
+    Without ``tasks``, the session's settings say into how many ranges the games are split.
+    """
     order = [c for c in ("game_id", "game_seconds", "Team", "Player") if c in df.columns]
     # Ranges of games keep the files of a season in order, whatever their number.
-    (df.repartitionByRange(*folders, "game_id").sortWithinPartitions(*folders, *order)
+    ranges = [*folders, "game_id"] if tasks is None else [tasks, *folders, "game_id"]
+    (df.repartitionByRange(*ranges).sortWithinPartitions(*folders, *order)
      .withColumnsRenamed({k: v for k, v in PUBLISHED_NAMES.items() if k in df.columns})
      .write.options(**CSV).partitionBy(*folders).csv(path))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rinkflow.functions.columns import kept_type
 from rinkflow.operators.documents import with_season_label
 from rinkflow.plans import summaries
-from rinkflow.plans.games import GamePlan
+from rinkflow.plans.games import DOCUMENTS_PER_TASK, GamePlan
 from rinkflow.plans.landing import CSV, write_csv
 from rinkflow.plans.pbp import play_by_play
 from rinkflow.sources.versions import Versions
@@ -110,10 +110,12 @@ def publish_releases(spark: SparkSession, docs: DataFrame, seasons: DataFrame, o
     needed = held.join(content.select(F.substring_index("game_id", "@", -1).cast("long").alias("doc_id")).distinct(),
                        "doc_id", "left_semi").select("doc_id")
     plan = version_plan(docs.join(needed, "doc_id", "left_semi"), seasons).store(f"{folder}/plays")
+    tasks = content.count() // DOCUMENTS_PER_TASK + 1
     for name, table in {"play_by_play": play_by_play(plan), "player_games": summaries.player_game_summary(plan),
                         "team_games": summaries.team_game_summary(plan)}.items():
-        rows = table.join(content, "game_id").withColumn("game_id", F.regexp_replace("game_id", "@[^@]*$", ""))
-        write_csv(rows, f"{folder}/{name}", ("release", "of_season"))
+        # Of the two sides only the list of contents is held in memory, a part in each task.
+        rows = table.join(content.hint("shuffle_hash"), "game_id").withColumn("game_id", F.regexp_replace("game_id", "@[^@]*$", ""))
+        write_csv(rows, f"{folder}/{name}", ("release", "of_season"), tasks)
 
     # One entry per release and season that exists.
     releases = {month: seasons_of for month, seasons_of in published.items() if month < since}

@@ -155,3 +155,11 @@ def test_tasks_of_a_season_build_follow_its_documents(spark, monkeypatch, job):
     expected = GamePlan(tables).seasoned
     stored = spark.read.schema(expected.schema).parquet(folder)
     assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_files_of_a_release_are_written_by_more_tasks_for_more_games(spark, monkeypatch):
+    monkeypatch.setattr(releases, "DOCUMENTS_PER_TASK", 1, raising=False)
+    path = new_folder()
+    releases.publish_releases(spark, docs_frame(spark, [landed(k, k, 1, 3, 1) for k in range(20)]), seasons_frame(spark), path)
+    rows = releases.read_release(spark, path, "play_by_play")
+    assert rows.count() == 40 and len(rows.inputFiles()) > 4
