@@ -140,7 +140,7 @@ def test_listed_rows_hold_with_line_breaks_in_texts(spark):
     assert sorted((r.season, r.rows) for r in listed.collect()) == [("2017", 2), ("NA", 1)]
 
 
-@pytest.mark.parametrize("job", [jobs.published_season_files])
+@pytest.mark.parametrize("job", [jobs.published_season_files, jobs.season_csv_export])
 def test_tasks_of_a_season_build_follow_its_documents(spark, monkeypatch, job):
     monkeypatch.setattr(game_plans, "DOCUMENTS_PER_TASK", 1, raising=False)
     plays = [play(10, "Faceoff"), play(30, "Penalty", penalty="Minor"), play(50, "Goal", AWAY), play(None, "Hit")]
