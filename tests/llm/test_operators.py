@@ -347,6 +347,21 @@ def test_language_model_counts_every_word_of_a_large_vocabulary(spark):
     _check_language_model(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
 
 
+def _shuffled_bytes(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(k).length() for k in range(files.size()))
+
+
+def test_language_model_shuffles_few_bytes_a_word(spark):
+    rng = random.Random(4)
+    texts = [(k, " ".join(f"w{rng.randrange(50_000)}" for _ in range(1000))) for k in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(2)
+    found = language_model.scored(docs)
+    before = _shuffled_bytes(spark)
+    assert found.count() == 200
+    assert 0 < _shuffled_bytes(spark) - before < 200_000 * 30
+
+
 def _check_language_model(docs, texts):
     words = {k: (v or "").lower().encode().split() for k, v in texts.items()}
     single = Counter(w for text in words.values() for w in text)
