@@ -1,15 +1,17 @@
 """Phrases whose words occur together more often than apart, mined with stripes.
 
-A stripe belongs to a word and counts what follows it: the next word, in later
-passes the next two and three. Each task builds the stripes of its texts; stripes
+A stripe belongs to a word and counts what follows it: the next word, in a second
+pass the next two or three. Each task builds the stripes of its texts; stripes
 of one word meet after a single shuffle and are added up entry by entry. The
 merged stripes hold the counts of all phrases of two to four words: what a phrase
 can be extended by, how frequent its beginnings are, and whether a longer phrase
 stands in for it.
 
-A phrase can only be frequent if its first and its last words are, so each pass
-leaves out what the pass before has ruled out. It asks a bitmap of fixed size,
-which may let an infrequent phrase through but never loses a frequent one.
+A phrase can only be frequent if all shorter ones within it are, so the second pass
+leaves out what the first has ruled out, and the first all rare words. They ask a bitmap
+of fixed size, which may let an infrequent phrase through but never loses a frequent one.
+Phrases of four words have no pass of their own: the same ones would be sent again from
+every stretch of text, and both texts and phrases grow with the corpus.
 """
 
 from __future__ import annotations
@@ -36,9 +38,9 @@ BITS = 1 << 27
 HEAVY_SHARE = 1000
 PARTS = 64
 
-# Texts are taken apart and counted in stretches of about this size.
+# Texts are taken apart in stretches of about this size, and so many of their phrases are counted at once.
 SLICE_BYTES = 1 << 21
-WORDS_AT_ONCE = 1_500_000
+PHRASES_AT_ONCE = 1_500_000
 
 _WORD, _BLANK, _BREAK = range(3)
 _KIND = np.zeros(256, np.uint8)
@@ -117,12 +119,15 @@ def _language_seeds(langs: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]
     return hashes[codes], codes, names
 
 
-def _pair(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
-    """Joins the hash of a word and that of what follows it."""
-    return first ^ (rest << np.uint64(21) | rest >> np.uint64(43))
+def _joined(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for the hashes of words in a row."""
+    joined = words[-1]
+    for word in reversed(words[:-1]):
+        joined = word ^ (joined << np.uint64(21) | joined >> np.uint64(43))
+    return joined
 
 
-def _pair_column(words: list[str]) -> Column:
+def _joined_column(words: list[str]) -> Column:
     """The same in SQL, over columns that hold word hashes."""
     joined = F.col(words[-1])
     for word in reversed(words[:-1]):
@@ -141,22 +146,6 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = upto
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and piece numbers of many words at once; texts aren't cut."""
-    ids, pieces, held, last = [], [], 0, 0
-    for batch in _slices(batches):
-        words = split_words(batch.column("text"), _language_seeds(batch.column("lang"))[0])
-        ids.append(words.ids)
-        pieces.append(words.pieces + last)
-        held += len(words.ids)
-        last = last + int(words.pieces[-1]) + 1 if len(words.pieces) else last
-        if held >= WORDS_AT_ONCE:
-            yield np.concatenate(ids), np.concatenate(pieces)
-            ids, pieces, held, last = [], [], 0, 0
-    if held:
-        yield np.concatenate(ids), np.concatenate(pieces)
-
-
 def dictionary(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Frequent words with their language and hash, and per language a row without word for all words."""
     def count(batches):
@@ -179,7 +168,7 @@ def dictionary(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 def _bitmap(frequent: DataFrame, words: list[str]) -> bytes:
     """One bit per hash of the frequent phrases, BITS in all whatever their number."""
-    bit = F.pmod(_pair_column(words), F.lit(BITS)) + 1  # buckets and their bits count from 1
+    bit = F.pmod(_joined_column(words), F.lit(BITS)) + 1  # buckets and their bits count from 1
     blocks = frequent.groupBy(F.call_function("bitmap_bucket_number", bit).alias("block")).agg(
         F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", bit)).alias("bits"))
     held = bytearray(BITS // 8)
@@ -195,57 +184,91 @@ def heavy_words(words: DataFrame, total: int) -> np.ndarray:
     return np.array([row["w0"] for row in rows], np.int64).view(np.uint64)
 
 
-def stripes(documents: DataFrame, frequent: DataFrame, order: int, heavy: np.ndarray) -> DataFrame:
-    """Per word (w0) and part: the `order` - 1 words that follow (w1, w2, ...) and how often.
+def _possible(words: Words, bits: np.ndarray, sizes: range) -> list[np.ndarray]:
+    """The words of each phrase of the smallest size that may be frequent, by position.
 
-    `frequent` has the phrases one word shorter. Rows of one word come from many
+    With them come the next words up to the largest size, or 0 where the phrase can't be frequent with them.
+    """
+    count, known = len(words.ids), sizes[0] - 1
+    ids = np.append(words.ids, np.zeros(sizes[-1], np.uint64))
+    pieces = np.append(words.pieces, np.full(sizes[-1], -1))
+    bit = _joined([ids[k:len(ids) - known + 1 + k] for k in range(known)]) & np.uint64(BITS - 1)
+    frequent = bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+    def holds(size: int) -> np.ndarray:
+        inside = pieces[:count] == pieces[size - 1:size - 1 + count]
+        return np.all([inside, *[frequent[k:k + count] for k in range(size - known + 1)]], axis=0)
+
+    at = np.flatnonzero(holds(sizes[0]))
+    return [ids[at + k] for k in range(sizes[0])] + [
+        np.where(holds(size)[at], ids[at + size - 1], np.uint64(0)) for size in sizes[1:]]
+
+
+def _counted(words: list[np.ndarray], least: int, heavy: np.ndarray) -> pa.RecordBatch:
+    """The stripes of phrases; a part has all phrases with the same first `least` words."""
+    part = np.where(np.isin(words[0], heavy), mix(_joined(words[1:least])) % np.uint64(PARTS), np.uint64(0))
+    sort = np.lexsort((mix(_joined(words[1:])), mix(words[0] + part)))
+    part, words = part[sort], [word[sort] for word in words]
+    # The words themselves are compared, so equal hashes of different phrases do no harm.
+    changed = lambda columns: np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    new_stripe = np.ones(len(part), bool)
+    new_stripe[1:] = changed([words[0], part])
+    new_entry = new_stripe.copy()
+    new_entry[1:] |= changed(words)
+    entries, begins = np.flatnonzero(new_entry), np.flatnonzero(new_stripe)
+    offsets = pa.array(np.searchsorted(entries, np.append(begins, len(part))), pa.int32())
+    listed = lambda values: pa.ListArray.from_arrays(offsets, pa.array(values))
+    return pa.RecordBatch.from_arrays([
+        pa.array(words[0][begins].view(np.int64)), pa.array(part[begins].astype(np.int32)),
+        *[listed(word[entries].view(np.int64)) for word in words[1:]],
+        listed(np.diff(np.append(entries, len(part))).astype(np.int32))],
+        ["w0", "part", *[f"w{k}" for k in range(1, len(words))], "n"])
+
+
+def stripes(documents: DataFrame, frequent: DataFrame, sizes: range, heavy: np.ndarray) -> DataFrame:
+    """Per word (w0) and part: the words that follow (w1, w2, ...) in phrases of these sizes, and how often.
+
+    `frequent` has the phrases one word shorter than the smallest size. A phrase that can't be
+    frequent with its next word has 0 from there on. Rows of one word come from many
     tasks and still have to be added up.
     """
-    known = documents.sparkSession.sparkContext.broadcast(_bitmap(frequent, [f"w{k}" for k in range(order - 1)]))
+    known = documents.sparkSession.sparkContext.broadcast(_bitmap(frequent, [f"w{k}" for k in range(sizes[0] - 1)]))
 
     def build(batches):
         bits = np.frombuffer(known.value, np.uint8)
-        for ids, pieces in _runs(batches):
-            windows = len(ids) - order + 1
-            if windows <= 0:
-                continue
-            joined = ids
-            for size in range(2, order):
-                joined = _pair(ids[:len(ids) - size + 1], joined[1:])
-            bit = joined & np.uint64(BITS - 1)
-            frequent = bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-            at = np.flatnonzero(frequent[:windows] & frequent[1:windows + 1]
-                                & (pieces[:windows] == pieces[order - 1:]))
-            after = mix(joined[at + 1])
-            part = np.where(np.isin(ids[at], heavy), after % np.uint64(PARTS), np.uint64(0))
-            sort = np.lexsort((after, mix(ids[at] + part)))
-            at, part = at[sort], part[sort]
-            words = [ids[at + k] for k in range(order)]
-            # The words themselves are compared, so equal hashes of different phrases do no harm.
-            changed = lambda columns: np.any([c[1:] != c[:-1] for c in columns], axis=0)
-            new_stripe = np.ones(len(at), bool)
-            new_stripe[1:] = changed([words[0], part])
-            new_entry = new_stripe.copy()
-            new_entry[1:] |= changed(words)
-            entries, begins = np.flatnonzero(new_entry), np.flatnonzero(new_stripe)
-            offsets = pa.array(np.searchsorted(entries, np.append(begins, len(at))), pa.int32())
-            listed = lambda values: pa.ListArray.from_arrays(offsets, pa.array(values))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(words[0][begins].view(np.int64)), pa.array(part[begins].astype(np.int32)),
-                *[listed(w[entries].view(np.int64)) for w in words[1:]],
-                listed(np.diff(np.append(entries, len(at))).astype(np.int32))],
-                ["w0", "part", *[f"w{k}" for k in range(1, order)], "n"])
-
-    following = ", ".join(f"w{k} array<long>" for k in range(1, order))
+        held, count = [], 0
+        for batch in _slices(batches):
+            words = split_words(batch.column("text"), _language_seeds(batch.column("lang"))[0])
+            held.append(_possible(words, bits, sizes))
+            count += len(held[-1][0])
+            if count >= PHRASES_AT_ONCE:
+                yield _counted([np.concatenate(column) for column in zip(*held)], sizes[0], heavy)
+                held, count = [], 0
+        if count:
+            yield _counted([np.concatenate(column) for column in zip(*held)], sizes[0], heavy)
+
+    following = ", ".join(f"w{k} array<long>" for k in range(1, sizes[-1]))
     return documents.mapInArrow(build, f"w0 long, part int, {following}, n array<int>")
 
 
-def merged(built: DataFrame, order: int, min_count: int = MIN_COUNT) -> DataFrame:
-    """Stripes added up entry by entry: the frequent phrases (w0, w1, ...) with their counts."""
-    following = [f"w{k}" for k in range(1, order)]
+def merged(built: DataFrame, sizes: range, min_count: int = MIN_COUNT) -> DataFrame:
+    """Stripes added up entry by entry: the frequent phrases (w0, w1, ...) with their counts.
+
+    Phrases shorter than the largest size have null for the words they lack.
+    """
+    following = [f"w{k}" for k in range(1, sizes[-1])]
     met = built.repartition("w0", "part").select("w0", "part", F.inline(F.arrays_zip(*following, "n")))
-    return (met.groupBy("w0", "part", *following).agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= min_count).drop("part"))
+    keys = ["w0", "part", *following]
+    summed = met.groupBy(*keys).agg(F.sum("n").alias("n"))
+    if len(sizes) > 1:
+        # w0 and part stay as they are, so the rows of a stripe aren't shuffled again.
+        none = F.lit(None).cast("long")
+        begun = [F.struct(*[(F.col(word) if k < size else none).alias(word) for k, word in enumerate(following, 1)])
+                 for size in sizes]
+        summed = summed.select("w0", "part", "n", F.inline(F.array(*begun))).groupBy(*keys).agg(F.sum("n").alias("n"))
+        for size in sizes[1:]:
+            summed = summed.where(F.coalesce(F.col(f"w{size - 1}") != 0, F.lit(True)))
+    return summed.where(F.col("n") >= min_count).drop("part")
 
 
 def _longer(shorter: DataFrame, phrases: DataFrame, order: int) -> DataFrame:
@@ -298,9 +321,13 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TO
     levels = [counted.where("word is not null").select(
         "w0", "lang", F.array("word").alias("text"), none.alias("heads"), none.alias("tails"), "n")]
     heavy = heavy_words(levels[0], total)
-    for order in range(2, LONGEST + 1):
-        found = stored(merged(stripes(documents, levels[-1], order, heavy), order, min_count), "stripes")
-        levels.append(stored(_longer(levels[-1], found, order), "phrases"))
+    for sizes in (range(2, 3), range(3, LONGEST + 1)):
+        found = stored(merged(stripes(documents, levels[-1], sizes, heavy), sizes, min_count), "stripes")
+        for order in sizes:
+            phrases = found.where(F.col(f"w{order - 1}").isNotNull())
+            if order < sizes[-1]:
+                phrases = phrases.where(F.col(f"w{order}").isNull())
+            levels.append(stored(_longer(levels[-1], phrases.select(*[f"w{k}" for k in range(order)], "n"), order), "phrases"))
 
     candidates = None
     for order in range(2, LONGEST + 1):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rinkflow.llm.collocations import collocations
+from rinkflow.llm.collocations import collocations, dictionary, merged, stripes
 from tests.llm import plain
 
 SCHEMA = "text string, lang string, w0 long, part int, n string"
@@ -32,3 +34,17 @@ def test_equals_a_plain_count(spark, least, top):
 def test_no_documents_and_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([(None, None, None, None, None)], SCHEMA)).collect() == []
+
+
+def test_a_task_sends_a_phrase_once(spark):
+    """However much text lies between its occurrences, and with the longer phrase that begins with it."""
+    texts = ["the old stone mill, " + "x " * 500_000] * 8
+    documents = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").coalesce(1)
+    word = {row["word"]: row["w0"] for row in dictionary(documents, 8).where("word is not null").collect()}
+    the, old, stone, mill = (word[name] for name in ("the", "old", "stone", "mill"))
+    pairs = spark.createDataFrame([(the, old), (old, stone), (stone, mill)], "w0 long, w1 long")
+    built = stripes(documents, pairs, range(3, 5), np.array([], np.uint64))
+    sent = built.select("w0", F.inline(F.arrays_zip("w1", "w2", "w3", "n"))).collect()
+    assert sorted(map(tuple, sent)) == sorted([(the, old, stone, mill, 8), (old, stone, mill, 0, 8)])
+    found = merged(built, range(3, 5), 8).collect()
+    assert set(map(tuple, found)) == {(the, old, stone, None, 8), (old, stone, mill, None, 8), (the, old, stone, mill, 8)}
